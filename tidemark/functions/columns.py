@@ -87,13 +87,13 @@ def parse_money(text: Column | str, type_name: str = "decimal(10,2)") -> Column:
 def parse_date_key(text: Column | str) -> Column:
     """Eight digits naming a real ``yyyyMMdd`` calendar day, as a date; otherwise null."""
     s = stripped(text)
-    return F.when(s.rlike(DATE_KEY_TEXT), F.try_to_date(s, F.lit("yyyyMMdd")))
+    return F.when(s.rlike(DATE_KEY_TEXT), F.try_to_date(s, "yyyyMMdd"))
 
 
 def parse_iso_date(text: Column | str) -> Column:
     """``yyyy-MM-dd`` naming a real calendar day (surrounding blanks ignored), as a date; otherwise null."""
     s = stripped(text)
-    return F.when(s.rlike(ISO_DATE_TEXT), F.try_to_date(s, F.lit("yyyy-MM-dd")))
+    return F.when(s.rlike(ISO_DATE_TEXT), F.try_to_date(s, "yyyy-MM-dd"))
 
 
 # Zone-less ISO-8601 date-time with an optional fraction of up to nine digits.
