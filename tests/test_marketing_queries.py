@@ -29,6 +29,7 @@ CASES = [
     ("kpi_threshold_breaches", sql.KPI_THRESHOLD_BREACHES_SQL),
     ("period_over_period_change", sql.PERIOD_OVER_PERIOD_CHANGE_SQL),
     ("lookup_key_audit", sql.LOOKUP_KEY_AUDIT_SQL),
+    ("scheduled_marketing_refresh", sql.SCHEDULED_MARKETING_REFRESH_SQL),
 ]
 
 

@@ -90,3 +90,47 @@ def export_converting_report(inp: MarketingInputs, as_of: dt.date, export_date:
 
 
 REPORT_SCHEMA = mk.REPORT_DDL
+
+
+# Columns of the offer snapshot the report's offer lookup reads back.
+OFFER_SNAPSHOT_DDL = ("offer_id bigint, title string, status string, privacy string, landing_url_preview string, "
+                      "landing_id string, landing_title string, landing_type string, landing_url string")
+
+
+@dataclass
+class MarketingRun:
+    """Outputs of one scheduled marketing run."""
+
+    store: str
+    offers_path: str
+    caps_path: str
+    lookup_audit_path: str
+    export: CsvExport
+
+
+def scheduled_marketing_refresh(clicks: DataFrame, conversions: DataFrame, affiliates: DataFrame,
+                                advertisers: DataFrame, offer_pages: DataFrame, country_regions: DataFrame,
+                                as_of: dt.date, root: str) -> MarketingRun:
+    """The twice-daily run, in order; any failing step raises and stops the run.
+
+    1. Replace the offer and cap snapshots from the fetched pages.
+    2. Audit the report's lookup keys (written next to the store; repeated keys multiply report rows).
+    3. Refresh the report window for ``as_of`` from the fresh offer snapshot.
+    4. Export the window's converting rows as one CSV named with ``as_of``.
+    """
+    from tidemark.operators.quality import lookup_key_audit
+    from tidemark.plans.offer_refresh import refresh_offer_dimensions
+
+    spark = clicks.sparkSession
+    root = root.rstrip("/")
+    refreshed = refresh_offer_dimensions(offer_pages, f"{root}/offers", f"{root}/caps")
+    offers = spark.read.schema(OFFER_SNAPSHOT_DDL).json(refreshed.offers_path)
+    inp = MarketingInputs(clicks=clicks, conversions=conversions, affiliates=affiliates, advertisers=advertisers,
+                          offers=offers, country_regions=country_regions)
+    audit_path = f"{root}/lookup_key_audit"
+    lookup_key_audit(affiliates, advertisers, offers, country_regions).write.mode("overwrite").parquet(audit_path)
+    store = f"{root}/report"
+    refresh_report_window(inp, as_of, store)
+    export, _ = export_converting_report(inp, as_of, as_of, f"{root}/export")
+    return MarketingRun(store=store, offers_path=refreshed.offers_path, caps_path=refreshed.caps_path,
+                        lookup_audit_path=audit_path, export=export)

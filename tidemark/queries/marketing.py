@@ -171,3 +171,20 @@ def lookup_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated or null keys of the report's four lookups."""
     inp = marketing_inputs(spark, data_dir)
     return audit_lookup_keys(inp.affiliates, inp.advertisers, inp.offers, inp.country_regions)
+
+
+def scheduled_marketing_refresh(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
+                                earlier_as_of: dt.date = EARLIER_AS_OF, root: str | None = None) -> DataFrame:
+    """Two scheduled runs (``earlier_as_of``, then ``as_of``) on one store; returns the stored report."""
+    use_utc(spark)
+    root = root or scratch_folder(spark, "marketing-run")
+
+    def read(name: str) -> DataFrame:
+        return read_table(spark, data_dir, name)
+
+    run = None
+    for day in (earlier_as_of, as_of):
+        run = plan.scheduled_marketing_refresh(read("click_log"), read("conversion_log"), read("affiliates"),
+                                               read("advertisers"), read("offer_pages"), read("country_regions"),
+                                               day, root)
+    return plan.read_report_store(spark, run.store)

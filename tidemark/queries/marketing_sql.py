@@ -264,3 +264,5 @@ SELECT lookup, key_value, copies FROM (
   UNION ALL
   SELECT 'country_regions', country, count(*) FROM country_regions GROUP BY 2)
 WHERE key_value IS NULL OR copies > 1"""
+
+SCHEDULED_MARKETING_REFRESH_SQL = REFRESH_REPORT_WINDOW_SQL
