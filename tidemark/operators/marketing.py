@@ -161,31 +161,20 @@ def conversion_metrics(enriched_conversions: DataFrame) -> DataFrame:
         F.count_if(has_id & (F.col("declined_rows") > 0)).alias("declined_conversions"))
 
 
-def _all_present(cols) -> F.Column:
-    return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-
-
 def match_clicks_conversions(click_agg: DataFrame, conversion_agg: DataFrame) -> DataFrame:
     """Pair click and conversion aggregates on :data:`MATCH_KEYS` by plain equality.
 
     Returns ``side`` (``both``, ``click_only``, ``conversion_only``), the 15 grain columns (from the click
     row when present, else the conversion row) and all nine measures (null where the side is absent).
-    Rows with a null in any match key can never pair, so they bypass the join instead of being shuffled
-    into it.
+    A null key never matches, so such rows come out unpaired; both inputs are already aggregated to one
+    row per grain, and the join's hash partitioning over all 11 keys spreads rows that share a null key.
     """
     c = click_agg.select(*[F.col(k).alias(f"c_{k}") for k in GRAIN], *CLICK_MEASURES,
                          F.lit(True).alias("_has_click"))
     v = conversion_agg.select(*[F.col(k).alias(f"v_{k}") for k in GRAIN], *CONVERSION_MEASURES,
                               F.lit(True).alias("_has_conversion"))
-    c_keyed = c.where(_all_present([f"c_{k}" for k in MATCH_KEYS]))
-    v_keyed = v.where(_all_present([f"v_{k}" for k in MATCH_KEYS]))
-    c_loose = c.where(~_all_present([f"c_{k}" for k in MATCH_KEYS]))
-    v_loose = v.where(~_all_present([f"v_{k}" for k in MATCH_KEYS]))
-
     condition = reduce(lambda a, b: a & b, [F.col(f"c_{k}") == F.col(f"v_{k}") for k in MATCH_KEYS])
-    joined = c_keyed.join(v_keyed, condition, "full")
-    loose = c_loose.unionByName(v_loose, allowMissingColumns=True)
-    paired = joined.unionByName(loose)
+    paired = c.join(v, condition, "full")
 
     has_click = F.col("_has_click").isNotNull()
     has_conversion = F.col("_has_conversion").isNotNull()
