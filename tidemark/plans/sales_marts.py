@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import marts
 from tidemark.operators.keys import dense_row_numbers
+from tidemark.session import checkpoint_root
 from tidemark.sinks.files import MINIMAL_QUOTING_CSV, publish_view, replace_table
 
 
@@ -54,7 +55,10 @@ def export_sorted_sales(staged: DataFrame, folder: str) -> DataFrame:
     every column), so ``row_num`` follows the file.
     """
     spark = staged.sparkSession
-    ordered = marts.sort_sales_by_date(staged)
+    checkpoint_root(spark)
+    # The range sort runs in parallel and is checkpointed; the single writer then only concatenates the
+    # sorted partitions in order.
+    ordered = marts.sort_sales_by_date(staged).checkpoint(eager=True)
     ordered.coalesce(1).write.mode("overwrite").options(**MINIMAL_QUOTING_CSV).csv(folder)
     back = (spark.read.schema("order_id bigint, customer_id bigint, product_id bigint, quantity bigint, "
                               "order_date date")
