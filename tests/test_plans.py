@@ -33,6 +33,8 @@ def test_no_python_evaluation_or_cartesian_product(spark, sf001, module, name):
 
 
 def test_report_window_filter_reaches_the_scan(spark, sf001):
+    # plan strings cut scan details at 100 characters unless told otherwise
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     plan = physical_plan(marketing.window_clicks(spark, sf001))
     assert "GreaterThanOrEqual(created_datetime" in plan and "LessThan(created_datetime" in plan
 
