@@ -342,3 +342,25 @@ def geographic_drilldown(fact: DataFrame, stores: DataFrame) -> DataFrame:
                    list(_DRILL_LEVELS.items())[1:],
                    F.when(F.col("_gid") == 0, F.lit("city")))
     return rolled.select(level.alias("level"), "region", "country", "state", "city", "sales", "orders")
+
+
+def snowflake_join(fact: DataFrame, customers: DataFrame, programmes: DataFrame) -> DataFrame:
+    """Fact rows with their customer's loyalty programme (fact -> customer -> programme).
+
+    The two dimensions are joined first (left, so customers without a known programme keep nulls), then
+    the fact joins the result on the customer key; fact rows of unknown customers are dropped.
+    """
+    programme = programmes.select(F.col("loyalty_program_id").alias("_programme"), "program_name", "program_tier")
+    customer = (customers.select(F.col("customer_id").alias("_customer"), "loyalty_program_id")
+                .join(programme, F.col("loyalty_program_id") == F.col("_programme"), "left")
+                .drop("_programme"))
+    return fact.join(customer, F.col("customer_id") == F.col("_customer")).drop("_customer")
+
+
+def sales_by_programme(fact: DataFrame, customers: DataFrame, programmes: DataFrame) -> DataFrame:
+    """Net sales and buying customers per named loyalty programme, through the snowflake join."""
+    per_customer = _per_key(fact, ["customer_id"])
+    joined = snowflake_join(per_customer, customers, programmes)
+    out = joined.groupBy("loyalty_program_id", "program_name", "program_tier").agg(
+        F.sum("_sales").cast(SUM_TYPE).alias("sales"), F.count(F.lit(1)).alias("customers"))
+    return _share(out)

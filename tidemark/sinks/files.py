@@ -141,3 +141,8 @@ def publish_view(spark: SparkSession, namespace: str, name: str, select_sql: str
     view = f"`{namespace}`.`{name}`"
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS {select_sql}")
     return view
+
+
+def write_headed_csv(df: DataFrame, path: str) -> None:
+    """Replace ``path`` with ``df`` as headed CSV parts (minimal quoting), written in parallel."""
+    df.write.mode("overwrite").options(**MINIMAL_QUOTING_CSV).csv(path)

@@ -148,3 +148,11 @@ def start_stream_query(df: DataFrame, out: str, checkpoint: str, trigger: dict =
                        fmt: str = "json") -> StreamingQuery:
     """Append any windowed streaming result to a file sink."""
     return start_append_json(df, out, checkpoint, trigger, fmt=fmt)
+
+
+def start_kafka_sink(messages: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str,
+                     trigger: dict = DEPLOYED_TRIGGER) -> StreamingQuery:
+    """Publish ``key``/``value`` messages to a Kafka topic (needs the Kafka connector on the classpath)."""
+    return (messages.writeStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+            .option("topic", topic).option("checkpointLocation", checkpoint).outputMode("append")
+            .trigger(**trigger).start())
