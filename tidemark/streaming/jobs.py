@@ -9,6 +9,7 @@ the last committed offsets without recounting or losing rows. ``trigger`` is pas
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,9 +32,35 @@ WINDOW_COUNT_DDL = "window_start timestamp, window_end timestamp, {key} string,
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
+def state_partitions_default(spark: SparkSession) -> int:
+    """One state partition per core the application has, unless a query's checkpoint already fixed it."""
+    return max(int(spark.sparkContext.defaultParallelism), 1)
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession, partitions: int | None):
+    # A query takes its settings when it starts and its checkpoint keeps the state partition count from
+    # then on, so the setting only has to hold while the query is being started.
+    if partitions is None:
+        yield
+        return
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def start_append_json(df: DataFrame, path: str, checkpoint: str, trigger: dict, name: str | None = None,
-                      partition_by: list[str] | None = None, fmt: str = "json") -> StreamingQuery:
-    """Append a stream to a file sink (exactly once through the sink's own commit log)."""
+                      partition_by: list[str] | None = None, fmt: str = "json",
+                      state_partitions: int | None = None) -> StreamingQuery:
+    """Append a stream to a file sink (exactly once through the sink's own commit log).
+
+    ``state_partitions`` sets how many partitions the query's stateful operators use; it is fixed by the
+    checkpoint at the first start (default: one per core, see :func:`state_partitions_default`).
+    """
+    spark = df.sparkSession
     writer = (df.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
               .trigger(**trigger))
     if fmt == "json":
@@ -42,7 +69,8 @@ def start_append_json(df: DataFrame, path: str, checkpoint: str, trigger: dict,
         writer = writer.queryName(name)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return writer.start(path)
+    with _state_partitions(spark, state_partitions or state_partitions_default(spark)):
+        return writer.start(path)
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
@@ -136,12 +164,15 @@ def start_log_monitor(records: Callable[[], DataFrame], out: str, checkpoint: st
                       trigger: dict = DEPLOYED_TRIGGER) -> StreamingQuery:
     """Running INFO/WARN/ERROR counts, re-emitted complete on every update into ``out`` (replaced each batch)."""
     counts = logs.level_counts(logs.parse_app_logs(records()))
+    spark = counts.sparkSession
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out)
 
-    return (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-            .foreachBatch(publish).trigger(**trigger).start())
+    writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+              .foreachBatch(publish).trigger(**trigger))
+    with _state_partitions(spark, state_partitions_default(spark)):
+        return writer.start()
 
 
 def start_stream_query(df: DataFrame, out: str, checkpoint: str, trigger: dict = DEPLOYED_TRIGGER,
