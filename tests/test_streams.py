@@ -205,3 +205,16 @@ def test_landing_job_lands_each_record_once_across_restarts(spark, scratch):
     assert landed.count() == 3
     assert landed.select("partition", "offset").distinct().count() == 3
     assert landed.where(F.col("event_date") == F.lit(dt.date(2026, 12, 1))).count() == 3
+
+
+def test_events_without_user_still_move_the_session_watermark(spark, scratch):
+    source = os.path.join(scratch, "records")
+    os.makedirs(source)
+    _land(spark, source, "batch1", [_event(0), _event(5), _event(59, user=None)])
+    out, ckpt = os.path.join(scratch, "sessions"), os.path.join(scratch, "ckpt")
+    events = cs.valid_events(record_stream(spark, source + "/*", "*.parquet"))
+    jobs.await_all([jobs.start_append_json(cs.user_sessions(events), out, ckpt, {"availableNow": True})])
+    rows = jobs.read_json_sink(spark, out, "user_id string, session_start timestamp, session_end timestamp, "
+                                          "events bigint, duration_seconds double").collect()
+    # the session of user_1 ends at minute 35, which is before 59 - 10 minutes, so it is closed
+    assert [(r.user_id, r.events, r.duration_seconds) for r in rows] == [("user_1", 2, 300.0)]

@@ -117,9 +117,12 @@ def user_sessions(events: DataFrame, gap: str = SESSION_GAP, watermark: str = WA
 
     ``session_end`` is the last event time plus the gap; the message's own session id is ignored.
     """
-    # The watermark sees every valid event, also those without a user, before they are filtered out.
+    # The watermark must see every valid event, also those without a user. A filter on the user alone
+    # would be pushed below the watermark, so the predicate also names the event time, which keeps it
+    # above (valid events always have one, so it keeps exactly the events with a user).
+    known_user = F.col("user_id").isNotNull() | F.col("event_timestamp").isNull()
     sessions = (events.withWatermark("event_timestamp", watermark)
-                .where(F.col("user_id").isNotNull())
+                .where(known_user)
                 .groupBy("user_id", F.session_window("event_timestamp", gap).alias("session"))
                 .agg(F.count(F.lit(1)).alias("events"), F.min("event_timestamp").alias("_first"),
                      F.max("event_timestamp").alias("_last")))
