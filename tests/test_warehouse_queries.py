@@ -35,6 +35,7 @@ CASES = [
     ("sales_by_category", sql.SALES_BY_CATEGORY_SQL),
     ("geographic_drilldown", sql.GEOGRAPHIC_DRILLDOWN_SQL),
     ("build_order_warehouse", sql.BUILD_ORDER_WAREHOUSE_SQL),
+    ("landing_file_audit", sql.LANDING_FILE_AUDIT_SQL),
 ]
 
 
@@ -43,7 +44,7 @@ def test_matches_reference_sql(spark, sf001, name, reference):
     assert_same_rows(getattr(q, name)(spark, sf001), sf001, reference)
 
 
-ODD = {"load_store_landing", "landing_quarantine", "assign_order_keys", "fact_orphan_keys", "constraint_violations",
+ODD = {"landing_file_audit", "load_store_landing", "landing_quarantine", "assign_order_keys", "fact_orphan_keys", "constraint_violations",
        "shopper_age_groups", "build_order_warehouse", "geographic_drilldown"}
 
 

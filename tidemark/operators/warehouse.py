@@ -364,3 +364,28 @@ def sales_by_programme(fact: DataFrame, customers: DataFrame, programmes: DataFr
     out = joined.groupBy("loyalty_program_id", "program_name", "program_tier").agg(
         F.sum("_sales").cast(SUM_TYPE).alias("sales"), F.count(F.lit(1)).alias("customers"))
     return _share(out)
+
+
+def landing_file_audit(landing: DataFrame) -> DataFrame:
+    """Per landing file: rows delivered (repeated deliveries included), distinct lines, lines loaded and
+    quarantined, and quarantined lines per failing field, for monitoring the nightly load.
+
+    Every count is a partial-aggregated count per file; the per-reason map holds at most one entry per
+    landing field.
+    """
+    delivered = landing.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_delivered"))
+    validated = validate_landing(landing)
+    per_file = validated.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("reason").isNull()).alias("lines_loaded"),
+        F.count_if(F.col("reason").isNotNull()).alias("lines_quarantined"))
+    reasons = (validated.where(F.col("reason").isNotNull()).groupBy("file_name", "reason")
+               .agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("file_name")
+               .agg(F.map_from_entries(F.collect_list(F.struct("reason", "n"))).alias("quarantine_reasons")))
+    out = delivered.join(per_file, "file_name", "left").join(reasons, "file_name", "left")
+    return out.select("file_name", "rows_delivered", "lines",
+                      (F.col("rows_delivered") - F.col("lines")).alias("repeated_rows"), "lines_loaded",
+                      "lines_quarantined",
+                      F.coalesce("quarantine_reasons", F.create_map().cast("map<string,bigint>"))
+                      .alias("quarantine_reasons"))

@@ -116,12 +116,16 @@ def sliding_url_counts(spark: SparkSession, data_dir: str, size: str = SLIDING_S
                 "sliding-url-counts")
 
 
+SESSION_DDL = ("user_id string, session_start timestamp, session_end timestamp, events bigint, "
+               "duration_seconds double")
+
+
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed inactivity sessions per user."""
-    events = cs.valid_events(_records(spark, data_dir)())
-    return _run(spark, cs.user_sessions(events),
-                "user_id string, session_start timestamp, session_end timestamp, events bigint, "
-                "duration_seconds double", "user-sessions")
+    folder = scratch_folder(spark, "user-sessions")
+    query = jobs.start_user_sessions(_records(spark, data_dir), f"{folder}/out", f"{folder}/checkpoint", RUN_ONCE)
+    jobs.await_all([query])
+    return jobs.read_json_sink(spark, f"{folder}/out", SESSION_DDL)
 
 
 def approx_distinct_users_per_window(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,6 +51,11 @@ def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.landing_quarantine(_read(spark, data_dir, "store_landing"))
 
 
+def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing file: rows delivered, repeated, loaded and quarantined (by failing field)."""
+    return wh.landing_file_audit(_read(spark, data_dir, "store_landing"))
+
+
 def assign_order_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense order keys for the loaded fact."""
     return wh.assign_order_keys(_fact(spark, data_dir)).select("order_id", "file_name", "line_no")

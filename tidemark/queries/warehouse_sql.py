@@ -281,3 +281,18 @@ SELECT row_number() OVER (ORDER BY f.date_id, f.store_id, f.file_name, f.line_no
        f.customer_id, f.product_id, f.store_id, f.quantity_ordered, f.order_amount, f.discount_amount,
        f.shipping_cost, f.total_amount
 FROM fact f LEFT JOIN stores s ON f.store_id = s.store_id""")
+
+_FILE_AUDIT_CTES = """,
+delivered AS (SELECT file_name, count(*) AS rows_delivered FROM store_landing GROUP BY file_name),
+per_file AS (SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE reason IS NULL) AS lines_loaded,
+                    count(*) FILTER (WHERE reason IS NOT NULL) AS lines_quarantined
+             FROM validated GROUP BY file_name),
+reasons AS (SELECT file_name, map_from_entries(list(struct_pack(k := reason, v := n))) AS quarantine_reasons
+            FROM (SELECT file_name, reason, count(*) AS n FROM validated WHERE reason IS NOT NULL GROUP BY ALL)
+            GROUP BY file_name)"""
+
+LANDING_FILE_AUDIT_SQL = _with("""
+SELECT d.file_name, d.rows_delivered, p.lines, d.rows_delivered - p.lines AS repeated_rows, p.lines_loaded,
+       p.lines_quarantined, coalesce(r.quarantine_reasons, MAP {}) AS quarantine_reasons
+FROM delivered d LEFT JOIN per_file p ON d.file_name = p.file_name LEFT JOIN reasons r ON d.file_name = r.file_name""",
+                               _FILE_AUDIT_CTES)

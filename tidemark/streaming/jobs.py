@@ -37,24 +37,34 @@ def state_partitions_default(spark: SparkSession) -> int:
     return max(int(spark.sparkContext.defaultParallelism), 1)
 
 
+# Session-window events of one key are merged into sessions inside each partition before the shuffle,
+# so a very active user reaches the state store as a few partial sessions instead of all raw events.
+LOCAL_SESSION_MERGE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
+
 @contextmanager
-def _state_partitions(spark: SparkSession, partitions: int | None):
-    # A query takes its settings when it starts and its checkpoint keeps the state partition count from
-    # then on, so the setting only has to hold while the query is being started.
-    if partitions is None:
-        yield
-        return
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+def _start_settings(spark: SparkSession, partitions: int | None, extra: dict | None = None):
+    # A query takes its settings when it starts, and its checkpoint keeps the state partition count
+    # from then on, so the settings only have to hold while the query is being started.
+    settings = dict(extra or {})
+    if partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def start_append_json(df: DataFrame, path: str, checkpoint: str, trigger: dict, name: str | None = None,
                       partition_by: list[str] | None = None, fmt: str = "json",
-                      state_partitions: int | None = None) -> StreamingQuery:
+                      state_partitions: int | None = None, settings: dict | None = None) -> StreamingQuery:
     """Append a stream to a file sink (exactly once through the sink's own commit log).
 
     ``state_partitions`` sets how many partitions the query's stateful operators use; it is fixed by the
@@ -69,7 +79,7 @@ def start_append_json(df: DataFrame, path: str, checkpoint: str, trigger: dict,
         writer = writer.queryName(name)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    with _state_partitions(spark, state_partitions or state_partitions_default(spark)):
+    with _start_settings(spark, state_partitions or state_partitions_default(spark), settings):
         return writer.start(path)
 
 
@@ -171,14 +181,21 @@ def start_log_monitor(records: Callable[[], DataFrame], out: str, checkpoint: st
 
     writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(publish).trigger(**trigger))
-    with _state_partitions(spark, state_partitions_default(spark)):
+    with _start_settings(spark, state_partitions_default(spark)):
         return writer.start()
 
 
 def start_stream_query(df: DataFrame, out: str, checkpoint: str, trigger: dict = DEPLOYED_TRIGGER,
-                       fmt: str = "json") -> StreamingQuery:
+                       fmt: str = "json", settings: dict | None = None) -> StreamingQuery:
     """Append any windowed streaming result to a file sink."""
-    return start_append_json(df, out, checkpoint, trigger, fmt=fmt)
+    return start_append_json(df, out, checkpoint, trigger, fmt=fmt, settings=settings)
+
+
+def start_user_sessions(records: Callable[[], DataFrame], out: str, checkpoint: str,
+                        trigger: dict = DEPLOYED_TRIGGER, gap: str = cs.SESSION_GAP) -> StreamingQuery:
+    """Closed inactivity sessions per user, appended as JSON, with sessions pre-merged before the shuffle."""
+    sessions = cs.user_sessions(cs.valid_events(records()), gap)
+    return start_append_json(sessions, out, checkpoint, trigger, settings=LOCAL_SESSION_MERGE)
 
 
 def start_kafka_sink(messages: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str,
