@@ -218,3 +218,21 @@ def test_events_without_user_still_move_the_session_watermark(spark, scratch):
                                           "events bigint, duration_seconds double").collect()
     # the session of user_1 ends at minute 35, which is before 59 - 10 minutes, so it is closed
     assert [(r.user_id, r.events, r.duration_seconds) for r in rows] == [("user_1", 2, 300.0)]
+
+
+def test_a_failing_query_ends_the_whole_job(spark, scratch):
+    source = os.path.join(scratch, "records")
+    os.makedirs(source)
+    _land(spark, source, "batch1", [_event(1), _event(2)])
+    healthy = jobs.start_append_json(cs.url_counts(cs.valid_events(record_stream(spark, source + "/*", "*.parquet"))),
+                                     os.path.join(scratch, "out"), os.path.join(scratch, "ckpt1"),
+                                     {"processingTime": "1 second"})
+
+    def fail(batch, batch_id):
+        raise ValueError("sink unavailable")
+
+    failing = (cs.valid_events(record_stream(spark, source + "/*", "*.parquet")).writeStream
+               .option("checkpointLocation", os.path.join(scratch, "ckpt2")).foreachBatch(fail).start())
+    with pytest.raises(Exception):
+        jobs.await_any_failure(spark, [healthy, failing])
+    assert not healthy.isActive and not failing.isActive

@@ -69,7 +69,6 @@ def stripped(text: Column | str) -> Column:
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DATE_KEY_TEXT = r"^[0-9]{8}$"
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def parse_integer(text: Column | str, type_name: str = "bigint") -> Column:
@@ -90,12 +89,6 @@ def parse_date_key(text: Column | str) -> Column:
     return F.when(s.rlike(DATE_KEY_TEXT), F.try_to_date(s, "yyyyMMdd"))
 
 
-def parse_iso_date(text: Column | str) -> Column:
-    """``yyyy-MM-dd`` naming a real calendar day (surrounding blanks ignored), as a date; otherwise null."""
-    s = stripped(text)
-    return F.when(s.rlike(ISO_DATE_TEXT), F.try_to_date(s, "yyyy-MM-dd"))
-
-
 # Zone-less ISO-8601 date-time with an optional fraction of up to nine digits.
 ISO_LOCAL_DATETIME = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]"
 

@@ -42,11 +42,6 @@ def field_or_blank(obj: Column, key: str) -> Column:
         variant_text(obj.getItem(key)))
 
 
-def blank_if_empty(value: Column) -> Column:
-    """Text of a value that prints ``''`` when absent, null or empty."""
-    return F.coalesce(variant_text(value), F.lit(""))
-
-
 def python_scalar_text(value: Column) -> Column:
     """A scalar printed the way a Python ``str`` prints the parsed JSON value.
 

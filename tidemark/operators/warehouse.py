@@ -25,9 +25,6 @@ MONEY_FIELDS = ["order_amount", "discount_amount", "shipping_cost", "total_amoun
 MONEY_TYPE = "decimal(10,2)"
 SUM_TYPE = "decimal(20,2)"
 
-FACT_COLUMNS = ["file_name", "line_no", "date_id", "product_id", "store_id", "customer_id", "quantity_ordered",
-                "order_amount", "discount_amount", "shipping_cost", "total_amount"]
-
 # Declared maximum string lengths of the warehouse tables, in characters.
 DECLARED_LENGTHS = {
     "first_name": 50, "last_name": 50, "city": 50, "state": 50, "country": 50, "category": 50, "brand": 50,
@@ -40,8 +37,6 @@ MONEY_LIMIT = "99999999.99"
 DATE_DIMENSION_DDL = ("date_id int, date date, day_of_week int, month int, quarter int, year int, "
                       "is_weekend boolean")
 
-AGE_GROUPS = ["Minor", "18-24", "25-34", "35-44", "45-54", "55+", "Unknown"]
-
 
 def _parsed_fields() -> dict[str, Column]:
     parsed = {

@@ -43,7 +43,7 @@ def build_sales_marts(spark: SparkSession, raw: DataFrame, namespace: str, locat
     customers = replace_table(spark, marts.dim_customers(staged), namespace, "dim_customers", location)
     products = replace_table(spark, marts.dim_products(staged), namespace, "dim_products", location)
     fact = replace_table(spark, marts.fact_sales(staged), namespace, "fact_sales", location)
-    bad = spark.table(view).agg(F.count_if(F.col("order_date").isNull()).alias("n")).first()["n"]
+    bad = marts.unparseable_dates(spark.table(raw_table)).first()["unparseable_order_dates"]
     return SalesMarts(raw_table, view, customers, products, fact, int(bad))
 
 

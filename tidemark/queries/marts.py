@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.operators import marts
 from tidemark.plans.sales_marts import build_sales_marts as build, export_sorted_sales
 from tidemark.session import scratch_folder, use_utc
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_table, scan_table
 
 NAMESPACE = "sales_mart"
 
@@ -37,7 +37,7 @@ def build_sales_marts(spark: SparkSession, data_dir: str, namespace: str = NAMES
     """Run the mart build and return the published sales fact."""
     location = location or scratch_folder(spark, "sales-mart")
     result = build(spark, _raw(spark, data_dir), namespace, location)
-    return spark.table(result.fact_sales)
+    return scan_table(spark, result.fact_sales)
 
 
 def sales_export_sorted(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

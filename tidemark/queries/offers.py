@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import offers as of
 from tidemark.plans import offer_refresh as plan
 from tidemark.session import scratch_folder, use_utc
 from tidemark.sources.tables import read_table
@@ -41,11 +40,6 @@ def offer_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.ingest_counts(_pages(spark, data_dir))
 
 
-def offer_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offer snapshot computed without writing it (the lookup the traffic report uses)."""
-    return plan.offer_snapshot(_pages(spark, data_dir)).select(*of.OFFER_COLUMNS, *of.LANDING_COLUMNS)
-
-
 _ITEMS = """
 items AS (SELECT page_no, unnest(CAST(json_extract(body, '$.offers') AS JSON[])) AS offer FROM offer_pages),
 kept AS (SELECT * FROM items WHERE json_extract_string(offer, '$.status') IN ('active', 'stopped', 'suspended'))"""

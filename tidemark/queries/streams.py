@@ -74,10 +74,9 @@ def promote_clickstream_to_parquet(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def _window_counts(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    key, count = jobs.CLICKSTREAM_COUNTS[kind]
+    operator, key, count = jobs.CLICKSTREAM_COUNTS[kind]
     events = cs.valid_events(_records(spark, data_dir)())
-    return _run(spark, cs.windowed_counts(events, key, count), jobs.WINDOW_COUNT_DDL.format(key=key, count=count),
-                f"{kind}-window-counts")
+    return _run(spark, operator(events), jobs.WINDOW_COUNT_DDL.format(key=key, count=count), f"{kind}-window-counts")
 
 
 def url_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +100,7 @@ def clickstream_windowed_counts(spark: SparkSession, data_dir: str) -> DataFrame
     job = jobs.start_clickstream_counts(_records(spark, data_dir), f"{folder}/out", f"{folder}/checkpoints", RUN_ONCE)
     jobs.await_all(job.queries)
     parts = []
-    for kind, (key, count) in jobs.CLICKSTREAM_COUNTS.items():
+    for kind, (_, key, count) in jobs.CLICKSTREAM_COUNTS.items():
         counts = jobs.read_window_counts(spark, job.outputs[kind], key, count)
         parts.append(counts.select(F.lit(kind).alias("kind"), "window_start", "window_end",
                                    F.col(key).alias("key"), F.col(count).alias("hits")))

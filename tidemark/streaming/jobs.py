@@ -21,11 +21,11 @@ from tidemark.streaming import logs
 
 DEPLOYED_TRIGGER = {"processingTime": "1 minute"}
 
-# The three counts of the clickstream job: name -> (grouping column, count column).
+# The three counts of the clickstream job: name -> (count operator, grouping column, count column).
 CLICKSTREAM_COUNTS = {
-    "url": ("url", "url_hits"),
-    "device": ("device", "device_hits"),
-    "user_id": ("user_id", "user_actions"),
+    "url": (cs.url_counts, "url", "url_hits"),
+    "device": (cs.device_counts, "device", "device_hits"),
+    "user_id": (cs.user_counts, "user_id", "user_actions"),
 }
 WINDOW_COUNT_DDL = "window_start timestamp, window_end timestamp, {key} string, {count} bigint"
 # JSON sinks keep full microsecond timestamps with their UTC offset (the default stops at milliseconds).
@@ -128,9 +128,8 @@ def start_clickstream_counts(records: Callable[[], DataFrame], out: str, checkpo
     """
     use_utc(records().sparkSession)
     queries, outputs = [], {}
-    for kind, (key, count) in CLICKSTREAM_COUNTS.items():
-        events = cs.valid_events(records())
-        counts = cs.windowed_counts(events, key, count)
+    for kind, (operator, _, _) in CLICKSTREAM_COUNTS.items():
+        counts = operator(cs.valid_events(records()))
         path = f"{out}/{kind}_counts"
         queries.append(start_append_json(counts, path, f"{checkpoints}/{kind}_counts", trigger, None))
         outputs[kind] = path
@@ -185,12 +184,6 @@ def start_log_monitor(records: Callable[[], DataFrame], out: str, checkpoint: st
         return writer.start()
 
 
-def start_stream_query(df: DataFrame, out: str, checkpoint: str, trigger: dict = DEPLOYED_TRIGGER,
-                       fmt: str = "json", settings: dict | None = None) -> StreamingQuery:
-    """Append any windowed streaming result to a file sink."""
-    return start_append_json(df, out, checkpoint, trigger, fmt=fmt, settings=settings)
-
-
 def start_user_sessions(records: Callable[[], DataFrame], out: str, checkpoint: str,
                         trigger: dict = DEPLOYED_TRIGGER, gap: str = cs.SESSION_GAP) -> StreamingQuery:
     """Closed inactivity sessions per user, appended as JSON, with sessions pre-merged before the shuffle."""
