@@ -118,3 +118,16 @@ def test_geographic_levels_add_up(spark):
     assert all(v == Decimal("16.00") for v in totals.values())
     null_state = [r for r in rows if r.level == "state" and r.state is None]
     assert len(null_state) == 1 and null_state[0].sales == Decimal("5.00")
+
+
+def test_order_amounts_subtract_both_rates(spark):
+    df = spark.createDataFrame([(Decimal("200.00"), Decimal("0.10"), Decimal("0.05"), 3),
+                                (Decimal("100.05"), Decimal("0.15"), Decimal("0.05"), 1)],
+                               "order_amount decimal(10,2), discount_rate decimal(4,2), shipping_rate decimal(4,2), "
+                               "quantity_ordered int")
+    rows = wh.order_amounts(df).collect()
+    assert (rows[0].discount_amount, rows[0].shipping_cost, rows[0].total_amount) == (
+        Decimal("20.00"), Decimal("10.00"), Decimal("170.00"))
+    # 100.05 * 0.15 = 15.0075 and 100.05 * 0.05 = 5.0025 round half-up to 15.01 and 5.00
+    assert (rows[1].discount_amount, rows[1].shipping_cost, rows[1].total_amount) == (
+        Decimal("15.01"), Decimal("5.00"), Decimal("80.04"))

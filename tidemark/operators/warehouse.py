@@ -384,3 +384,18 @@ def landing_file_audit(landing: DataFrame) -> DataFrame:
                       "lines_quarantined",
                       F.coalesce("quarantine_reasons", F.create_map().cast("map<string,bigint>"))
                       .alias("quarantine_reasons"))
+
+
+def order_amounts(df: DataFrame, amount: str = "order_amount", discount_rate: str = "discount_rate",
+                  shipping_rate: str = "shipping_rate") -> DataFrame:
+    """Derive ``discount_amount``, ``shipping_cost`` and ``total_amount`` from an order amount and two rates.
+
+    Discount and shipping are each the amount times its own rate, rounded half-up to cents; the total is
+    the amount minus both (quantity is not a multiplier). Arithmetic is in decimals, never doubles.
+    """
+    base = F.col(amount).cast("decimal(18,6)")
+    discount = F.round(base * F.col(discount_rate).cast("decimal(9,6)"), 2).cast(MONEY_TYPE)
+    shipping = F.round(base * F.col(shipping_rate).cast("decimal(9,6)"), 2).cast(MONEY_TYPE)
+    out = df.withColumns({"discount_amount": discount, "shipping_cost": shipping})
+    total = F.col(amount).cast(MONEY_TYPE) - F.col("discount_amount") - F.col("shipping_cost")
+    return out.withColumn("total_amount", total.cast(MONEY_TYPE))
