@@ -48,6 +48,15 @@ def on_dates(ts: Column | str, first: dt.date, last: dt.date) -> Column:
     return (ts >= F.lit(start)) & (ts < F.lit(stop))
 
 
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
+
+
 def trailing_dates(as_of: dt.date, days: int = 7) -> tuple[dt.date, dt.date]:
     """First and last date of a trailing window: ``as_of - days`` to ``as_of``, both included."""
     return as_of - dt.timedelta(days=days), as_of

@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import UNIQUE_FLAG, full_name, on_dates, trailing_dates
+from tidemark.functions.columns import UNIQUE_FLAG, full_name, on_dates, trailing_dates, utc_date
 
 # The 15 grain columns of the report, in output order.
 GRAIN = ["datestamp", "affiliate_id", "affiliate_name", "affiliate_manager", "advertiser_name",
@@ -121,7 +121,7 @@ def enrich_traffic(df: DataFrame, affiliates: DataFrame, advertisers: DataFrame,
     aff = affiliate_lookup(affiliates)
     adv = advertiser_lookup(advertisers)
     off = offer_lookup(offers)
-    out = (df.withColumn("datestamp", F.to_date("created_datetime"))
+    out = (df.withColumn("datestamp", utc_date("created_datetime"))
            .join(aff, F.col("affiliate_id") == F.col("_affiliate_key"), "left")
            .join(adv, F.col("advertiser_id") == F.col("_advertiser_key"), "left")
            .join(off, F.col("offer_id") == F.col("_offer_key"), "left"))

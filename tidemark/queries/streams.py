@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import utc_date
 from tidemark.session import scratch_folder, use_utc
 from tidemark.sources.messages import record_stream
 from tidemark.sources.tables import read_table
@@ -172,7 +173,7 @@ def approx_session_duration_quantiles(spark: SparkSession, data_dir: str) -> Dat
     """Approximate median, 90th and 99th percentile session duration per session date."""
     sessions = user_sessions(spark, data_dir)
     q = F.percentile_approx("duration_seconds", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    agg = sessions.groupBy(F.to_date("session_start").alias("session_date")).agg(
+    agg = sessions.groupBy(utc_date("session_start").alias("session_date")).agg(
         F.count(F.lit(1)).alias("sessions"), q.alias("_q"))
     return agg.select("session_date", "sessions", *[F.col("_q")[i].cast("double").alias(name)
                                                      for i, name in enumerate(["p50", "p90", "p99"])])

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import schemas
-from tidemark.functions.columns import event_time
+from tidemark.functions.columns import event_time, utc_date
 
 CLICKSTREAM_TOPIC = "clickstream"
 WINDOW = "5 minutes"
@@ -41,6 +41,9 @@ def _text(value: Column) -> Column:
 def classify_clickstream(records: DataFrame, topic: str = CLICKSTREAM_TOPIC) -> DataFrame:
     """Records of ``topic`` with their decoded fields and a ``problem`` column (null for a valid event).
 
+    Event times are zone-less text read in the session time zone, so sessions running these jobs are
+    pinned to UTC (:func:`tidemark.session.use_utc`; the job starters do it).
+
     ``problem`` is ``malformed`` for a null value, invalid UTF-8 or text that is not a JSON object, and
     ``bad_timestamp`` when the object's ``timestamp`` is absent, empty or not a zone-less ISO date-time.
     """
@@ -135,7 +138,7 @@ def user_sessions(events: DataFrame, gap: str = SESSION_GAP, watermark: str = WA
 def to_parquet_rows(events: DataFrame) -> DataFrame:
     """Valid events in their typed landing shape, with the UTC event date used for partitioning."""
     return events.select("partition", "offset", "event_id", "user_id", "url", "action", "session_id", "device",
-                         "browser", "event_timestamp", F.to_date("event_timestamp").alias("event_date"))
+                         "browser", "event_timestamp", utc_date("event_timestamp").alias("event_date"))
 
 
 def encode_messages(df: DataFrame, key: str | None, value_columns: list[str]) -> DataFrame:
