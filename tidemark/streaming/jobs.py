@@ -101,14 +101,29 @@ def await_all(queries: list[StreamingQuery]) -> None:
             raise q.exception()
 
 
-def await_any_failure(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Block while the job runs; when any query ends (for instance by failing), stop all and re-raise."""
+def await_any_failure(spark: SparkSession, queries: list[StreamingQuery], poll_seconds: float = 5.0) -> None:
+    """Block while the job runs; when any of its queries ends (for instance by failing), stop the others
+    and re-raise the failure.
+
+    Only this job's queries are watched: the session-wide wait would also return for queries that ended
+    earlier and belong to something else.
+    """
+    failure = None
     try:
-        spark.streams.awaitAnyTermination()
+        while failure is None and all(q.isActive for q in queries):
+            for q in queries:
+                try:
+                    if q.awaitTermination(poll_seconds):
+                        break
+                except Exception as err:
+                    failure = err
+                    break
     finally:
         for q in queries:
             if q.isActive:
                 q.stop()
+    if failure:
+        raise failure
     for q in queries:
         if q.exception():
             raise q.exception()
