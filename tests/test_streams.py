@@ -234,5 +234,5 @@ def test_a_failing_query_ends_the_whole_job(spark, scratch):
     failing = (cs.valid_events(record_stream(spark, source + "/*", "*.parquet")).writeStream
                .option("checkpointLocation", os.path.join(scratch, "ckpt2")).foreachBatch(fail).start())
     with pytest.raises(Exception):
-        jobs.await_any_failure(spark, [healthy, failing])
+        jobs.await_any_failure([healthy, failing])
     assert not healthy.isActive and not failing.isActive

@@ -101,7 +101,7 @@ def await_all(queries: list[StreamingQuery]) -> None:
             raise q.exception()
 
 
-def await_any_failure(spark: SparkSession, queries: list[StreamingQuery], poll_seconds: float = 5.0) -> None:
+def await_any_failure(queries: list[StreamingQuery], poll_seconds: float = 5.0) -> None:
     """Block while the job runs; when any of its queries ends (for instance by failing), stop the others
     and re-raise the failure.
 
