@@ -23,15 +23,19 @@ def record_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet"
 
 
 def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest",
-               options: dict | None = None) -> DataFrame:
+               max_offsets_per_trigger: int | None = None, options: dict | None = None) -> DataFrame:
     """Subscribe to one Kafka topic as a stream of broker records (needs the Kafka connector on the classpath).
 
-    ``failOnDataLoss`` stays at its default so a retention gap stops the job instead of silently skipping.
+    ``max_offsets_per_trigger`` caps how many records one micro-batch takes, so catching up on a large
+    backlog runs as a series of bounded batches (nothing is skipped). ``failOnDataLoss`` stays at its
+    default so a retention gap stops the job instead of silently skipping records.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", topic)
               .option("startingOffsets", starting_offsets))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return reader.load().select("topic", "partition", "offset", "timestamp", "key", "value")
