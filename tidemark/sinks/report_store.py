@@ -3,21 +3,20 @@
 Layout: ``<store>/datestamp=yyyy-MM-dd/part-*.parquet``. A refresh replaces every date of its window,
 including dates the recomputation no longer produces, and leaves all other dates untouched.
 
-The new rows are computed once and staged under the session's shared checkpoint folder; only then are
-the window's dates replaced, all through Spark's own overwrite (dates with new rows in one write, dates
-left without rows emptied). A run stopped half-way is repaired by simply running it again: every step
-rewrites the same dates from a fresh computation of the same rows.
+The new rows are written with Spark's dynamic partition overwrite, which commits all dates with new rows
+at once; window dates left without rows are then emptied with Spark's overwrite as well. A run stopped
+half-way is repaired by simply running it again: every step rewrites the same dates from a fresh
+computation of the same rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.session import scratch_folder
 
 DATE_COLUMN = "datestamp"
 
@@ -29,19 +28,18 @@ def _dates(first: dt.date, last: dt.date) -> list[dt.date]:
 def refresh_window(new_rows: DataFrame, store: str, first: dt.date, last: dt.date) -> None:
     """Replace the dates ``first`` .. ``last`` of ``store`` with ``new_rows`` (rows outside are ignored).
 
-    One write replaces every window date that has new rows (dynamic partition overwrite); each window
-    date without new rows is then overwritten with nothing, which clears what an earlier run stored.
+    One write replaces every window date that has new rows (dynamic partition overwrite) and observes
+    which dates those were; each window date without new rows is then overwritten with nothing, which
+    clears what an earlier run stored there.
     """
-    spark = new_rows.sparkSession
     store = store.rstrip("/")
-    staged_path = scratch_folder(spark, "report-window")
     in_window = new_rows.where(F.col(DATE_COLUMN).between(F.lit(first), F.lit(last)))
-    in_window.write.mode("overwrite").partitionBy(DATE_COLUMN).parquet(staged_path)
-    staged = spark.read.schema(new_rows.schema).parquet(staged_path)
-    present = {r[0] for r in staged.select(DATE_COLUMN).distinct().collect()}
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    written = Observation("report_window_dates")
+    observed = in_window.observe(written, F.collect_set(DATE_COLUMN).alias("dates"))
+    (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(DATE_COLUMN).parquet(store))
-    empty = staged.where(F.lit(False)).drop(DATE_COLUMN)
+    present = set(written.get["dates"] or [])
+    empty = new_rows.where(F.lit(False)).drop(DATE_COLUMN)
     for day in _dates(first, last):
         if day not in present:
             empty.write.mode("overwrite").parquet(f"{store}/{DATE_COLUMN}={day.isoformat()}")
