@@ -1,4 +1,4 @@
-"""Comparing a Spark result with reference SQL run by DuckDB over the same Parquet tables."""
+"""Comparing a Spark result with expected-result SQL run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 

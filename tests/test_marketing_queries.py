@@ -1,4 +1,4 @@
-"""Marketing queries against their reference SQL on the sf0.01 and odd tables."""
+"""Marketing queries against their expected-result SQL on the sf0.01 and odd tables."""
 
 from __future__ import annotations
 
@@ -33,15 +33,15 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("name,reference", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, reference):
+@pytest.mark.parametrize("name,expected", CASES, ids=[c[0] for c in CASES])
+def test_matches_expected_sql(spark, sf001, name, expected):
     df = getattr(q, name)(spark, sf001)
-    assert_same_rows(df, sf001, reference)
+    assert_same_rows(df, sf001, expected)
 
 
-@pytest.mark.parametrize("name,reference", [c for c in CASES if c[0] in {
+@pytest.mark.parametrize("name,expected", [c for c in CASES if c[0] in {
     "latest_conversions", "window_conversions", "conversion_metrics", "click_conversion_match",
     "daily_traffic_report", "lookup_key_audit"}], ids=lambda c: c if isinstance(c, str) else None)
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name, reference):
+def test_matches_expected_sql_on_odd_rows(spark, odd_dir, name, expected):
     df = getattr(q, name)(spark, odd_dir)
-    assert_same_rows(df, odd_dir, reference)
+    assert_same_rows(df, odd_dir, expected)

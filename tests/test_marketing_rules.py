@@ -28,6 +28,7 @@ def ts(day_offset: int, hour: int = 12) -> dt.datetime:
     return dt.datetime(d.year, d.month, d.day, hour, tzinfo=dt.timezone.utc)
 
 
+# The click, conversion and lookup rows below are made up for the tests.
 def click(cid, day, uniq="true", sub6="x", affiliate=1):
     return (cid, ts(day), "adv1", affiliate, 7, "US", "s5", sub6, "ios", "17", uniq)
 

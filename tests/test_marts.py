@@ -1,4 +1,4 @@
-"""Sales-mart queries against reference SQL, plus rerun and view behaviour of the build."""
+"""Sales-mart queries against expected-result SQL, plus rerun and view behaviour of the build."""
 
 from __future__ import annotations
 
@@ -20,14 +20,14 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("name,reference", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, reference):
-    assert_same_rows(getattr(q, name)(spark, sf001), sf001, reference)
+@pytest.mark.parametrize("name,expected", CASES, ids=[c[0] for c in CASES])
+def test_matches_expected_sql(spark, sf001, name, expected):
+    assert_same_rows(getattr(q, name)(spark, sf001), sf001, expected)
 
 
-@pytest.mark.parametrize("name,reference", CASES[:3], ids=[c[0] for c in CASES[:3]])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name, reference):
-    assert_same_rows(getattr(q, name)(spark, odd_dir), odd_dir, reference)
+@pytest.mark.parametrize("name,expected", CASES[:3], ids=[c[0] for c in CASES[:3]])
+def test_matches_expected_sql_on_odd_rows(spark, odd_dir, name, expected):
+    assert_same_rows(getattr(q, name)(spark, odd_dir), odd_dir, expected)
 
 
 def test_order_date_parsing_edge_cases(spark):

@@ -1,4 +1,4 @@
-"""Offer snapshot queries: reference SQL on the tables, and hand-built pages with the loose JSON cases."""
+"""Offer snapshot queries: expected-result SQL on the tables, and hand-built pages with the loose JSON cases."""
 
 from __future__ import annotations
 
@@ -18,14 +18,14 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("name,reference", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, reference):
-    assert_same_rows(getattr(q, name)(spark, sf001), sf001, reference)
+@pytest.mark.parametrize("name,expected", CASES, ids=[c[0] for c in CASES])
+def test_matches_expected_sql(spark, sf001, name, expected):
+    assert_same_rows(getattr(q, name)(spark, sf001), sf001, expected)
 
 
-@pytest.mark.parametrize("name,reference", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name, reference):
-    assert_same_rows(getattr(q, name)(spark, odd_dir), odd_dir, reference)
+@pytest.mark.parametrize("name,expected", CASES, ids=[c[0] for c in CASES])
+def test_matches_expected_sql_on_odd_rows(spark, odd_dir, name, expected):
+    assert_same_rows(getattr(q, name)(spark, odd_dir), odd_dir, expected)
 
 
 def _pages(spark, offers_by_page):

@@ -18,7 +18,7 @@ JAVA_SPACE = " \t\n\x0b\f\r"
 DECIMAL_TEXT = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
 
-def money_reference(text):
+def money_expected(text):
     if text is None:
         return None
     s = text.strip(JAVA_SPACE)
@@ -31,7 +31,7 @@ def money_reference(text):
     return value if abs(value) <= Decimal("99999999.99") else None
 
 
-def integer_reference(text):
+def integer_expected(text):
     if text is None:
         return None
     s = text.strip(JAVA_SPACE)
@@ -41,7 +41,7 @@ def integer_reference(text):
     return value if -(2 ** 63) <= value < 2 ** 63 else None
 
 
-def date_key_reference(text):
+def date_key_expected(text):
     if text is None:
         return None
     s = text.strip(JAVA_SPACE)
@@ -69,8 +69,8 @@ def test_money_and_integer_parsing_match_python(spark, texts):
     got = {r.i: (r.m, r.n) for r in df.select("i", parse_money("t").alias("m"), parse_integer("t").alias("n"))
            .collect()}
     for i, t in enumerate(texts):
-        assert got[i][0] == money_reference(t), (t, got[i][0])
-        assert got[i][1] == integer_reference(t), (t, got[i][1])
+        assert got[i][0] == money_expected(t), (t, got[i][0])
+        assert got[i][1] == integer_expected(t), (t, got[i][1])
 
 
 date_like = st.one_of(
@@ -86,7 +86,7 @@ def test_date_keys_match_python(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = {r.i: r.d for r in df.select("i", parse_date_key("t").alias("d")).collect()}
     for i, t in enumerate(texts):
-        assert got[i] == date_key_reference(t), (t, got[i])
+        assert got[i] == date_key_expected(t), (t, got[i])
 
 
 time_like = st.one_of(

@@ -1,4 +1,4 @@
-"""Clickstream and log queries: reference SQL, brute-force checks, and streams run in several batches."""
+"""Clickstream and log queries: expected-result SQL, brute-force checks, and streams run in several batches."""
 
 from __future__ import annotations
 
@@ -36,16 +36,16 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("name,reference", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, reference):
-    assert_same_rows(getattr(q, name)(spark, sf001), sf001, reference)
+@pytest.mark.parametrize("name,expected", CASES, ids=[c[0] for c in CASES])
+def test_matches_expected_sql(spark, sf001, name, expected):
+    assert_same_rows(getattr(q, name)(spark, sf001), sf001, expected)
 
 
-@pytest.mark.parametrize("name,reference", [c for c in CASES if c[0] in {
+@pytest.mark.parametrize("name,expected", [c for c in CASES if c[0] in {
     "parse_clickstream", "url_window_counts", "user_sessions", "parse_app_logs", "log_level_running_counts"}],
     ids=["parse_clickstream", "url_window_counts", "user_sessions", "parse_app_logs", "log_level_running_counts"])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name, reference):
-    assert_same_rows(getattr(q, name)(spark, odd_dir), odd_dir, reference)
+def test_matches_expected_sql_on_odd_rows(spark, odd_dir, name, expected):
+    assert_same_rows(getattr(q, name)(spark, odd_dir), odd_dir, expected)
 
 
 def test_dead_letters_against_python_decoding(spark, sf001):

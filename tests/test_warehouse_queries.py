@@ -1,4 +1,4 @@
-"""Warehouse queries against their reference SQL on the sf0.01 and odd tables."""
+"""Warehouse queries against their expected-result SQL on the sf0.01 and odd tables."""
 
 from __future__ import annotations
 
@@ -39,15 +39,15 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("name,reference", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, reference):
-    assert_same_rows(getattr(q, name)(spark, sf001), sf001, reference)
+@pytest.mark.parametrize("name,expected", CASES, ids=[c[0] for c in CASES])
+def test_matches_expected_sql(spark, sf001, name, expected):
+    assert_same_rows(getattr(q, name)(spark, sf001), sf001, expected)
 
 
 ODD = {"landing_file_audit", "load_store_landing", "landing_quarantine", "assign_order_keys", "fact_orphan_keys", "constraint_violations",
        "shopper_age_groups", "build_order_warehouse", "geographic_drilldown"}
 
 
-@pytest.mark.parametrize("name,reference", [c for c in CASES if c[0] in ODD], ids=sorted(ODD, key=[c[0] for c in CASES].index))
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name, reference):
-    assert_same_rows(getattr(q, name)(spark, odd_dir), odd_dir, reference)
+@pytest.mark.parametrize("name,expected", [c for c in CASES if c[0] in ODD], ids=sorted(ODD, key=[c[0] for c in CASES].index))
+def test_matches_expected_sql_on_odd_rows(spark, odd_dir, name, expected):
+    assert_same_rows(getattr(q, name)(spark, odd_dir), odd_dir, expected)

@@ -14,6 +14,7 @@ from tidemark.operators.keys import dense_row_numbers
 LANDING_DDL = ("file_name string, line_no int, date_id string, product_id string, store_id string, "
                "customer_id string, quantity_orderded string, order_amount string, discount_amount string, "
                "shipping_cost string, total_amount string")
+# A made-up landing line that loads; each case below spoils one field of it.
 GOOD = ["20240115", "12", "3", "44", "2", "200", "20", "10", "170"]
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the marketing queries, used to test them.
+"""Expected-result SQL (DuckDB dialect) for the marketing queries, used to test them.
 
 Each constant computes what the query of the same name in :mod:`tidemark.queries.marketing` returns with
 its default parameters, over the input tables registered as views under their own names. The report is

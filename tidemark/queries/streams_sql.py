@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the clickstream and log queries, used to test them.
+"""Expected-result SQL (DuckDB dialect) for the clickstream and log queries, used to test them.
 
 Each constant states, for the whole ``stream_messages`` table read as one batch, what the query of the
 same name in :mod:`tidemark.queries.streams` returns: windows are 5-minute buckets aligned to midnight
