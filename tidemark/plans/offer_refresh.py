@@ -21,11 +21,16 @@ def kept_offers(pages: DataFrame) -> DataFrame:
 
 
 def offer_snapshot(pages: DataFrame) -> DataFrame:
-    """Kept offers with their first landing flattened: the offer lookup of the traffic report."""
+    """Kept offers with their first landing flattened: the rows of the offer snapshot."""
     flat = of.flatten_first_landing(kept_offers(pages))
     return flat.select(*of.OFFER_COLUMNS, *of.LANDING_COLUMNS)
 
 
+def offer_lookup_rows(pages: DataFrame) -> DataFrame:
+    """``offer_id, title, status, privacy`` of the offer snapshot: the rows the traffic report looks up."""
+    return kept_offers(pages).select(*of.OFFER_COLUMNS)
+
+
 def caps_snapshot(pages: DataFrame) -> DataFrame:
     """One row per cap of each kept offer, cap fields rendered as text."""
     return of.explode_offer_caps(kept_offers(pages)).select("offer_id", *of.CAP_COLUMNS)

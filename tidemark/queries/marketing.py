@@ -15,7 +15,7 @@ from tidemark.operators import dashboard as dash
 from tidemark.operators import marketing as mk
 from tidemark.operators.quality import lookup_key_audit as audit_lookup_keys
 from tidemark.plans import marketing_report as plan
-from tidemark.plans.offer_refresh import offer_snapshot
+from tidemark.plans.offer_refresh import offer_lookup_rows
 from tidemark.session import scratch_folder, use_utc
 from tidemark.sources.tables import read_table
 
@@ -46,7 +46,7 @@ def marketing_inputs(spark: SparkSession, data_dir: str) -> plan.MarketingInputs
 
     return plan.MarketingInputs(
         clicks=read("click_log"), conversions=read("conversion_log"), affiliates=read("affiliates"),
-        advertisers=read("advertisers"), offers=offer_snapshot(read("offer_pages")),
+        advertisers=read("advertisers"), offers=offer_lookup_rows(read("offer_pages")),
         country_regions=read("country_regions"))
 
 
