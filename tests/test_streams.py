@@ -48,10 +48,15 @@ def test_matches_expected_sql_on_odd_rows(spark, odd_dir, name, expected):
     assert_same_rows(getattr(q, name)(spark, odd_dir), odd_dir, expected)
 
 
-def test_dead_letters_against_python_decoding(spark, sf001):
-    got = {(r.partition, r.offset): (r.reason, r.raw) for r in q.clickstream_dead_letters(spark, sf001).collect()}
-    records = q._batch_records(spark, sf001).where("topic = 'clickstream'").collect()
-    valid = {(r.partition, r.offset) for r in q.parse_clickstream(spark, sf001)
+@pytest.fixture(params=["sf0.01", "odd"])
+def tables(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
+def test_dead_letters_against_python_decoding(spark, tables):
+    got = {(r.partition, r.offset): (r.reason, r.raw) for r in q.clickstream_dead_letters(spark, tables).collect()}
+    records = q._batch_records(spark, tables).where("topic = 'clickstream'").collect()
+    valid = {(r.partition, r.offset) for r in q.parse_clickstream(spark, tables)
              .where("event_timestamp IS NOT NULL").collect()}
     expected = {}
     for r in records:
@@ -70,9 +75,9 @@ def test_dead_letters_against_python_decoding(spark, sf001):
     assert len(valid) + len(got) == len(records)
 
 
-def test_approx_distinct_users_within_bound(spark, sf001):
-    approx = {r.window_start: r.approx_users for r in q.approx_distinct_users_per_window(spark, sf001).collect()}
-    exact_cols, exact_rows = duckdb_rows(sf001, f"""WITH {sql.EVENTS_CTES}
+def test_approx_distinct_users_within_bound(spark, tables):
+    approx = {r.window_start: r.approx_users for r in q.approx_distinct_users_per_window(spark, tables).collect()}
+    exact_cols, exact_rows = duckdb_rows(tables, f"""WITH {sql.EVENTS_CTES}
         SELECT time_bucket(INTERVAL 5 MINUTE, event_timestamp) AS w, count(DISTINCT user_id)
         FROM valid, horizon GROUP BY w, closed_by HAVING w + INTERVAL 5 MINUTE <= closed_by""")
     exact = {w: n for w, n in exact_rows}
@@ -99,9 +104,9 @@ def test_session_quantiles_within_bound(spark, sf001):
             assert lo <= value <= hi or abs(value - exact) <= 0.05 * abs(exact)
 
 
-def test_encoded_messages_round_trip(spark, sf001):
-    messages = q.encode_window_counts_messages(spark, sf001).collect()
-    counts = {(r.window_start, r.url): r.url_hits for r in q.url_window_counts(spark, sf001).collect()}
+def test_encoded_messages_round_trip(spark, tables):
+    messages = q.encode_window_counts_messages(spark, tables).collect()
+    counts = {(r.window_start, r.url): r.url_hits for r in q.url_window_counts(spark, tables).collect()}
     decoded = {}
     for m in messages:
         value = json.loads(bytes(m.value).decode("utf-8"))
