@@ -241,3 +241,19 @@ def test_a_failing_query_ends_the_whole_job(spark, scratch):
     with pytest.raises(Exception):
         jobs.await_any_failure([healthy, failing])
     assert not healthy.isActive and not failing.isActive
+
+
+def test_clickstream_job_runs_on_the_rocksdb_state_store(spark, scratch):
+    source = os.path.join(scratch, "records")
+    os.makedirs(source)
+    _land(spark, source, "batch1", [_event(1), _event(2, url="/cart"), _event(3), _event(30)])
+    job = jobs.start_clickstream_counts(lambda: record_stream(spark, source + "/*", "*.parquet"),
+                                        os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"),
+                                        {"availableNow": True}, settings=cs.ROCKSDB_STATE_STORE)
+    jobs.await_all(job.queries)
+    urls = {(r.url, r.url_hits) for r in jobs.read_window_counts(spark, job.outputs["url"], "url", "url_hits").collect()}
+    assert urls == {("/home", 2), ("/cart", 1)}
+    users = jobs.read_window_counts(spark, job.outputs["user_id"], "user_id", "user_actions").collect()
+    assert [(r.user_id, r.user_actions) for r in users] == [("user_1", 3)]
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != \
+        cs.ROCKSDB_STATE_STORE["spark.sql.streaming.stateStore.providerClass"]

@@ -36,6 +36,12 @@ def warehouse_constraint_violations(stores_dim: DataFrame, customers_dim: DataFr
     return reduce(DataFrame.unionByName, parts)
 
 
+def read_published_fact(spark, out: str) -> DataFrame:
+    """The published order fact (its ``order_month`` folders are a storage detail and are not returned)."""
+    fact = spark.read.schema(f"{schemas.FACT_ORDERS}, order_month int").parquet(f"{out.rstrip('/')}/fact_orders")
+    return fact.drop("order_month")
+
+
 @dataclass
 class WarehouseBuild:
     """Paths of the build's outputs and the published fact read back."""
@@ -93,10 +99,13 @@ def build_order_warehouse(landing: DataFrame, stores: DataFrame, shoppers: DataF
     warehouse_constraint_violations(stores_dim, customers_dim, products, loaded).write.mode("overwrite").parquet(
         f"{out}/audit_constraint_violations")
 
-    fact.write.mode("overwrite").parquet(f"{out}/fact_orders")
+    # Partitioned by order month so date-bounded readers prune folders; the rows arrive range-ordered by
+    # date from the key assignment, so each task writes only a few month folders.
+    (fact.withColumn("order_month", (F.col("date_id") / 100).cast("int"))
+     .write.mode("overwrite").partitionBy("order_month").parquet(f"{out}/fact_orders"))
     return WarehouseBuild(
         out=out,
-        fact=spark.read.schema(schemas.FACT_ORDERS).parquet(f"{out}/fact_orders"),
+        fact=read_published_fact(spark, out),
         quarantine=spark.read.parquet(f"{out}/landing_quarantine"),
         orphan_keys=spark.read.parquet(f"{out}/audit_orphan_keys"),
         violations=spark.read.parquet(f"{out}/audit_constraint_violations"))

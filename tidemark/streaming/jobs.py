@@ -136,17 +136,20 @@ class ClickstreamJob:
 
 
 def start_clickstream_counts(records: Callable[[], DataFrame], out: str, checkpoints: str,
-                             trigger: dict = DEPLOYED_TRIGGER) -> ClickstreamJob:
+                             trigger: dict = DEPLOYED_TRIGGER, settings: dict | None = None) -> ClickstreamJob:
     """Start the three watermarked 5-minute counts (by URL, device and user), each as its own query.
 
     ``records`` builds a fresh source of broker records per query, as each query reads the topic itself.
+    ``settings`` are session settings the queries start with, for instance
+    :data:`tidemark.streaming.clickstream.ROCKSDB_STATE_STORE` for large keyed state.
     """
     use_utc(records().sparkSession)
     queries, outputs = [], {}
     for kind, (operator, _, _) in CLICKSTREAM_COUNTS.items():
         counts = operator(cs.valid_events(records()))
         path = f"{out}/{kind}_counts"
-        queries.append(start_append_json(counts, path, f"{checkpoints}/{kind}_counts", trigger, None))
+        queries.append(start_append_json(counts, path, f"{checkpoints}/{kind}_counts", trigger, None,
+                                         settings=settings))
         outputs[kind] = path
     return ClickstreamJob(queries, outputs)
 
@@ -202,11 +205,12 @@ def start_log_monitor(records: Callable[[], DataFrame], out: str, checkpoint: st
 
 
 def start_user_sessions(records: Callable[[], DataFrame], out: str, checkpoint: str,
-                        trigger: dict = DEPLOYED_TRIGGER, gap: str = cs.SESSION_GAP) -> StreamingQuery:
+                        trigger: dict = DEPLOYED_TRIGGER, gap: str = cs.SESSION_GAP,
+                        settings: dict | None = None) -> StreamingQuery:
     """Closed inactivity sessions per user, appended as JSON, with sessions pre-merged before the shuffle."""
     use_utc(records().sparkSession)
     sessions = cs.user_sessions(cs.valid_events(records()), gap)
-    return start_append_json(sessions, out, checkpoint, trigger, settings=LOCAL_SESSION_MERGE)
+    return start_append_json(sessions, out, checkpoint, trigger, settings={**LOCAL_SESSION_MERGE, **(settings or {})})
 
 
 def start_kafka_sink(messages: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str,
