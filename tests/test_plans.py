@@ -55,3 +55,13 @@ def test_warehouse_measures_aggregate_before_joining(spark, sf001):
     # the per-product partial aggregate runs below the join to the product dimension
     join_at = plan.find("Join")
     assert join_at > 0 and "HashAggregate" in plan[join_at:]
+
+
+@pytest.mark.parametrize("module,name", LAZY_QUERIES, ids=[n for _, n in LAZY_QUERIES])
+def test_single_partition_only_above_aggregates(spark, sf001, module, name):
+    # a one-task step is fine over aggregated rows or a top-k, never over raw fact rows
+    lines = physical_plan(getattr(module, name)(spark, sf001)).splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            child = lines[i + 1] if i + 1 < len(lines) else ""
+            assert any(node in child for node in ("HashAggregate", "TakeOrderedAndProject", "Limit")), (name, child)
