@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 
 import pytest
 
@@ -100,3 +101,86 @@ def test_ingest_counts_and_snapshot_files(spark, scratch):
     assert spark.read.text(f"{scratch}/offers").count() == 6
     caps_lines = [json.loads(r.value) for r in spark.read.text(f"{scratch}/caps").collect()]
     assert len(caps_lines) == 3 and all("caps_type" in c for c in caps_lines)
+
+
+KEPT = ("active", "stopped", "suspended")
+
+
+def _json(value):
+    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+
+
+def _text(value):
+    """A JSON value as text: strings as themselves, numbers as a JSON parser prints them, rest as JSON."""
+    if value is None:
+        return None
+    if isinstance(value, str):
+        return value
+    if isinstance(value, (int, float)) and not isinstance(value, bool):
+        return str(value)
+    return _json(value)
+
+
+def _blank_rule(obj, key):
+    return "" if not isinstance(obj, dict) or key not in obj else _text(obj[key])
+
+
+def _python_value(value):
+    if value is None:
+        return "None"
+    if isinstance(value, bool):
+        return "True" if value else "False"
+    return _text(value)
+
+
+def _goals(goals):
+    if goals in (None, "", [], {}):
+        return ""
+    if isinstance(goals, dict):
+        return ", ".join(f"{k}:{_python_value(v)}" for k, v in goals.items())
+    if isinstance(goals, list):
+        return _json(goals)
+    return _json(goals) if isinstance(goals, str) else _text(goals)
+
+
+def _country(country):
+    if country in (None, "", []):
+        return ""
+    return country if isinstance(country, str) else (_json(country) if isinstance(country, list) else _text(country))
+
+
+def _affiliates(affiliates):
+    if not isinstance(affiliates, list) or not affiliates:
+        return ""
+    return ", ".join("None" if a is None else _text(a) for a in affiliates)
+
+
+def brute_force_snapshots(spark, folder):
+    offers, caps = [], []
+    for (body,) in spark.read.parquet(os.path.join(folder, "offer_pages.parquet")).select("body").collect():
+        page = json.loads(body)
+        for offer in (page.get("offers") if isinstance(page, dict) else None) or []:
+            if not isinstance(offer, dict) or offer.get("status") not in KEPT:
+                continue
+            landings = offer.get("landings")
+            first = landings[0] if isinstance(landings, list) and landings else None
+            landing = ["" if first is None else _blank_rule(first, k) for k in of.LANDING_KEYS]
+            offer_id = offer.get("offer_id")
+            offers.append((offer_id, _text(offer.get("title")), _text(offer.get("status")),
+                           _text(offer.get("privacy")), *landing))
+            for cap in offer.get("caps") if isinstance(offer.get("caps"), list) else []:
+                cap = cap if isinstance(cap, dict) else {}
+                caps.append((offer_id, *[_blank_rule(cap, k) for k in of.CAP_SCALAR_KEYS], _goals(cap.get("goals")),
+                             _affiliates(cap.get("affiliates")), _country(cap.get("country"))))
+    return offers, caps
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_snapshots_match_brute_force(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    offers, caps = brute_force_snapshots(spark, path)
+    pages = spark.read.parquet(os.path.join(path, "offer_pages.parquet"))
+    got_offers = [tuple(r) for r in plan.offer_snapshot(pages).collect()]
+    got_caps = [tuple(r) for r in plan.caps_snapshot(pages).collect()]
+    assert sorted(got_offers, key=repr) == sorted(offers, key=repr)
+    assert sorted(got_caps, key=repr) == sorted(caps, key=repr)

@@ -1,8 +1,11 @@
 """Reading loosely typed JSON objects without losing the difference between absent and null keys.
 
-An object is parsed into ``map<string, variant>``: the map keeps keys in document order and tells an
+An object is parsed twice: into ``map<string, variant>``, which keeps keys in document order and tells an
 absent key (no entry) from an explicit JSON null (a variant of type ``VOID``) and a string from a
-boolean or number.
+boolean or number; and into ``map<string, string>``, whose values are the JSON text of each value.
+Numbers and nested values are printed from the text form: it prints a number from its parsed double
+(``179.0`` stays ``179.0``, ``1.50`` becomes ``1.5``), as a JSON parser in most languages would, while a
+variant drops a decimal's trailing zeros (``179.0`` would become ``179``).
 """
 
 from __future__ import annotations
@@ -28,36 +31,55 @@ def variant_kind(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def variant_text(value: Column) -> Column:
-    """A JSON value as text: strings unquoted, null as SQL null, anything else as compact JSON."""
+def json_text_map(text: Column | str) -> Column:
+    """JSON object text as ``map<string, string>``: strings unquoted, other values as their JSON text."""
+    return F.from_json(text, "map<string,string>")
+
+
+def variant_text(value: Column, text: Column | None = None) -> Column:
+    """A JSON value as text: strings unquoted, null as SQL null, anything else as compact JSON.
+
+    ``text`` is the same value from :func:`json_text_map`; when given, numbers and nested values are
+    printed from it.
+    """
     kind = variant_kind(value)
+    other = F.to_json(value) if text is None else text
     return (F.when(value.isNull() | (kind == "VOID"), F.lit(None).cast("string"))
             .when(kind == "STRING", value.cast("string"))
-            .otherwise(F.to_json(value)))
+            .otherwise(other))
 
 
-def field_or_blank(obj: Column, key: str) -> Column:
-    """The key's value as text: an absent key gives ``''`` and an explicit null stays null."""
+def field_or_blank(obj: Column, key: str, texts: Column | None = None) -> Column:
+    """The key's value as text: an absent key gives ``''`` and an explicit null stays null.
+
+    ``texts`` is the same object parsed by :func:`json_text_map`, used to print numbers.
+    """
+    text = None if texts is None else texts.getItem(key)
     return F.when(obj.isNull() | ~F.map_contains_key(obj, F.lit(key)), F.lit("")).otherwise(
-        variant_text(obj.getItem(key)))
+        variant_text(obj.getItem(key), text))
 
 
-def python_scalar_text(value: Column) -> Column:
+def python_scalar_text(value: Column, text: Column) -> Column:
     """A scalar printed the way a Python ``str`` prints the parsed JSON value.
 
     null, true and false print as ``None``, ``True`` and ``False``; strings as themselves; numbers and
-    nested values as compact JSON.
+    nested values as their JSON text (``text``, from :func:`json_text_map`).
     """
     kind = variant_kind(value)
     return (F.when(value.isNull() | (kind == "VOID"), F.lit("None"))
             .when(kind == "BOOLEAN", F.when(value.cast("boolean"), F.lit("True")).otherwise(F.lit("False")))
             .when(kind == "STRING", value.cast("string"))
-            .otherwise(F.to_json(value)))
+            .otherwise(text))
 
 
-def format_pairs(obj: Column) -> Column:
-    """``key:value`` pairs of a JSON object joined by ``', '`` in document order."""
+def format_pairs(obj: Column, texts: Column) -> Column:
+    """``key:value`` pairs of a JSON object joined by ``', '`` in document order.
+
+    ``obj`` is the object as ``map<string, variant>`` and ``texts`` the same object as
+    ``map<string, string>``.
+    """
     return F.array_join(
         F.transform(F.map_entries(obj),
-                    lambda e: F.concat(e.getField("key"), F.lit(":"), python_scalar_text(e.getField("value")))),
+                    lambda e: F.concat(e.getField("key"), F.lit(":"),
+                                       python_scalar_text(e.getField("value"), F.element_at(texts, e.getField("key"))))),
         ", ")

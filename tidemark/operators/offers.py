@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.json_fields import (field_or_blank, format_pairs, json_array, json_object,
-                                            variant_kind, variant_text)
+                                            json_text_map, variant_kind, variant_text)
 
 # Offer statuses the snapshot keeps (exact, case-sensitive).
 KEPT_STATUSES = ("active", "stopped", "suspended")
@@ -28,10 +28,6 @@ LANDING_COLUMNS = [f"landing_{k}" for k in LANDING_KEYS]
 CAP_COLUMNS = [f"caps_{k}" for k in CAP_SCALAR_KEYS] + ["caps_goals", "caps_affiliates", "caps_country"]
 
 
-def _text_map(text: Column | str) -> Column:
-    return F.from_json(text, "map<string,string>")
-
-
 def parse_offers(elements: DataFrame) -> DataFrame:
     """Typed offer columns next to each offer's text.
 
@@ -41,13 +37,13 @@ def parse_offers(elements: DataFrame) -> DataFrame:
     """
     typed = json_object("offer_json")
     parsed = elements.select("page_no", "position", "offer_json", typed.alias("_typed"),
-                             _text_map("offer_json").alias("_fields"))
+                             json_text_map("offer_json").alias("_fields"))
     return parsed.select(
         "page_no", "position", "offer_json",
-        variant_text(F.col("_typed").getItem("offer_id")).try_cast("bigint").alias("offer_id"),
-        variant_text(F.col("_typed").getItem("title")).alias("title"),
-        variant_text(F.col("_typed").getItem("status")).alias("status"),
-        variant_text(F.col("_typed").getItem("privacy")).alias("privacy"),
+        variant_text(F.col("_typed").getItem("offer_id"), F.col("_fields").getItem("offer_id"))
+        .try_cast("bigint").alias("offer_id"),
+        *[variant_text(F.col("_typed").getItem(k), F.col("_fields").getItem(k)).alias(k)
+          for k in ("title", "status", "privacy")],
         "_typed", "_fields")
 
 
@@ -63,9 +59,10 @@ def flatten_first_landing(offers: DataFrame) -> DataFrame:
     Absent, null or empty ``landings`` give ``''`` in all five; later landings are ignored.
     """
     first = F.get(json_array(F.col("_fields").getItem("landings")), 0)
-    with_first = offers.withColumn("_landing", json_object(first))
+    with_first = offers.withColumns({"_landing": json_object(first), "_landing_text": json_text_map(first)})
     landing_cols = [
-        F.when(F.col("_landing").isNull(), F.lit("")).otherwise(field_or_blank(F.col("_landing"), key))
+        F.when(F.col("_landing").isNull(), F.lit(""))
+        .otherwise(field_or_blank(F.col("_landing"), key, F.col("_landing_text")))
         .alias(f"landing_{key}")
         for key in LANDING_KEYS]
     return with_first.select(*[c for c in offers.columns], *landing_cols)
@@ -78,10 +75,11 @@ def _goals_text(cap_typed: Column, cap_fields: Column) -> Column:
     as_object = json_object(raw)
     return (F.when(goals.isNull() | (kind == "VOID"), F.lit(""))
             .when(kind.startswith("OBJECT"),
-                  F.when(F.size(as_object) > 0, format_pairs(as_object)).otherwise(F.lit("")))
+                  F.when(F.size(as_object) > 0, format_pairs(as_object, json_text_map(raw))).otherwise(F.lit("")))
             .when(kind.startswith("ARRAY"), F.when(F.size(json_array(raw)) > 0, raw).otherwise(F.lit("")))
             .when((kind == "STRING") & (goals.cast("string") == ""), F.lit(""))
-            .otherwise(F.to_json(goals)))
+            .when(kind == "STRING", F.to_json(goals))
+            .otherwise(raw))
 
 
 def _affiliates_text(cap_fields: Column) -> Column:
@@ -95,7 +93,7 @@ def _country_text(cap_typed: Column, cap_fields: Column) -> Column:
     return (F.when(country.isNull() | (kind == "VOID"), F.lit(""))
             .when(kind == "STRING", country.cast("string"))
             .when(kind.startswith("ARRAY"), F.when(F.size(json_array(raw)) > 0, raw).otherwise(F.lit("")))
-            .otherwise(F.to_json(country)))
+            .otherwise(raw))
 
 
 def explode_offer_caps(offers: DataFrame) -> DataFrame:
@@ -106,9 +104,9 @@ def explode_offer_caps(offers: DataFrame) -> DataFrame:
     caps = offers.select("page_no", "offer_id",
                          F.explode(json_array(F.col("_fields").getItem("caps"))).alias("_cap_json"))
     caps = caps.select("page_no", "offer_id", json_object("_cap_json").alias("_cap"),
-                       _text_map("_cap_json").alias("_cap_fields"))
+                       json_text_map("_cap_json").alias("_cap_fields"))
     cap, fields = F.col("_cap"), F.col("_cap_fields")
-    scalar = [F.when(cap.isNull(), F.lit("")).otherwise(field_or_blank(cap, key)).alias(f"caps_{key}")
+    scalar = [F.when(cap.isNull(), F.lit("")).otherwise(field_or_blank(cap, key, fields)).alias(f"caps_{key}")
               for key in CAP_SCALAR_KEYS]
     return caps.select(
         "page_no", "offer_id", *scalar,
