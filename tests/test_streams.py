@@ -251,7 +251,8 @@ def test_clickstream_job_runs_on_the_rocksdb_state_store(spark, scratch):
                                         os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"),
                                         {"availableNow": True}, settings=cs.ROCKSDB_STATE_STORE)
     jobs.await_all(job.queries)
-    urls = {(r.url, r.url_hits) for r in jobs.read_window_counts(spark, job.outputs["url"], "url", "url_hits").collect()}
+    url_rows = jobs.read_window_counts(spark, job.outputs["url"], "url", "url_hits").collect()
+    urls = {(r.url, r.url_hits) for r in url_rows}
     assert urls == {("/home", 2), ("/cart", 1)}
     users = jobs.read_window_counts(spark, job.outputs["user_id"], "user_id", "user_actions").collect()
     assert [(r.user_id, r.user_actions) for r in users] == [("user_1", 3)]

@@ -44,10 +44,14 @@ def test_matches_expected_sql(spark, sf001, name, expected):
     assert_same_rows(getattr(q, name)(spark, sf001), sf001, expected)
 
 
-ODD = {"landing_file_audit", "load_store_landing", "landing_quarantine", "assign_order_keys", "fact_orphan_keys", "constraint_violations",
+ODD = {"landing_file_audit", "load_store_landing", "landing_quarantine", "assign_order_keys", "fact_orphan_keys",
+       "constraint_violations",
        "shopper_age_groups", "build_order_warehouse", "geographic_drilldown"}
 
 
-@pytest.mark.parametrize("name,expected", [c for c in CASES if c[0] in ODD], ids=sorted(ODD, key=[c[0] for c in CASES].index))
+ODD_CASES = [c for c in CASES if c[0] in ODD]
+
+
+@pytest.mark.parametrize("name,expected", ODD_CASES, ids=[c[0] for c in ODD_CASES])
 def test_matches_expected_sql_on_odd_rows(spark, odd_dir, name, expected):
     assert_same_rows(getattr(q, name)(spark, odd_dir), odd_dir, expected)

@@ -78,8 +78,8 @@ def format_pairs(obj: Column, texts: Column) -> Column:
     ``obj`` is the object as ``map<string, variant>`` and ``texts`` the same object as
     ``map<string, string>``.
     """
-    return F.array_join(
-        F.transform(F.map_entries(obj),
-                    lambda e: F.concat(e.getField("key"), F.lit(":"),
-                                       python_scalar_text(e.getField("value"), F.element_at(texts, e.getField("key"))))),
-        ", ")
+    def pair(entry: Column) -> Column:
+        key = entry.getField("key")
+        return F.concat(key, F.lit(":"), python_scalar_text(entry.getField("value"), F.element_at(texts, key)))
+
+    return F.array_join(F.transform(F.map_entries(obj), pair), ", ")

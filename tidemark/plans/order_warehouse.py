@@ -31,7 +31,8 @@ def warehouse_constraint_violations(stores_dim: DataFrame, customers_dim: DataFr
         quality.constraint_checks(customers_dim, "conform_shopper_dimension", "customer_id", wh.DECLARED_LENGTHS),
         quality.constraint_checks(products, "products", "product_id", wh.DECLARED_LENGTHS, ["unit_price"],
                                   wh.MONEY_LIMIT),
-        quality.constraint_checks(fact, "load_store_landing", None, wh.DECLARED_LENGTHS, wh.MONEY_FIELDS, wh.MONEY_LIMIT),
+        quality.constraint_checks(fact, "load_store_landing", None, wh.DECLARED_LENGTHS, wh.MONEY_FIELDS,
+                                  wh.MONEY_LIMIT),
     ]
     return reduce(DataFrame.unionByName, parts)
 
