@@ -120,7 +120,7 @@ _LENGTHS = {"first_name": 50, "last_name": 50, "city": 50, "state": 50, "country
             "product_name": 100, "manager_name": 100, "address": 255}
 
 
-def _checks(table: str, source: str, columns: list[str], key: str | None, money: list[str]) -> str:
+def _constraint_sql(table: str, source: str, columns: list[str], key: str | None, money: list[str]) -> str:
     parts = []
     if key:
         parts.append(f"SELECT '{table}' AS table_name, '{key}' AS column_name, 'null_key' AS \"check\", "
@@ -139,15 +139,15 @@ def _checks(table: str, source: str, columns: list[str], key: str | None, money:
 
 CONSTRAINT_VIOLATIONS_SQL = _with(
     "SELECT table_name, column_name, \"check\", CAST(violations AS BIGINT) AS violations FROM (\n"
-    + _checks("conform_store_dimension", "dim_store", ["store_name", "store_type", "address", "city", "state", "zip_code",
+    + _constraint_sql("conform_store_dimension", "dim_store", ["store_name", "store_type", "address", "city", "state", "zip_code",
                                          "country", "manager_name"], "store_id", [])
     + "\nUNION ALL\n"
-    + _checks("conform_shopper_dimension", "dim_customer", ["first_name", "last_name", "gender", "email", "address", "city",
+    + _constraint_sql("conform_shopper_dimension", "dim_customer", ["first_name", "last_name", "gender", "email", "address", "city",
                                                "state", "zip_code", "country"], "customer_id", [])
     + "\nUNION ALL\n"
-    + _checks("products", "products", ["product_name", "category", "brand"], "product_id", ["unit_price"])
+    + _constraint_sql("products", "products", ["product_name", "category", "brand"], "product_id", ["unit_price"])
     + "\nUNION ALL\n"
-    + _checks("load_store_landing", "fact", [], None, ["order_amount", "discount_amount", "shipping_cost", "total_amount"])
+    + _constraint_sql("load_store_landing", "fact", [], None, ["order_amount", "discount_amount", "shipping_cost", "total_amount"])
     + ") WHERE violations > 0",
     extra=",\n" + f"dim_store AS ({CONFORM_STORE_DIMENSION_SQL}),\ndim_customer AS ({CONFORM_SHOPPER_DIMENSION_SQL})")
 
