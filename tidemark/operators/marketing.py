@@ -88,7 +88,9 @@ def window_conversions(conversions: DataFrame, as_of: dt.date, days: int = 7) ->
     ids that matter); the null-id group is handled on its own path because nulls never join.
     """
     in_window = trailing_window("created_datetime", as_of, days)
-    window_ids = conversions.where(in_window & F.col("conversion_id").isNotNull()).select("conversion_id")
+    # One entry per id: a smaller broadcast, or for a shuffle join the partitioning the join needs anyway.
+    window_ids = (conversions.where(in_window & F.col("conversion_id").isNotNull())
+                  .select("conversion_id").distinct())
     candidates = conversions.join(window_ids, "conversion_id", "left_semi")
     null_group = conversions.where(F.col("conversion_id").isNull())
     latest = latest_conversions(candidates).unionByName(latest_conversions(null_group))
