@@ -9,6 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 
+CHUNK_CHARACTERS = 2_000_000
+
+
+def chunks(texts: pa.Array) -> Iterator[list[str]]:
+    """Whole texts in lists of a few million characters, which bounds what a task derives at once; null is empty."""
+    part, size = [], 0
+    for text in texts:
+        part.append(text.as_py() or "")
+        size += len(part[-1])
+        if size >= CHUNK_CHARACTERS:
+            yield part
+            part, size = [], 0
+    yield part
+
+
 def add_column(df: DataFrame, name: str, kind: T.DataType, source: str,
                make: Callable[[pa.Array], pa.Array]) -> DataFrame:
     """``df`` with a last column that ``make`` computes from the column ``source``, batch by batch.

@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tidemark.llm.batches import add_column
+from tidemark.llm.batches import add_column, chunks
 
 # How the vocabulary's training split text: contractions, words, numbers, symbols, white space.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -32,9 +32,8 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}
 LETTERS, NUMBERS, SPACES = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼½¾", r"\t-\r \x85\xa0"
 LATIN_SPLIT_PATTERN = (rf" ?[{LETTERS}]+|'s|'t|'re|'ve|'m|'ll|'d| ?[{NUMBERS}]+| ?[^{SPACES}{LETTERS}{NUMBERS}]+"
                        rf"|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
-CACHED_PIECES = 600_000
+CACHED_PIECES = 400_000
 CACHED_PAIRS = 1_000_000
-CHUNK_CHARACTERS = 4_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -140,17 +139,6 @@ def encoder(path: str) -> PrefixEncoder:
     return PrefixEncoder(read_ranks(path))
 
 
-def chunks(texts: list[str]) -> Iterator[list[str]]:
-    """The texts in lists of a few million characters, which bounds the pieces held at once."""
-    start = size = 0
-    for at, text in enumerate(texts):
-        size += len(text)
-        if size >= CHUNK_CHARACTERS:
-            yield texts[start : at + 1]
-            start, size = at + 1, 0
-    yield texts[start:]
-
-
 def extend_encoding(encoder: PrefixEncoder, text: str, ids: bytes, more: str) -> bytes:
     """The ids of ``text + more``, given those of ``text``; only its last two pieces are encoded anew."""
     tail = encoder.split(text)[-2:]
@@ -159,29 +147,25 @@ def extend_encoding(encoder: PrefixEncoder, text: str, ids: bytes, more: str) ->
 
 
 def encode_texts(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
-    """Add the BPE ids of each whole text as an array; a null text counts as empty and has no ids.
+    """Add the BPE ids of each whole text, packed as little-endian unsigned 32-bit integers.
 
-    ``ranks_path`` is read by the tasks, so each machine must have the file there. An existing column named
-    like ``ids`` is replaced; every other column and repeated rows stay as they are.
+    A null text counts as empty and has no ids. ``ranks_path`` is read by the tasks, so each machine must have the
+    file there. An existing column named like ``ids`` is replaced; other columns and repeated rows stay as they are.
     """
 
     def encoded(texts: pa.Array) -> pa.Array:
         encode = encoder(ranks_path).encode
-        rows = [ids for part in chunks([text or "" for text in texts.to_pylist()]) for ids in encode(part)]
-        ends = np.cumsum([0, *map(len, rows)]) // 4
-        values = np.frombuffer(b"".join(rows), "<i4")
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int32()))
+        return pa.array([row for part in chunks(texts) for row in encode(part)], pa.binary())
 
-    return add_column(df, ids, T.ArrayType(T.IntegerType()), text, encoded)
+    return add_column(df, ids, T.BinaryType(), text, encoded)
 
 
 def decode_ids(df: DataFrame, ranks_path: str, ids: str = "token_ids", data: str = "decoded") -> DataFrame:
-    """Add the bytes that the ids stand for; null or no ids give no bytes. Unknown ids raise an error."""
+    """Add the bytes that packed ids stand for; null or no ids give no bytes. Unknown ids raise an error."""
 
     def decoded(rows: pa.Array) -> pa.Array:
         tokens = token_bytes(ranks_path)
-        values, ends = rows.values.to_numpy(zero_copy_only=False), rows.offsets.to_numpy()
-        return pa.array([b"".join(map(tokens.__getitem__, values[a:b].tolist())) for a, b in zip(ends, ends[1:])],
+        return pa.array([b"".join([tokens[i] for i in np.frombuffer(row.as_py() or b"", "<u4").tolist()]) for row in rows],
                         pa.binary())
 
     return add_column(df, data, T.BinaryType(), ids, decoded)
@@ -189,4 +173,5 @@ def decode_ids(df: DataFrame, ranks_path: str, ids: str = "token_ids", data: str
 
 @lru_cache(maxsize=2)
 def token_bytes(path: str) -> dict[int, bytes]:
+    """The bytes of each id of a rank file."""
     return {rank: token for token, rank in read_ranks(path).items()}
