@@ -6,16 +6,13 @@ Tokeniser files come from the folder that the environment variable ``TOKENIZER_D
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tidemark.llm import byte_pair
-from tidemark.llm.batches import add_column
+from tidemark.llm import byte_pair, packing, slot_shards
+from tidemark.session import scratch_folder
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -31,12 +28,23 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     documents = read(spark, data_dir, "documents").select("doc_id", "text")
     encoded = byte_pair.encode_texts(documents, ranks).drop("text")
-    return add_column(byte_pair.decode_ids(encoded, ranks), "ids_sha256", T.StringType(), "token_ids", _sha256).select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "ids_sha256",
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    return byte_pair.decode_ids(encoded, ranks).select(
+        "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
-def _sha256(rows: pa.Array) -> pa.Array:
-    """Hex digests of lists of ids as little-endian unsigned 32-bit integers."""
-    values, ends = rows.values.to_numpy().astype("<u4"), rows.offsets.to_numpy()
-    return pa.array([hashlib.sha256(values[a:b]).hexdigest() for a, b in zip(ends, ends[1:])], pa.string())
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document, or of its pieces, in as few training sequences of 2048 tokens as found."""
+    documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    pieces = packing.cut_documents(documents, tokenizer_file("word_bpe_49k.json"), keep_ids=False)
+    return packing.pack(pieces, order=("doc_id", "piece"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard of 40 with near equal bytes, through a stored slot map, and its place there."""
+    text = F.coalesce("text", F.lit(""))
+    documents = read(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    sharded = slot_shards.assign_shards(documents, scratch_folder(spark, "slot-map"), 40, "doc_id", "size", spare="text_crc32")
+    return sharded.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+                          F.col("place").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
