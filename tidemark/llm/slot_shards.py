@@ -58,7 +58,7 @@ def edit_map(shard_of: dict[int, int], size_of: dict[int, int], shards: int) ->
 
 def save_map(spark: SparkSession, path: str, version: int, shard_of: dict[int, int]) -> None:
     """Write a new version of the map; it is an error if that version exists."""
-    rows = checkpoint(spark.createDataFrame(sorted(shard_of.items()), "slot int, shard int")
+    rows = spark.createDataFrame(sorted(shard_of.items()), "slot int, shard int")
     rows.coalesce(1).write.parquet(f"{path}/version={version}")
 
 
@@ -82,7 +82,7 @@ def assign_shards(df: DataFrame, map_path: str, shards: int, key: str, size: str
     The rows are checkpointed, so pass only the columns that are needed with the shard.
     """
     spark = df.sparkSession
-    slotted = df.drop("shard", "place").withColumn("virtual_slot", slot_of(key, spare, slots)))
+    slotted = checkpoint(df.drop("shard", "place").withColumn("virtual_slot", slot_of(key, spare, slots)))
     sums = slotted.groupBy("virtual_slot").agg(F.sum(F.coalesce(size, F.lit(0))).alias("size"),
                                                F.count("*").alias("n")).collect()
     size_of = dict.fromkeys(range(slots), 0) | {r.virtual_slot: r.size for r in sums}
