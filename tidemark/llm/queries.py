@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_pair, packing, slot_shards
+from tidemark.llm import byte_pair, packing, quality_votes, slot_shards
+from tidemark.llm.storage import checkpoint
 from tidemark.session import scratch_folder
 
 
@@ -48,3 +49,10 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     sharded = slot_shards.assign_shards(documents, scratch_folder(spark, "slot-map"), 40, "doc_id", "size", spare="text_crc32")
     return sharded.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                           F.col("place").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and verdict of every document, by rules that vote with estimated accuracies."""
+    measured = checkpoint(quality_votes.measure(read(spark, data_dir, "documents").select("doc_id", "text")).drop("text"))
+    return quality_votes.judge(measured).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "good_probability")
