@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_pair, packing, quality_votes, slot_shards
+from tidemark.llm import byte_pair, main_text, packing, quality_votes, slot_shards
 from tidemark.llm.storage import checkpoint
 from tidemark.session import scratch_folder
 
@@ -56,3 +56,10 @@ def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     measured = checkpoint(quality_votes.measure(read(spark, data_dir, "documents").select("doc_id", "text")).drop("text"))
     return quality_votes.judge(measured).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "good_probability")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    pages = read(spark, data_dir, "pages").select("page_id", "url", "html")
+    return main_text.extract_main_text(pages).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
