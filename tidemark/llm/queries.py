@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_pair, main_text, packing, quality_votes, slot_shards
+from tidemark.llm import byte_pair, main_text, packing, permutation_index, quality_votes, slot_shards
 from tidemark.llm.storage import checkpoint
 from tidemark.session import scratch_folder
 
@@ -63,3 +63,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read(spark, data_dir, "pages").select("page_id", "url", "html")
     return main_text.extract_main_text(pages).select(
         "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector, by inner product."""
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return permutation_index.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
