@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_pair, main_text, packing, permutation_index, quality_votes, slot_shards
+from tidemark.llm import byte_pair, jaccard_join, main_text, packing, permutation_index, quality_votes, slot_shards
 from tidemark.llm.storage import checkpoint
 from tidemark.session import scratch_folder
 
@@ -69,3 +69,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector, by inner product."""
     vectors = read(spark, data_dir, "embeddings").select("vec_id", "embedding")
     return permutation_index.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to, at a similarity of 0.8 on five-word shingles."""
+    return jaccard_join.near_duplicates(read(spark, data_dir, "documents").select("doc_id", "text"))
