@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_pair, jaccard_join, main_text, packing, permutation_index, quality_votes, slot_shards
+from tidemark.llm import byte_pair, jaccard_join, main_text, packing, permutation_index, quality_votes, repeated_spans, slot_shards
 from tidemark.llm.storage import checkpoint
 from tidemark.session import scratch_folder
 
@@ -74,3 +74,10 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to, at a similarity of 0.8 on five-word shingles."""
     return jaccard_join.near_duplicates(read(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings of earlier ones, as counts and digest."""
+    documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    return repeated_spans.remove_repeats(documents).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
