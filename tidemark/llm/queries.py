@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_pair, jaccard_join, main_text, packing, permutation_index, quality_votes, repeated_spans, slot_shards
+from tidemark.llm import byte_pair, fuzzy_lines, jaccard_join, main_text, packing, permutation_index, quality_votes, repeated_spans, slot_shards
 from tidemark.llm.storage import checkpoint
 from tidemark.session import scratch_folder
 
@@ -81,3 +81,8 @@ def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read(spark, data_dir, "documents").select("doc_id", "text")
     return repeated_spans.remove_repeats(documents).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier place has exactly or nearly."""
+    return fuzzy_lines.remove_repeated_lines(read(spark, data_dir, "documents").select("doc_id", "text"))
