@@ -5,8 +5,8 @@ same words differ in few of its bits. The bits are cut into :data:`BLOCKS` block
 :data:`BLOCKS` - 2 bits, they agree in two whole blocks, by the pigeonhole principle. Lines are joined on such pairs of blocks and linked if
 their edit similarity is high enough. Of each connected group the first occurrence stays.
 
-Every step is a DataFrame function. A bucket of lines is compared with its smallest member, not with each other, so common lines
-cost no more than others.
+Every step is a DataFrame function. A line is compared with the nearest of the smallest members of its buckets, not with all others,
+so common lines cost no more than others.
 """
 
 from __future__ import annotations
@@ -63,8 +63,9 @@ def similar_lines(distinct: DataFrame, lines: DataFrame, similarity: float) -> D
     bucket = Window.partitionBy("key").orderBy("id")
     joined = distinct.select("id", "simhash", F.explode(keys).alias("key")).withColumns(
         {"hub": F.first("id").over(bucket), "hub_simhash": F.first("simhash").over(bucket)})
-    pairs = checkpoint(joined.where((F.col("id") != F.col("hub")) & (
-        F.bit_count(F.col("simhash").bitwiseXOR(F.col("hub_simhash"))) <= MOST_BITS)).select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct())
+    bits = F.bit_count(F.col("simhash").bitwiseXOR(F.col("hub_simhash")))
+    pairs = checkpoint(joined.where((F.col("id") != F.col("hub")) & (bits <= MOST_BITS)).groupBy(F.col("id").alias("a")).agg(
+        F.min_by("hub", F.struct(bits, "hub")).alias("b")))
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     if pairs.count() <= BROADCAST_LINES // 2:  # then only lines of these pairs are shuffled

@@ -17,16 +17,17 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.shingles import shingle_set
+from tidemark.llm.shingles import shingle_hashes, shingle_set
 from tidemark.llm.storage import checkpoint
 
 PERCENT = 80  # least similarity
-MOST_MATCHES = 8  # shingles that a partner may be asked to share
-VERIFY_COST = 50.0  # of one comparison, in posted shingles
+MOST_MATCHES = 16  # shingles that a partner may be asked to share
+VERIFY_COST = 200.0  # of one comparison, in posted shingles
+BROADCAST_PAIRS = 1_000_000  # whose ids may go to every task, at most 16 MB
 COUNTED_SHINGLES = 4_000_000  # held by a task while it counts
 FREQUENT_SHINGLES = 1_000_000  # whose frequency is told to every task; all others count as rare
 
@@ -42,17 +43,20 @@ def frequent_shingles(docs: DataFrame, text: str) -> tuple[np.ndarray, np.ndarra
         held, size = [], 0
 
         def repeated() -> pa.RecordBatch:
-            hashes, counts = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(x[counts > 1].astype(np.int64)) for x in (hashes, counts)], ["shingle", "n"])
+            hashes = np.sort(np.concatenate(held))
+            starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+            counts = np.diff(np.append(starts, len(hashes)))
+            more = counts > 1
+            return pa.RecordBatch.from_arrays([pa.array(hashes[starts[more]].view(np.int64)), pa.array(counts[more])], ["shingle", "n"])
 
         for batch in batches:
             for value in batch.column(0):
-                held.append(shingle_set(value.as_py() or ""))
+                held.append(shingle_hashes(value.as_py() or ""))
                 size += len(held[-1])
                 if size >= COUNTED_SHINGLES:
                     yield repeated()
                     held, size = [], 0
-        if held:
+        if size:
             yield repeated()
 
     counts = docs.select(text).mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
@@ -62,8 +66,8 @@ def frequent_shingles(docs: DataFrame, text: str) -> tuple[np.ndarray, np.ndarra
     return hashes[order], n[order]
 
 
-def prefix(shingles: np.ndarray, frequent: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
-    """The shingles to post for a set, and how many of them a partner must share.
+def prefix(shingles: np.ndarray, frequent: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """The shingles to post for a set.
 
     A similar set shares at least ``percent`` of this one. So it shares one of the rarest ``n - shared + 1``, two of
     the rarest ``n - shared + 2``, and so on. Each candidate costs a comparison, and is found through as many postings.
@@ -78,7 +82,7 @@ def prefix(shingles: np.ndarray, frequent: np.ndarray, counts: np.ndarray, perce
     matches = np.arange(1, min(MOST_MATCHES, n - first + 1) + 1)
     postings = np.cumsum(others[order])[first + matches - 2]
     best = int(np.argmin(matches + postings + VERIFY_COST * postings / matches))
-    return shingles[order[: first + best]], int(matches[best])
+    return shingles[order[: first + best]]
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
@@ -92,25 +96,26 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, marks, prefixes, matches = [], [], [], []
+            sizes, marks, prefixes = [], [], []
             for value in batch.column(1):
                 shingles = shingle_set(value.as_py() or "")
-                posted, needed = prefix(shingles, frequent, counts, percent) if len(shingles) else (shingles, 0)
+                posted = prefix(shingles, frequent, counts, percent) if len(shingles) else shingles
                 sizes.append(len(shingles))
                 marks.append(hashlib.blake2b(shingles, digest_size=16).digest())
                 prefixes.append(posted.astype(np.int64))
-                matches.append(needed)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()),
-                                              pa.array(prefixes, pa.list_(pa.int64())), pa.array(matches, pa.int32())], names=names)
+                                              pa.array(prefixes, pa.list_(pa.int64()))], names=names)
 
-    names = ["id", "n_shingles", "same", "prefix", "matches"]
+    names = ["id", "n_shingles", "same", "prefix"]
     described = checkpoint(docs.select(F.col(key).cast("long").alias("id"), text).mapInArrow(
-        describe, "id long, n_shingles long, same binary, prefix array<long>, matches int"))
+        describe, "id long, n_shingles long, same binary, prefix array<long>"))
     # Documents with the same set are one from here on.
-    classes = described.where("n_shingles > 0 and id is not null").groupBy("same").agg(F.min("id").alias("class"))
-    posted = described.join(classes, (F.col("id") == F.col("class")) & (described["same"] == classes["same"]), "left_semi").dropDuplicates(["id"])
-    postings = posted.select("id", "matches", F.explode("prefix").alias("shingle"))
+    classes = described.where("n_shingles > 0 and id is not null").groupBy("same").agg(
+        F.min("id").alias("class"), F.min_by("prefix", "id").alias("prefix"), F.first("n_shingles").alias("size"))
+    postings = classes.select(F.col("class").alias("id"), F.col("size").cast("int").alias("size"),
+                              (F.col("size") - F.size("prefix")).cast("int").alias("rest"), F.explode("prefix").alias("shingle"))
     shared = checkpoint(postings.withColumn("n", F.count("*").over(Window.partitionBy("shingle"))).where("n > 1").drop("n"))
+    classes = described.where("n_shingles > 0 and id is not null").groupBy("same").agg(F.min("id").alias("class"))
 
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     first = F.min("id").over(Window.partitionBy("shingle"))
@@ -119,7 +124,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     for hub in (first, last, None):
         grouped = shared.withColumn("component", F.col("id")) if groups is None else shared.join(
             groups, shared["id"] == groups["node"], "left").select(shared["*"], F.coalesce("component", "id").alias("component"))
-        pairs = _candidates(grouped, hub)
+        pairs = _candidates(grouped, hub, percent)
         links = _verified(pairs, texts, percent)
         found = checkpoint(links if found is None else found.unionByName(links))
         groups = checkpoint(connected_components(found))
@@ -129,26 +134,26 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
         F.col("id").alias(key), "n_shingles", F.coalesce("component", "id").alias("component_id"))
 
 
-def _candidates(postings: DataFrame, hub) -> DataFrame:
+def _candidates(postings: DataFrame, hub: Column | None, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` from different groups that share enough posted shingles.
 
-    With a ``hub``, each document is only paired with the hub of a shingle that it shares most with. Without, all are.
+    What two sets share beyond the shingles both have posted is, for one of them, all in its ``rest``. With a ``hub``, each
+    document is only paired with the hub of a shingle that it shares most with, and half as many will do, since a hub is not
+    one for all that it shares. Without a hub, all pairs are found.
     """
     spread = Window.partitionBy("shingle")
     mixed = postings.withColumns({"low": F.min("component").over(spread), "high": F.max("component").over(spread)}).where(
         "low < high").drop("low", "high")
-    side = lambda name: mixed.select("shingle", *(F.col(c).alias(f"{c}_{name}") for c in ("id", "matches", "component")))
-    if hub is None:
-        pairs = side("a").join(side("b"), "shingle").where("component_a < component_b")
-    else:
-        hubs = mixed.withColumn("hub", hub).where("id = hub").drop("hub")
-        hubs = hubs.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("id", "matches", "component")))
-        pairs = side("a").join(hubs, "shingle").where("component_a != component_b")
-    pairs = pairs.groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b")).agg(
-        F.count("*").alias("shared"), F.least(F.first("matches_a"), F.first("matches_b")).alias("needed")).where("shared >= needed")
     if hub is not None:
-        pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("shared", -F.col("b"))).alias("b"))
-    return pairs.select("a", "b")
+        hubs = mixed.withColumn("hub", hub).where("id = hub").drop("hub")
+    a, b = mixed.alias("a"), (mixed if hub is None else hubs).alias("b")
+    different = F.col("a.component") < F.col("b.component") if hub is None else F.col("a.component") != F.col("b.component")
+    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & different).groupBy(
+        F.col("a.id").alias("a"), F.col("b.id").alias("b")).agg(F.count("*").alias("shared"), F.first(
+            F.ceil(percent * (F.col("a.size") + F.col("b.size")) / (100 + percent)) - F.greatest("a.rest", "b.rest")).alias("needed"))
+    if hub is None:
+        return pairs.where("shared >= needed").select("a", "b")
+    return pairs.where("2 * shared >= needed").groupBy("a").agg(F.max_by("b", F.struct("shared", -F.col("b"))).alias("b"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -166,5 +171,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                 linked.append(100 * both >= percent * (len(one) + len(other) - both))
             yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
+    pairs = checkpoint(pairs)
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    if pairs.count() <= BROADCAST_PAIRS:  # then only the texts of these pairs are shuffled
+        texts = texts.join(F.broadcast(ids), "id", "left_semi")
     side = lambda name: texts.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")

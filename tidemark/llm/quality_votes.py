@@ -78,6 +78,11 @@ def vote(rule: str) -> Column:
     return F.when(share <= good, 1).when(share >= bad, -1).otherwise(0)
 
 
+def cast_votes(measured: DataFrame) -> DataFrame:
+    """Measured rows with a column of votes for each rule, which replaces any of that name."""
+    return measured.withColumns({rule: vote(rule) for rule in RULES})
+
+
 @dataclass(frozen=True)
 class VoteModel:
     """For good documents, and for each kind of bad ones, their share and how often each rule that votes is against.
@@ -151,7 +156,7 @@ def judge(measured: DataFrame, model: VoteModel | None = None, threshold: float
     Without a model, one is fitted to these very rows, which are then read twice. Existing columns with the names of
     rules or of the result are replaced. Repeated rows are judged alike; an empty table stays empty.
     """
-    voted = measured.withColumns({rule: vote(rule) for rule in RULES})
+    voted = cast_votes(measured)
     model = model or estimate_accuracies(voted)
     return voted.withColumns({"base_failed": base_failed(), "good_probability": model.probability()}).withColumn(
         "kept", ~F.col("base_failed") & (F.col("good_probability") >= threshold)).drop(*RULES)

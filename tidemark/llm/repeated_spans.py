@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.shingles import BYTE, Powers, mixed
+from tidemark.llm.shingles import BYTE, MIX, Powers, distinct
 
 LENGTH = 50
 ANCHOR = 18  # bytes; a long string has 33 of them
@@ -26,8 +26,9 @@ ANCHOR = 18  # bytes; a long string has 33 of them
 def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """A hash of the string of ``length`` bytes at each position where one starts."""
     base, inverse = Powers.up_to(len(data))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE[data] * base)])
-    return mixed((sums[length:] - sums[:-length]) * inverse[: len(data) - length + 1])
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTE[data] * base, out=sums[1:])
+    return (sums[length:] - sums[:-length]) * inverse[: len(data) - length + 1]
 
 
 def anchor_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -35,8 +36,8 @@ def anchor_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if len(data) < LENGTH:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
     hashes = string_hashes(data, ANCHOR)
-    # The leftmost of the least: the hash's upper half, then the place.
-    least = (hashes >> np.uint64(32) << np.uint64(32)) | np.arange(len(hashes), dtype=np.uint64)
+    # The leftmost of the least: the mixed hash's upper half, then the place.
+    least = (hashes * MIX) & np.uint64(2**64 - 2**32) | np.arange(len(hashes), dtype=np.uint64)
     span, size = LENGTH - ANCHOR + 1, 1
     while 2 * size <= span:
         least, size = np.minimum(least[:-size], least[size:]), 2 * size
@@ -54,14 +55,17 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     counts as empty. Keys are whole numbers; rows without one keep their text and remove nothing elsewhere. Rows with the same key are
     copies and treated alike. Existing columns of the added names are replaced; others stay.
     """
-    docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans").withColumn("_id", F.col(key).cast("long"))
+    at, last = docs.columns.index(text), len(docs.columns)
+    texts = docs.select(F.col("_id").alias("id"), F.col(text).alias("text"))
+
+    none = np.empty(0, np.int64)
 
     def anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(anchor_runs(np.frombuffer((t.as_py() or "").encode(), np.uint8))[0]) for t in batch.column(1)]
+            found = [distinct(anchor_runs(np.frombuffer((t.as_py() or "").encode(), np.uint8))[0]) for t in batch.column(1)]
             ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(f) for f in found]).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate([np.empty(0, np.int64), *found]))], ["id", "anchor"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate([none, *found]))], ["id", "anchor"])
 
     bucket = Window.partitionBy("anchor")
     shared = (texts.where("id is not null and octet_length(text) >= " + str(LENGTH)).mapInArrow(anchors, "id long, anchor long")
@@ -71,34 +75,35 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     def contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, found, starts, strings = [], [], [], []
-            for id, value, repeated in zip(*(batch.column(i) for i in range(3))):
+            for id, value, repeated in zip(*(batch.column(i) for i in (last - 1, at, last))):
+                if not repeated.is_valid:
+                    continue
                 data = value.as_py().encode()
-                anchor, first, last = anchor_runs(np.frombuffer(data, np.uint8))
+                anchor, first, final = anchor_runs(np.frombuffer(data, np.uint8))
                 known = np.isin(anchor, repeated.values.to_numpy())
                 ids += [id.as_py()] * int(known.sum())
                 found.append(anchor[known])
                 starts.append(first[known])
-                strings += [data[a : b + LENGTH] for a, b in zip(first[known].tolist(), last[known].tolist())]
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(np.concatenate(found)), pa.array(np.concatenate(starts)),
+                strings += [data[a : b + LENGTH] for a, b in zip(first[known].tolist(), final[known].tolist())]
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(np.concatenate([none, *found])), pa.array(np.concatenate([none, *starts])),
                                               pa.array(strings, pa.binary())], ["id", "anchor", "start", "string"])
 
-    buckets = (texts.join(shared, "id").mapInArrow(contexts, "id long, anchor long, start long, string binary")
+    # A left join, like the one below, so that Spark shuffles the texts once for both.
+    buckets = (docs.join(shared.withColumnRenamed("id", "_of"), F.col("_id") == F.col("_of"), "left").drop("_of").mapInArrow(contexts, "id long, anchor long, start long, string binary")
                .repartition("anchor").sortWithinPartitions("anchor", "id"))
     spans = buckets.mapInArrow(_repeated, "id long, from long, to long").groupBy("id").agg(
         F.sort_array(F.collect_list(F.struct("from", "to"))).alias("_spans"))
 
     added = T.StructType.fromDDL("kept binary, n_bytes long, n_removed long, n_spans long")
-    schema = T.StructType([*docs.schema.fields, *added.fields])
-    at, last = docs.columns.index(text), len(docs.columns)
+    schema = T.StructType([*docs.schema.fields[:-1], *added.fields])
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [_cut((value.as_py() or "").encode(), spans) for value, spans in zip(batch.column(at), batch.column(last))]
             columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate((pa.binary(), pa.int64(), pa.int64(), pa.int64()))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], schema.names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[: last - 1], *columns], schema.names)
 
-    spans = spans.withColumnRenamed("id", "_id")
-    return docs.join(spans, F.col(key).cast("long") == F.col("_id"), "left").drop("_id").mapInArrow(cut, schema)
+    return docs.join(spans.withColumnRenamed("id", "_of"), F.col("_id") == F.col("_of"), "left").drop("_of").mapInArrow(cut, schema)
 
 
 def _repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -30,18 +30,29 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values, ascending. Sorting is far faster here than numpy's own way."""
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return values[new]
+
+
 def word_hashes(text: str) -> np.ndarray:
     """A hash for each word, a run of anything but ASCII white space; A to Z count as lower case."""
     data = np.frombuffer(text.encode().lower(), np.uint8)
-    edges = np.flatnonzero(np.diff(SPACE[data], prepend=True, append=True))
+    space = np.ones(len(data) + 2, bool)
+    np.take(SPACE, data, out=space[1:-1])
+    edges = np.flatnonzero(space[1:] != space[:-1])
     starts, ends = edges[::2], edges[1::2]
     base, inverse = Powers.up_to(len(data))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE[data] * base)])
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTE[data] * base, out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * inverse[starts]) if len(starts) else starts.astype(np.uint64)
 
 
-def shingle_set(text: str) -> np.ndarray:
-    """The distinct hashes of the text's shingles, ascending; a text of fewer words is one shingle, an empty one has none."""
+def shingle_hashes(text: str) -> np.ndarray:
+    """The hash of each shingle of the text; one of fewer words is a single shingle, an empty one has none."""
     words = word_hashes(text)
     if not len(words):
         return words
@@ -49,4 +60,9 @@ def shingle_set(text: str) -> np.ndarray:
     total = np.full(n, min(len(words), WORDS), np.uint64)
     for at, factor in enumerate(PLACE[: min(len(words), WORDS)]):
         total += words[at : at + n] * factor
-    return np.unique(mixed(total))
+    return mixed(total)
+
+
+def shingle_set(text: str) -> np.ndarray:
+    """The distinct hashes of the text's shingles, ascending."""
+    return distinct(shingle_hashes(text))
