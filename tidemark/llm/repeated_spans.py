@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.llm.shingles import BYTE, MIX, Powers, distinct
+from tidemark.llm.storage import checkpoint
 
 LENGTH = 50
 ANCHOR = 18  # bytes; a long string has 33 of them
+ANCHOR_BITS = 48  # of an anchor's hash; two that happen to agree cost time, not correctness
 
 
 def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -45,7 +47,7 @@ def anchor_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         least = np.minimum(least[: size - span], least[span - size :])
     place = (least & np.uint64(2**32 - 1)).astype(np.int64)
     first = np.flatnonzero(np.diff(place, prepend=-1))
-    return hashes[place[first]].view(np.int64), first, np.append(first[1:], len(place)) - 1
+    return (hashes[place[first]] >> np.uint64(64 - ANCHOR_BITS)).astype(np.int64), first, np.append(first[1:], len(place)) - 1
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -57,9 +59,14 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans").withColumn("_id", F.col(key).cast("long"))
     at, last = docs.columns.index(text), len(docs.columns)
-    texts = docs.select(F.col("_id").alias("id"), F.col(text).alias("text"))
 
     none = np.empty(0, np.int64)
+    long_enough = docs.where("_id is not null").where(F.octet_length(text) >= LENGTH)
+
+    # Copies of an earlier text go as a whole. What they share with others, that text shares too.
+    same = Window.partitionBy("same")
+    copies = checkpoint(long_enough.select(F.col("_id").alias("id"), F.octet_length(text).cast("long").alias("to"), F.md5(text).alias("same"))
+                        .withColumn("first", F.min("id").over(same)).where("id > first").select("id", F.lit(0).cast("long").alias("from"), "to"))
 
     def anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,9 +75,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate([none, *found]))], ["id", "anchor"])
 
     bucket = Window.partitionBy("anchor")
-    shared = (texts.where("id is not null and octet_length(text) >= " + str(LENGTH)).mapInArrow(anchors, "id long, anchor long")
+    shared = (long_enough.select(F.col("_id").alias("id"), text).mapInArrow(anchors, "id long, anchor long")
               .withColumns({"first": F.min("id").over(bucket), "last": F.max("id").over(bucket)}).where("first < last")
-              .groupBy("id").agg(F.collect_set("anchor").alias("anchors")))
+              .join(copies.select("id"), "id", "left_anti").groupBy("id").agg(F.collect_set("anchor").alias("anchors")))
 
     def contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,7 +98,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     # A left join, like the one below, so that Spark shuffles the texts once for both.
     buckets = (docs.join(shared.withColumnRenamed("id", "_of"), F.col("_id") == F.col("_of"), "left").drop("_of").mapInArrow(contexts, "id long, anchor long, start long, string binary")
                .repartition("anchor").sortWithinPartitions("anchor", "id"))
-    spans = buckets.mapInArrow(_repeated, "id long, from long, to long").groupBy("id").agg(
+    spans = buckets.mapInArrow(_repeated, "id long, from long, to long").unionByName(copies).groupBy("id").agg(
         F.sort_array(F.collect_list(F.struct("from", "to"))).alias("_spans"))
 
     added = T.StructType.fromDDL("kept binary, n_bytes long, n_removed long, n_spans long")
