@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_pair, fuzzy_lines, jaccard_join, main_text, packing, permutation_index, quality_votes, repeated_spans, slot_shards
+from tidemark.llm import byte_pair, fuzzy_lines, jaccard_join, language_id, main_text, packing, permutation_index, quality_votes, repeated_spans, slot_shards
 from tidemark.llm.storage import checkpoint
 from tidemark.session import scratch_folder
 
@@ -86,3 +86,9 @@ def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that an earlier place has exactly or nearly."""
     return fuzzy_lines.remove_repeated_lines(read(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every page, by its text, markup and host; the text model is fitted to labelled documents."""
+    languages, model = language_id.fit_trigrams(read(spark, data_dir, "documents").select("text", "lang"))
+    return language_id.identify_languages(read(spark, data_dir, "pages").select("page_id", "url", "html"), languages, model)
