@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import fuzzy_lines, jaccard_join, packing, quality_votes, repeated_spans
 from tidemark.llm.queries import tokenizer_file
-from tidemark.llm.storage import checkpoint
 from tidemark.session import scratch_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the voting quality rules keep. The measured documents are checkpointed, to fit the model and to judge."""
-    return quality_votes.judge(checkpoint(quality_votes.measure(docs))).where("kept").select(_columns(docs))
+    """Documents that the voting quality rules keep. The measured documents are checkpointed."""
+    return quality_votes.judge(quality_votes.measure(docs)).where("kept").select(_columns(docs))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -153,10 +153,10 @@ def judge(measured: DataFrame, model: VoteModel | None = None, threshold: float
 
     Only what is bad with a probability over ``1 - threshold`` is rejected, so good text is lost rarely.
 
-    Without a model, one is fitted to these very rows, which are then read twice. Existing columns with the names of
+    Without a model, one is fitted to these very rows. They are checkpointed, so pass only columns that are needed. Existing columns with the names of
     rules or of the result are replaced. Repeated rows are judged alike; an empty table stays empty.
     """
-    voted = cast_votes(measured)
+    voted = checkpoint(cast_votes(measured))
     model = model or estimate_accuracies(voted)
     return voted.withColumns({"base_failed": base_failed(), "good_probability": model.probability()}).withColumn(
         "kept", ~F.col("base_failed") & (F.col("good_probability") >= threshold)).drop(*RULES)

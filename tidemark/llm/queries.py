@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import byte_pair, fuzzy_lines, jaccard_join, language_id, main_text, packing, permutation_index, quality_votes, repeated_spans, slot_shards
-from tidemark.llm.storage import checkpoint
 from tidemark.session import scratch_folder
 
 
@@ -53,7 +52,7 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of every document, by rules that vote with estimated accuracies."""
-    measured = checkpoint(quality_votes.measure(read(spark, data_dir, "documents").select("doc_id", "text")).drop("text"))
+    measured = quality_votes.measure(read(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
     return quality_votes.judge(measured).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "good_probability")
 

@@ -30,7 +30,7 @@ def edit_map(shard_of: dict[int, int], size_of: dict[int, int], shards: int) ->
     """The slot-to-shard map edited so that shard sizes are even.
 
     Slots without a shard, or with one beyond ``shards``, are placed. A shard above the mean first gives up
-    its smallest slots, as long as it stays at the mean or above. What is to be placed goes, largest first, to
+    slots, largest first, as long as it stays at the mean or above. What is to be placed goes, largest first, to
     the shard that is smallest by then. All other slots stay.
     """
     members: list[list[int]] = [[] for _ in range(shards)]
@@ -41,12 +41,11 @@ def edit_map(shard_of: dict[int, int], size_of: dict[int, int], shards: int) ->
     loads = [sum(size_of[slot] for slot in slots) for slots in members]
     mean = sum(size_of.values()) / shards
     for shard, slots in enumerate(members):
-        for slot in sorted(slots, key=lambda s: (size_of[s], s)):
-            if loads[shard] - size_of[slot] < mean:
-                break
-            loads[shard] -= size_of[slot]
-            loose.append(slot)
-    edited = {slot: shard_of[slot] for slots in members for slot in slots}
+        for slot in sorted(slots, key=lambda s: (-size_of[s], s)):
+            if size_of[slot] and loads[shard] - size_of[slot] >= mean:
+                loads[shard] -= size_of[slot]
+                loose.append(slot)
+    edited = {slot: shard_of[slot] for slots in members for slot in slots}  # loose slots are placed anew below
     queue = [(load, shard) for shard, load in enumerate(loads)]
     heapq.heapify(queue)
     for slot in sorted(loose, key=lambda s: (-size_of[s], s)):
