@@ -94,7 +94,8 @@ def landing_quarantine(landing: DataFrame) -> DataFrame:
 
 def order_date(fact: DataFrame) -> Column:
     """The fact's ``date_id`` as a date."""
-    return F.to_date(F.col("date_id").cast("string"), "yyyyMMdd")
+    day = F.col("date_id").cast("int")  # years before 1000 have fewer digits, so the parts are taken by value
+    return F.make_date(F.floor(day / 10000).cast("int"), F.floor(day / 100).cast("int") % 100, day % 100)
 
 
 def assign_order_keys(fact: DataFrame) -> DataFrame:

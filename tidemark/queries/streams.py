@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import utc_date
 from tidemark.session import scratch_folder, use_utc
-from tidemark.sources.messages import record_stream
+from tidemark.sources.messages import record_table_stream
 from tidemark.sources.tables import read_table
 from tidemark.streaming import clickstream as cs
 from tidemark.streaming import jobs
@@ -32,7 +32,7 @@ QUANTILE_ACCURACY = 10000
 
 def _records(spark: SparkSession, data_dir: str) -> Callable[[], DataFrame]:
     use_utc(spark)
-    return lambda: record_stream(spark, data_dir, RECORDS_FILE)
+    return lambda: record_table_stream(spark, f"{data_dir}/{RECORDS_FILE}")
 
 
 def _batch_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,18 @@ def record_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet"
     return reader.parquet(folder)
 
 
+def record_table_stream(spark: SparkSession, table_path: str) -> DataFrame:
+    """A landed record table read as a stream, whether it is one Parquet file or a folder of part files.
+
+    A file source only takes folders, so a single file is read through its parent folder and its name.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return record_stream(spark, table_path)
+    return record_stream(spark, path.getParent().toString(), path.getName())
+
+
 def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest",
                max_offsets_per_trigger: int | None = None, options: dict | None = None) -> DataFrame:
     """Subscribe to one Kafka topic as a stream of broker records (needs the Kafka connector on the classpath).
