@@ -35,6 +35,7 @@ RULES = {
 }
 
 GOOD = "good"
+GOOD_AGAINST = 0.005  # most votes of a rule that may be against good documents; its limits are set accordingly
 
 
 def measure(df: DataFrame, text: str = "text") -> DataFrame:
@@ -110,16 +111,15 @@ def estimate_accuracies(votes: DataFrame, rounds: int = 25, least_change: float
     """Fit the model to rows with a column of votes for each rule, by expectation-maximisation.
 
     Every vote pattern weighs as many documents as have it. The start is that four of five documents are good and
-    that a hundredth of their votes are against, while a bad one offends its own rule and few others. Rates stay
-    within 0.001 and 0.999, so rare votes or an empty table give no infinite odds.
+    hardly offend a rule, while a bad one offends its own rule and few others. Rates stay within 0.001 and 0.999, so rare votes or an empty table give no infinite odds.
     """
     patterns = checkpoint(votes.groupBy(*RULES).count()).coalesce(1)
     kinds = [GOOD, *RULES]
     model = VoteModel({kind: 0.8 if kind == GOOD else 0.2 / len(RULES) for kind in kinds},
-                      {kind: {rule: 0.01 if kind == GOOD else 0.9 if kind == rule else 0.1 for rule in RULES} for kind in kinds})
+                      {kind: {rule: GOOD_AGAINST if kind == GOOD else 0.9 if kind == rule else 0.1 for rule in RULES} for kind in kinds})
 
-    def rate(part: float | None, whole: float | None, before: float) -> float:
-        return min(0.999, max(0.001, ((part or 0) + before) / ((whole or 0) + 1)))
+    def rate(part: float | None, whole: float | None, before: float, most: float = 0.999) -> float:
+        return min(most, max(0.001, ((part or 0) + before) / ((whole or 0) + 1)))
 
     total = patterns.agg(F.sum("count")).first()[0]
     weight = F.col("count") * F.col("_likelihood") / F.col("_all")
@@ -136,7 +136,8 @@ def estimate_accuracies(votes: DataFrame, rounds: int = 25, least_change: float
             break
         before, model = model, VoteModel(
             {kind: rate(rows[kind]["weight"], total, model.share[kind]) for kind in kinds},
-            {kind: {rule: rate(rows[kind][f"{rule}_against"], rows[kind][f"{rule}_votes"], model.against[kind][rule])
+            {kind: {rule: rate(rows[kind][f"{rule}_against"], rows[kind][f"{rule}_votes"], model.against[kind][rule],
+                               GOOD_AGAINST if kind == GOOD else 0.999)
                     for rule in RULES} for kind in kinds})
         if max(abs(model.share[kind] - before.share[kind]) for kind in kinds) < least_change:
             break

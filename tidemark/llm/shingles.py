@@ -19,8 +19,8 @@ class Powers:
 
     @classmethod
     def up_to(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if n > cls.size:
-            cls.size = max(n, 1 << 16)
+        if n >= cls.size:
+            cls.size = max(2 * n, 1 << 16)
             cls.base, cls.inverse = (np.cumprod(np.full(cls.size, x, np.uint64)) for x in (BASE, INVERSE))
         return cls.base[:n], cls.inverse
 
