@@ -21,11 +21,11 @@ from tidemark.llm.storage import checkpoint
 
 LEAST_WORDS = 5  # shorter lines say too little to tell a copy from chance
 SIMILARITY = 0.8  # 1 - edits / length of the longer line
-MOST_BITS = 12  # by which fingerprints of similar lines differ, but for very rare cases
+MOST_BITS = 8  # by which fingerprints may differ for the lines to be compared
 BLOCKS = 5
 BITS = 60
 LANES, WIDTH = 3, 21  # a whole number counts the ones of three bits at once, in up to two million words
-BROADCAST_LINES = 1_000_000  # whose ids may go to every task, 8 MB
+BROADCAST_LINES = 4_000_000  # whose ids may go to every task, 32 MB
 
 
 def normalized(line: Column) -> Column:

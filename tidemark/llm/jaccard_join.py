@@ -148,7 +148,8 @@ def _candidates(postings: DataFrame, hub: Column | None, percent: int) -> DataFr
         hubs = mixed.withColumn("hub", hub).where("id = hub").drop("hub")
     a, b = mixed.alias("a"), (mixed if hub is None else hubs).alias("b")
     different = F.col("a.component") < F.col("b.component") if hub is None else F.col("a.component") != F.col("b.component")
-    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & different).groupBy(
+    alike = 100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size")
+    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & different & alike).groupBy(
         F.col("a.id").alias("a"), F.col("b.id").alias("b")).agg(F.count("*").alias("shared"), F.first(
             F.ceil(percent * (F.col("a.size") + F.col("b.size")) / (100 + percent)) - F.greatest("a.rest", "b.rest")).alias("needed"))
     if hub is None:
