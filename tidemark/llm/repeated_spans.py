@@ -21,8 +21,8 @@ from tidemark.llm.shingles import BYTE, MIX, Powers, distinct
 from tidemark.llm.storage import checkpoint
 
 LENGTH = 50
-ANCHOR = 18  # bytes; a long string has 33 of them
-ANCHOR_BITS = 48  # of an anchor's hash; two that happen to agree cost time, not correctness
+ANCHOR = 17  # bytes; a long string has 34 of them
+ANCHOR_BITS = 44  # of an anchor's hash; two that happen to agree cost time, not correctness
 
 
 def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -77,7 +77,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     bucket = Window.partitionBy("anchor")
     shared = (long_enough.select(F.col("_id").alias("id"), text).mapInArrow(anchors, "id long, anchor long")
               .withColumns({"first": F.min("id").over(bucket), "last": F.max("id").over(bucket)}).where("first < last")
-              .join(copies.select("id"), "id", "left_anti").groupBy("id").agg(F.collect_set("anchor").alias("anchors")))
+              .join(copies.select("id"), "id", "left_anti").groupBy("id").agg(F.collect_set(F.col("anchor").bitwiseAND(F.lit(2**31 - 1)).cast("int")).alias("anchors")))
 
     def contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,7 +87,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                     continue
                 data = value.as_py().encode()
                 anchor, first, final = anchor_runs(np.frombuffer(data, np.uint8))
-                known = np.isin(anchor, repeated.values.to_numpy())
+                known = np.isin(anchor & (2**31 - 1), repeated.values.to_numpy())  # half a hash tells a text's few anchors apart
                 ids += [id.as_py()] * int(known.sum())
                 found.append(anchor[known])
                 starts.append(first[known])
