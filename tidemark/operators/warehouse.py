@@ -55,9 +55,9 @@ def validate_landing(landing: DataFrame) -> DataFrame:
     """Landing rows (one per ``file_name, line_no``) with typed values and ``reason``.
 
     ``reason`` is null for a loadable row, else the first field (in file order) that does not convert.
-    Re-delivered files repeat rows exactly, so one copy per key is kept.
+    Re-delivered files repeat rows exactly, so distinct rows are one copy per key.
     """
-    unique = landing.dropDuplicates(["file_name", "line_no"])
+    unique = landing.distinct()
     parsed = _parsed_fields()
     reason = F.coalesce(*[F.when(parsed[f].isNull(), F.lit(f)) for f in LANDING_FIELDS])
     typed = [parsed[f].alias(f"_typed_{f}") for f in LANDING_FIELDS]

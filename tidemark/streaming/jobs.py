@@ -33,8 +33,8 @@ JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def state_partitions_default(spark: SparkSession) -> int:
-    """One state partition per core the application has, unless a query's checkpoint already fixed it."""
-    return max(int(spark.sparkContext.defaultParallelism), 1)
+    """The session's shuffle partitions, which do not depend on how many executors have registered so far."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 # Session-window events of one key are merged into sessions inside each partition before the shuffle,
@@ -48,7 +48,7 @@ def _start_settings(spark: SparkSession, partitions: int | None, extra: dict | N
     # from then on, so the settings only have to hold while the query is being started.
     settings = dict(extra or {})
     if partitions is not None:
-        settings["spark.sql.shuffle.partitions"] = str(partitions)
+        settings.setdefault("spark.sql.shuffle.partitions", str(partitions))
     previous = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
@@ -68,7 +68,7 @@ def start_append_json(df: DataFrame, path: str, checkpoint: str, trigger: dict,
     """Append a stream to a file sink (exactly once through the sink's own commit log).
 
     ``state_partitions`` sets how many partitions the query's stateful operators use; it is fixed by the
-    checkpoint at the first start (default: one per core, see :func:`state_partitions_default`).
+    checkpoint at the first start (default: the session's shuffle partitions). ``settings`` may set them too, and win.
     """
     spark = df.sparkSession
     writer = (df.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
