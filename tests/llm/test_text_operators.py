@@ -176,3 +176,10 @@ def test_repeated_lines_keep_the_first_occurrence(spark, empty):
     found = {row.doc_id: (row.text, row.n_removed_lines) for row in fuzzy_lines.remove_repeated_lines(docs).collect()}
     assert found == {1: (rows[0][1], 0), 2: (f"{other}\nshort line", 1), 3: ("", 1), 4: (None, 0), 5: ("", 0), None: (line, 0)}
     assert fuzzy_lines.remove_repeated_lines(empty).count() == 0
+
+
+def test_similar_lines_are_found_behind_an_unlike_one(spark):
+    texts = {1: " ".join(words(10, 20)), 2: " ".join(words(11, 20)), 3: edited(words(11, 20), 10)}
+    lines = spark.createDataFrame(list(texts.items()), "id long, line string")
+    alike = lines.selectExpr("id", "110 as length", "7L as simhash", "array(-1L) as halves")
+    assert [set(row) for row in fuzzy_lines.similar_lines(alike, lines, 0.8).collect()] == [{2, 3}]

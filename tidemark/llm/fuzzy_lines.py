@@ -1,12 +1,11 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in a corpus.
 
 Lines are compared without case, punctuation and spacing. Each gets a SimHash of its words, and lines of nearly the
-same words differ in few of its bits. The bits are cut into :data:`BLOCKS` blocks; if two fingerprints differ in at most
-:data:`BLOCKS` - 2 bits, they agree in two whole blocks, by the pigeonhole principle. Lines are joined on such pairs of blocks and linked if
-their edit similarity is high enough. Of each connected group the first occurrence stays.
+same words differ in few of its bits. The bits are cut into :data:`BLOCKS` blocks, and every two blocks are a key. Lines that share a key are linked if their edit similarity is high enough. Of each connected
+group the first occurrence stays.
 
-Every step is a DataFrame function. A line is compared with the nearest of the smallest members of its buckets, not with all others,
-so common lines cost no more than others.
+Every step is a DataFrame function. Thousands of copies of one line would give millions of links. Only the groups matter, so lines
+are first compared with one line for each key; after that all pairs from different groups are.
 """
 
 from __future__ import annotations
@@ -19,9 +18,9 @@ from pyspark.sql import functions as F
 from tidemark.llm.components import connected_components
 from tidemark.llm.storage import checkpoint
 
-LEAST_WORDS = 5  # shorter lines say too little to tell a copy from chance
+LEAST_WORDS = 5  # shorter lines say too little to tell an edited copy from chance
 SIMILARITY = 0.8  # 1 - edits / length of the longer line
-MOST_BITS = 8  # by which fingerprints may differ for the lines to be compared
+MOST_BITS = 8  # by which fingerprints may differ for lines with two equal blocks to be compared
 BLOCKS = 5
 BITS = 60
 LANES, WIDTH = 3, 21  # a whole number counts the ones of three bits at once, in up to two million words
@@ -34,39 +33,65 @@ def normalized(line: Column) -> Column:
 
 
 def text_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Every line of enough words: ``doc``, ``line_no`` (from 0), ``line`` and ``id``, a hash of the line."""
+    """Every line of enough words: ``doc``, ``line_no`` (from 0), ``line``, its ``words`` and ``id``, a hash of the line."""
     lines = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-    return lines.withColumn("line", normalized(F.col("line"))).where(
-        F.char_length("line") - F.char_length(F.replace("line", F.lit(" "), F.lit(""))) >= LEAST_WORDS - 1).withColumn("id", F.xxhash64("line"))
+    return lines.withColumn("line", normalized(F.col("line"))).withColumn("words", F.split("line", " ")).where(
+        F.size("words") >= LEAST_WORDS).withColumn("id", F.xxhash64("line"))
 
 
 def fingerprints(lines: DataFrame) -> DataFrame:
-    """Each line's place and id with its SimHash: a bit is set if it is in the hashes of most words."""
+    """Each line's place and id with its length and its SimHash: a bit is set if it is in the hashes of most words."""
     lane = sum(1 << (WIDTH * i) for i in range(LANES))
     steps = BITS // LANES
-    hashed = lines.select("doc", "line_no", "id", F.explode(F.split("line", " ")).alias("word")).withColumn("hash", F.xxhash64("word"))
+    hashed = lines.selectExpr("doc", "line_no", "id", "char_length(line) as length", "explode(words) as word").withColumn(
+        "hash", F.xxhash64("word"))
     sums = [F.sum(F.shiftrightunsigned("hash", step).bitwiseAND(F.lit(lane))).alias(f"ones{step}") for step in range(steps)]
-    counted = hashed.groupBy("doc", "line_no", "id").agg(F.count("*").alias("n"), *sums)
+    counted = hashed.groupBy("doc", "line_no", "id", "length").agg(F.count("*").alias("n"), *sums)
     simhash = F.lit(0).cast("long")
     for step in range(steps):
         for i in range(LANES):
             ones = F.shiftright(f"ones{step}", WIDTH * i).bitwiseAND(F.lit((1 << WIDTH) - 1))
             simhash = simhash + F.when(2 * ones > F.col("n"), F.lit(1 << (step * LANES + i))).otherwise(F.lit(0))
-    return counted.select("doc", "line_no", "id", simhash.alias("simhash"))
+    return counted.select("doc", "line_no", "id", "length", simhash.alias("simhash"))
 
 
-def similar_lines(distinct: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """Links ``a``, ``b`` between ids of lines that share two blocks of their SimHash and are verified to be similar."""
+def shared_keys(distinct: DataFrame) -> DataFrame:
+    """Lines for each key that several have."""
     size = BITS // BLOCKS
     block = lambda i: F.shiftright("simhash", size * i).bitwiseAND(F.lit((1 << size) - 1))
     keys = F.array(*(F.lit(n << 2 * size) + F.shiftleft(block(i), size) + block(j) for n, (i, j) in enumerate(combinations(range(BLOCKS), 2))))
-    bucket = Window.partitionBy("key").orderBy("id")
-    joined = distinct.select("id", "simhash", F.explode(keys).alias("key")).withColumns(
-        {"hub": F.first("id").over(bucket), "hub_simhash": F.first("simhash").over(bucket)})
-    bits = F.bit_count(F.col("simhash").bitwiseXOR(F.col("hub_simhash")))
-    pairs = checkpoint(joined.where((F.col("id") != F.col("hub")) & (bits <= MOST_BITS)).groupBy(F.col("id").alias("a")).agg(
-        F.min_by("hub", F.struct(bits, "hub")).alias("b")))
+    return distinct.select("id", "length", "simhash", F.explode(keys).alias("key")).withColumn(
+        "n", F.count("*").over(Window.partitionBy("key"))).where("n > 1").drop("n")
+
 
+def similar_lines(distinct: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """Links ``a``, ``b`` between ids of lines that share a key and are verified to be similar.
+
+    Pairs that earlier links connect already are left out, so the links give all groups but not all pairs.
+    """
+    shared = checkpoint(shared_keys(distinct))
+    spread = Window.partitionBy("key")
+    hubs = shared.withColumn("hub", F.min("id").over(spread)).where("id = hub").drop("hub")
+    first = checkpoint(verified(candidates(shared, hubs, F.col("a.id") != F.col("b.id"), similarity), lines, similarity))
+    groups = connected_components(first)
+    grouped = shared.join(groups, shared["id"] == groups["node"], "left").select(shared["*"], F.coalesce("component", "id").alias("component"))
+    mixed = checkpoint(grouped.withColumns({"low": F.min("component").over(spread), "high": F.max("component").over(spread)}).where(
+        "low < high").drop("low", "high"))
+    rest = candidates(mixed, mixed, F.col("a.component") < F.col("b.component"), similarity)
+    return first.unionByName(verified(rest, lines, similarity))
+
+
+def candidates(some: DataFrame, others: DataFrame, different: Column, similarity: float) -> DataFrame:
+    """Pairs ``a``, ``b`` that share a key, are ``different`` and are close enough in length and fingerprint."""
+    bits = F.bit_count(F.col("a.simhash").bitwiseXOR(F.col("b.simhash")))
+    alike = F.least("a.length", "b.length") >= F.greatest("a.length", "b.length") * (similarity - 1e-6)
+    return some.alias("a").join(others.alias("b"), (F.col("a.key") == F.col("b.key")) & different & alike & (bits <= MOST_BITS)).select(
+        F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+
+
+def verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose lines are similar enough."""
+    pairs = checkpoint(pairs)
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     if pairs.count() <= BROADCAST_LINES // 2:  # then only lines of these pairs are shuffled
         wanted = F.broadcast(wanted)
@@ -74,7 +99,7 @@ def similar_lines(distinct: DataFrame, lines: DataFrame, similarity: float) -> D
     both = pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a").join(
         texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")
     most = f"cast(greatest(char_length(line_a), char_length(line_b)) * {1 - similarity:.6f} as int)"
-    return both.where(f"abs(char_length(line_a) - char_length(line_b)) <= {most} and levenshtein(line_a, line_b, {most}) >= 0").select("a", "b")
+    return both.where(f"levenshtein(line_a, line_b, {most}) >= 0").select("a", "b")
 
 
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -87,7 +112,7 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     docs = docs.drop("n_removed_lines")
     lines = text_lines(docs, key, text)
     places = checkpoint(fingerprints(lines))
-    distinct = places.groupBy("id").agg(F.first("simhash").alias("simhash"), F.min(F.struct("doc", "line_no")).alias("first"), F.count("*").alias("n"))
+    distinct = places.groupBy("id").agg(*(F.first(name).alias(name) for name in ("length", "simhash")), F.min(F.struct("doc", "line_no")).alias("first"), F.count("*").alias("n"))
     distinct = checkpoint(distinct)
     groups = connected_components(similar_lines(distinct, lines, similarity)).withColumnRenamed("node", "id")
     known = distinct.join(groups, "id", "left").where("n > 1 or component is not null").withColumn("component", F.coalesce("component", "id"))
