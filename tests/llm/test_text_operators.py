@@ -183,3 +183,18 @@ def test_similar_lines_are_found_behind_an_unlike_one(spark):
     lines = spark.createDataFrame(list(texts.items()), "id long, line string")
     alike = lines.selectExpr("id", "110 as length", "7L as simhash", "array(-1L) as halves")
     assert [set(row) for row in fuzzy_lines.similar_lines(alike, lines, 0.8).collect()] == [{2, 3}]
+
+
+def test_short_lines_with_one_edit_are_removed(spark):
+    """One word changed, added or left out, in each place of lines of 8 to 20 words, among lines that share half of their words."""
+    rows, expected = [], 0
+    for n in range(8, 21):
+        for at in range(n):
+            line = ["".join(random.Random(f"{n} {at} {i}").choices("abcdefghij", k=6)) for i in range(n)]
+            other = ["".join(random.Random(f"other {n} {at} {i}").choices("klmnopqrst", k=6)) for i in range(n)]
+            near = [[*line[:at], "change", *line[at + 1 :]], [*line[:at], "added", *line[at:]], [*line[:at], *line[at + 1 :]]][at % 3]
+            rows += [" ".join(line), " ".join([*line[: n // 2], *other[n // 2 :]]), " ".join(near)]
+            expected += 1
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    removed = {row.doc_id for row in fuzzy_lines.remove_repeated_lines(docs).where("n_removed_lines > 0").collect()}
+    assert removed == set(range(2, 3 * expected, 3))

@@ -1,7 +1,9 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in a corpus.
 
 Lines are compared without case, punctuation and spacing. Each gets a SimHash of its words, and lines of nearly the
-same words differ in few of its bits. The bits are cut into :data:`BLOCKS` blocks, and every two blocks are a key. Lines that share a key are linked if their edit similarity is high enough. Of each connected
+same words differ in few of its bits. The bits are cut into :data:`BLOCKS` blocks, and every two blocks are a key. In a short line one
+changed word flips many bits, so the words of each half are a key as well: wherever a word is changed, added or left
+out, one half stays as it was. Lines that share a key are linked if their edit similarity is high enough. Of each connected
 group the first occurrence stays.
 
 Every step is a DataFrame function. Thousands of copies of one line would give millions of links. Only the groups matter, so lines
@@ -20,7 +22,8 @@ from tidemark.llm.storage import checkpoint
 
 LEAST_WORDS = 5  # shorter lines say too little to tell an edited copy from chance
 SIMILARITY = 0.8  # 1 - edits / length of the longer line
-MOST_BITS = 8  # by which fingerprints may differ for lines with two equal blocks to be compared
+MOST_BITS = 12  # by which fingerprints may differ for lines with two equal blocks to be compared
+MOST_BITS_HALF = 20  # the same for lines with an equal half; a changed word in eight flips about ten
 BLOCKS = 5
 BITS = 60
 LANES, WIDTH = 3, 21  # a whole number counts the ones of three bits at once, in up to two million words
@@ -40,27 +43,35 @@ def text_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def fingerprints(lines: DataFrame) -> DataFrame:
-    """Each line's place and id with its length and its SimHash: a bit is set if it is in the hashes of most words."""
+    """Each line's place and id with its length, its SimHash and the keys of its halves.
+
+    A bit of the SimHash is set if it is in the hashes of most words. Lines of an even number of words are halved in two
+    ways, so that one with a word more or less has halves of the same size.
+    """
     lane = sum(1 << (WIDTH * i) for i in range(LANES))
     steps = BITS // LANES
-    hashed = lines.selectExpr("doc", "line_no", "id", "char_length(line) as length", "explode(words) as word").withColumn(
+    halves = [f"xxhash64(slice(words, {start}, {size})) as half{i}" for i, (start, size) in enumerate(
+        (start, size) for size in ("size(words) div 2", "(size(words) - 1) div 2") for start in ("1", f"size(words) + 1 - {size}"))]
+    place = ["doc", "line_no", "id", "length", *(f"half{i}" for i in range(len(halves)))]
+    hashed = lines.selectExpr("doc", "line_no", "id", "char_length(line) as length", *halves, "explode(words) as word").withColumn(
         "hash", F.xxhash64("word"))
     sums = [F.sum(F.shiftrightunsigned("hash", step).bitwiseAND(F.lit(lane))).alias(f"ones{step}") for step in range(steps)]
-    counted = hashed.groupBy("doc", "line_no", "id", "length").agg(F.count("*").alias("n"), *sums)
+    counted = hashed.groupBy(*place).agg(F.count("*").alias("n"), *sums)
     simhash = F.lit(0).cast("long")
     for step in range(steps):
         for i in range(LANES):
             ones = F.shiftright(f"ones{step}", WIDTH * i).bitwiseAND(F.lit((1 << WIDTH) - 1))
             simhash = simhash + F.when(2 * ones > F.col("n"), F.lit(1 << (step * LANES + i))).otherwise(F.lit(0))
-    return counted.select("doc", "line_no", "id", "length", simhash.alias("simhash"))
+    return counted.select("doc", "line_no", "id", "length", simhash.alias("simhash"), F.array_distinct(
+        F.array(*(F.col(f"half{i}").bitwiseOR(F.lit(-1 << 63)) for i in range(len(halves))))).alias("halves"))
 
 
 def shared_keys(distinct: DataFrame) -> DataFrame:
-    """Lines for each key that several have."""
+    """Lines for each key that several have. Keys of halves are negative, those of blocks are not."""
     size = BITS // BLOCKS
     block = lambda i: F.shiftright("simhash", size * i).bitwiseAND(F.lit((1 << size) - 1))
     keys = F.array(*(F.lit(n << 2 * size) + F.shiftleft(block(i), size) + block(j) for n, (i, j) in enumerate(combinations(range(BLOCKS), 2))))
-    return distinct.select("id", "length", "simhash", F.explode(keys).alias("key")).withColumn(
+    return distinct.select("id", "length", "simhash", F.explode(F.concat(keys, "halves")).alias("key")).withColumn(
         "n", F.count("*").over(Window.partitionBy("key"))).where("n > 1").drop("n")
 
 
@@ -85,7 +96,8 @@ def candidates(some: DataFrame, others: DataFrame, different: Column, similarity
     """Pairs ``a``, ``b`` that share a key, are ``different`` and are close enough in length and fingerprint."""
     bits = F.bit_count(F.col("a.simhash").bitwiseXOR(F.col("b.simhash")))
     alike = F.least("a.length", "b.length") >= F.greatest("a.length", "b.length") * (similarity - 1e-6)
-    return some.alias("a").join(others.alias("b"), (F.col("a.key") == F.col("b.key")) & different & alike & (bits <= MOST_BITS)).select(
+    near = bits <= F.when(F.col("a.key") < 0, MOST_BITS_HALF).otherwise(MOST_BITS)
+    return some.alias("a").join(others.alias("b"), (F.col("a.key") == F.col("b.key")) & different & alike & near).select(
         F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
 
 
@@ -112,7 +124,7 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     docs = docs.drop("n_removed_lines")
     lines = text_lines(docs, key, text)
     places = checkpoint(fingerprints(lines))
-    distinct = places.groupBy("id").agg(*(F.first(name).alias(name) for name in ("length", "simhash")), F.min(F.struct("doc", "line_no")).alias("first"), F.count("*").alias("n"))
+    distinct = places.groupBy("id").agg(*(F.first(name).alias(name) for name in ("length", "simhash", "halves")), F.min(F.struct("doc", "line_no")).alias("first"), F.count("*").alias("n"))
     distinct = checkpoint(distinct)
     groups = connected_components(similar_lines(distinct, lines, similarity)).withColumnRenamed("node", "id")
     known = distinct.join(groups, "id", "left").where("n > 1 or component is not null").withColumn("component", F.coalesce("component", "id"))
