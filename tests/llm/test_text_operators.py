@@ -174,7 +174,7 @@ def test_repeated_lines_keep_the_first_occurrence(spark, empty):
     rows = [(1, f"{line}\nshort line", 5), (2, f"{other}\n{near}\nshort line", 5), (3, line.upper() + "!\n", 5), (4, None, 5), (5, "", 5), (None, line, 5)]
     docs = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string, line int")
     found = {row.doc_id: (row.text, row.n_removed_lines) for row in fuzzy_lines.remove_repeated_lines(docs).collect()}
-    assert found == {1: (rows[0][1], 0), 2: (f"{other}\nshort line", 1), 3: ("", 1), 4: (None, 0), 5: ("", 0), None: (line, 0)}
+    assert found == {1: (rows[0][1], 0), 2: (other, 2), 3: ("", 1), 4: (None, 0), 5: ("", 0), None: (line, 0)}
     assert fuzzy_lines.remove_repeated_lines(empty).count() == 0
 
 
@@ -198,3 +198,12 @@ def test_short_lines_with_one_edit_are_removed(spark):
     docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
     removed = {row.doc_id for row in fuzzy_lines.remove_repeated_lines(docs).where("n_removed_lines > 0").collect()}
     assert removed == set(range(2, 3 * expected, 3))
+
+
+def test_lines_of_few_words_or_without_blanks_are_removed(spark):
+    """Made-up lines: exact repeats of any length go, and near copies in a script without blanks."""
+    chinese = "".join(chr(0x4E00 + random.Random(12).randrange(5000) + i) for i in range(30))
+    texts = [f"Read more\n3 + 4\n---\n\n{chinese}", f"Read more\n3 - 4\n---\n\n{chinese[:15]}\u4e01{chinese[16:]}", "read more!\n\u4e01\u4e02", "\u4e01\u4e02\nnew"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row.doc_id: row.text for row in fuzzy_lines.remove_repeated_lines(docs).collect()}
+    assert found == {0: texts[0], 1: "3 - 4\n", 2: texts[2], 3: "new"}

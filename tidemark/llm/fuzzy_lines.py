@@ -4,7 +4,7 @@ Lines are compared without case, punctuation and spacing. Each gets a SimHash of
 same words differ in few of its bits. The bits are cut into :data:`BLOCKS` blocks, and every two blocks are a key. In a short line one
 changed word flips many bits, so the words of each half are a key as well: wherever a word is changed, added or left
 out, one half stays as it was. Lines that share a key are linked if their edit similarity is high enough. Of each connected
-group the first occurrence stays.
+group the first occurrence stays. Lines of few words only count as repeated if they are exactly the same.
 
 Every step is a DataFrame function. Thousands of copies of one line would give millions of links. Only the groups matter, so lines
 are first compared with one line for each key; after that all pairs from different groups are.
@@ -24,6 +24,7 @@ LEAST_WORDS = 5  # shorter lines say too little to tell an edited copy from chan
 SIMILARITY = 0.8  # 1 - edits / length of the longer line
 MOST_BITS = 12  # by which fingerprints may differ for lines with two equal blocks to be compared
 MOST_BITS_HALF = 20  # the same for lines with an equal half; a changed word in eight flips about ten
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"  # scripts without blanks between words
 BLOCKS = 5
 BITS = 60
 LANES, WIDTH = 3, 21  # a whole number counts the ones of three bits at once, in up to two million words
@@ -36,24 +37,30 @@ def normalized(line: Column) -> Column:
 
 
 def text_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Every line of enough words: ``doc``, ``line_no`` (from 0), ``line``, its ``words`` and ``id``, a hash of the line."""
-    lines = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-    return lines.withColumn("line", normalized(F.col("line"))).withColumn("words", F.split("line", " ")).where(
-        F.size("words") >= LEAST_WORDS).withColumn("id", F.xxhash64("line"))
+    """Every line that is not blank: ``doc``, ``line_no`` (from 0), ``line``, its ``words`` and ``id``, a hash of the line.
+
+    In scripts without blanks, every two neighbouring characters count as a word.
+    """
+    lines = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("line_no", "written"))
+    lines = lines.withColumn("written", F.btrim("written", F.lit(" \t\r"))).where("written != ''").withColumn("line", normalized(F.col("written")))
+    unspaced = (F.octet_length("line") > F.char_length("line")) & F.col("line").rlike(UNSPACED)
+    pairs = F.regexp_extract_all("line", F.lit(r"(?=(\S\S))"), F.lit(1))
+    return lines.withColumn("words", F.when(unspaced, pairs).otherwise(F.split("line", " "))).withColumn(
+        "id", F.xxhash64(F.when(F.size("words") >= LEAST_WORDS, F.col("line")).otherwise(F.col("written")))).drop("written")
 
 
 def fingerprints(lines: DataFrame) -> DataFrame:
     """Each line's place and id with its length, its SimHash and the keys of its halves.
 
-    A bit of the SimHash is set if it is in the hashes of most words. Lines of an even number of words are halved in two
+    A bit of the SimHash is set if it is in the hashes of most words; lines of few words have none. Lines of an even number of words are halved in two
     ways, so that one with a word more or less has halves of the same size.
     """
     lane = sum(1 << (WIDTH * i) for i in range(LANES))
     steps = BITS // LANES
     halves = [f"xxhash64(slice(words, {start}, {size})) as half{i}" for i, (start, size) in enumerate(
         (start, size) for size in ("size(words) div 2", "(size(words) - 1) div 2") for start in ("1", f"size(words) + 1 - {size}"))]
-    place = ["doc", "line_no", "id", "length", *(f"half{i}" for i in range(len(halves)))]
-    hashed = lines.selectExpr("doc", "line_no", "id", "char_length(line) as length", *halves, "explode(words) as word").withColumn(
+    place = ["doc", "line_no", "id", "size", "length", *(f"half{i}" for i in range(len(halves)))]
+    hashed = lines.selectExpr("doc", "line_no", "id", "size(words) as size", "char_length(line) as length", *halves, "explode_outer(words) as word").withColumn(
         "hash", F.xxhash64("word"))
     sums = [F.sum(F.shiftrightunsigned("hash", step).bitwiseAND(F.lit(lane))).alias(f"ones{step}") for step in range(steps)]
     counted = hashed.groupBy(*place).agg(F.count("*").alias("n"), *sums)
@@ -62,7 +69,7 @@ def fingerprints(lines: DataFrame) -> DataFrame:
         for i in range(LANES):
             ones = F.shiftright(f"ones{step}", WIDTH * i).bitwiseAND(F.lit((1 << WIDTH) - 1))
             simhash = simhash + F.when(2 * ones > F.col("n"), F.lit(1 << (step * LANES + i))).otherwise(F.lit(0))
-    return counted.select("doc", "line_no", "id", "length", simhash.alias("simhash"), F.array_distinct(
+    return counted.select("doc", "line_no", "id", "length", F.when(F.col("size") >= LEAST_WORDS, simhash).alias("simhash"), F.array_distinct(
         F.array(*(F.col(f"half{i}").bitwiseOR(F.lit(-1 << 63)) for i in range(len(halves))))).alias("halves"))
 
 
@@ -71,7 +78,7 @@ def shared_keys(distinct: DataFrame) -> DataFrame:
     size = BITS // BLOCKS
     block = lambda i: F.shiftright("simhash", size * i).bitwiseAND(F.lit((1 << size) - 1))
     keys = F.array(*(F.lit(n << 2 * size) + F.shiftleft(block(i), size) + block(j) for n, (i, j) in enumerate(combinations(range(BLOCKS), 2))))
-    return distinct.select("id", "length", "simhash", F.explode(F.concat(keys, "halves")).alias("key")).withColumn(
+    return distinct.where("simhash is not null").select("id", "length", "simhash", F.explode(F.concat(keys, "halves")).alias("key")).withColumn(
         "n", F.count("*").over(Window.partitionBy("key"))).where("n > 1").drop("n")
 
 
@@ -118,7 +125,7 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """The documents without lines that an earlier document, or an earlier line of the same one, has exactly or nearly.
 
     Replaces the text and adds ``n_removed_lines``. The first occurrence, by key and line, stays. Lines of fewer than
-    :data:`LEAST_WORDS` words always stay. Null texts and rows without a key stay as they are. Rows with the same key are copies and
+    :data:`LEAST_WORDS` words go only if they repeat exactly; blank lines always stay. Null texts and rows without a key stay as they are. Rows with the same key are copies and
     treated alike. An existing column ``n_removed_lines`` is replaced; others stay.
     """
     docs = docs.drop("n_removed_lines")
