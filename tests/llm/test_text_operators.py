@@ -136,6 +136,19 @@ def test_votes_tell_good_text_from_several_kinds_of_bad(spark, empty):
     assert quality_votes.judge(quality_votes.measure(empty)).count() == 0
 
 
+def test_votes_do_not_depend_on_length(spark):
+    """Prose of a few thousand made-up words, common ones most often: a book is as good as a page, unless it is one chapter again and again."""
+    vocabulary, made = sorted(set(words(13, 12_000))), random.Random(14)
+    weights = [1 / (i + 20) for i in range(len(vocabulary))]
+    prose = lambda n: " ".join(made.choices(vocabulary, weights, k=n))
+    texts = [prose(400) for _ in range(200)] + [prose(100_000) for _ in range(4)] + [" ".join([prose(3000)] * 4)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    measured = quality_votes.measure(docs)
+    book = measured.where("doc_id = 200").first()
+    assert book.n_words > 4 * len(set(texts[200].split())) and book.n_repeat_words > book.n_near_repeat_words
+    assert {row.doc_id for row in quality_votes.judge(measured).where("kept").collect()} == set(range(204))
+
+
 def test_near_duplicates_match_all_pairs(docs, texts, empty):
     def shingles(text: str | None) -> frozenset:
         found = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())

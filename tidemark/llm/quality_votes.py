@@ -21,13 +21,16 @@ from tidemark.llm.storage import checkpoint
 
 SPACE = r"\x20\x09-\x0D"
 SYMBOLS = "#*$%&|<>"
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_distinct_words", "n_capitals")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_distinct_words", "n_capitals",
+            "n_near_repeat_words", "n_copied_words")
+STRETCH = 1000  # words; any text repeats more of its words the longer it gets, so they are compared within such stretches
+COPIED = 8  # words that only a copy has in common with an earlier place, however long the text is
 
 # Each rule: a share of two measures, up to where it votes for quality, and from where against. Between them the
 # rule abstains. The limits follow common practice for web text in Latin script.
 RULES = {
     "symbols": ("n_symbols", "n_words", 0.02, 0.1),
-    "repeated_words": ("n_repeat_words", "n_words", 0.1, 0.3),
+    "repeated_words": ("n_near_repeat_words", "n_words", 0.1, 0.3),
     "repeated_lines": ("n_dup_lines", "n_lines", 0.1, 0.3),
     "few_different_words": ("n_words", "n_distinct_words", 2.5, 4.0),
     "capitals": ("n_capitals", "word_chars", 0.1, 0.3),
@@ -43,10 +46,15 @@ def measure(df: DataFrame, text: str = "text") -> DataFrame:
 
     ``n_words``, ``word_chars`` (characters in words), ``n_symbols``, ``n_lines`` (with a word), ``n_dup_lines``
     (equal to an earlier line), ``n_repeat_words`` (in a window of three words that occurs again in the text),
-    ``n_distinct_words`` and ``n_capitals`` (A to Z). Existing columns of these names are replaced.
+    ``n_distinct_words`` (of each stretch of :data:`STRETCH` words, added up), ``n_capitals`` (A to Z), ``n_near_repeat_words`` (in a
+    window of three that occurs again in the same stretch) and, in texts of several stretches, ``n_copied_words`` (that
+    start :data:`COPIED` words which occur before). Existing columns of these names are replaced.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     words, windows, repeated = F.col("_words"), F.col("_windows"), F.col("_repeated")
+    stretch = lambda at: at - at % STRETCH
+    runs = F.slice(F.transform(words, lambda word, at: F.xxhash64(word, *(F.get(words, at + i) for i in range(1, COPIED)))),
+                   F.lit(1), F.size(words) - COPIED + 1)
     has_word = lambda line: line.rlike(f"[^{SPACE}]")
     counted = df.drop(*MEASURES).withColumns({
         "_words": F.array_remove(F.split(body, f"[{SPACE}]+"), ""),
@@ -59,7 +67,7 @@ def measure(df: DataFrame, text: str = "text") -> DataFrame:
             F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2)).alias("window"), at.alias("at"))),
             F.lit(1), F.greatest(F.size(words) - 2, F.lit(0)))),
         "n_words": F.size("_words").cast("long"),
-        "n_distinct_words": F.size(F.array_distinct("_words")).cast("long"),
+        "n_distinct_words": F.size(F.array_distinct(F.transform(words, lambda word, at: F.xxhash64(stretch(at), word)))).cast("long"),
         "word_chars": F.char_length(F.array_join("_words", "")).cast("long"),
         "n_lines": F.size("_lines").cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
@@ -67,8 +75,15 @@ def measure(df: DataFrame, text: str = "text") -> DataFrame:
         (window["window"] == F.get(windows, at - 1)["window"]) | (window["window"] == F.get(windows, at + 1)["window"]),
         window["window"] == F.get(windows, at - 1)["window"], window["window"] == F.get(windows, at + 1)["window"],
         F.lit(False))))
-    covered = F.flatten(F.transform(repeated, lambda window: F.array(window["at"], window["at"] + 1, window["at"] + 2)))
-    return counted.withColumn("n_repeat_words", F.size(F.array_distinct(covered)).cast("long")).drop(
+    # Repeated windows are still in order, so the next one in the same stretch is a neighbour as well.
+    same = lambda window, other: F.coalesce((window["window"] == other["window"]) & (stretch(window["at"]) == stretch(other["at"])), F.lit(False))
+    near = F.filter(repeated, lambda window, at: same(window, F.get(repeated, at - 1)) | same(window, F.get(repeated, at + 1)))
+    covered = lambda windows: F.size(F.array_distinct(F.flatten(F.transform(
+        windows, lambda window: F.array(window["at"], window["at"] + 1, window["at"] + 2))))).cast("long")
+    several = F.col("n_words") > STRETCH
+    return counted.withColumn("n_repeat_words", covered(repeated)).withColumns({
+        "n_near_repeat_words": F.when(several, covered(near)).otherwise(F.col("n_repeat_words")),
+        "n_copied_words": F.when(several, F.size(runs) - F.size(F.array_distinct(runs))).otherwise(0).cast("long")}).drop(
         "_words", "_lines", "_windows", "_repeated")
 
 
@@ -145,8 +160,8 @@ def estimate_accuracies(votes: DataFrame, rounds: int = 25, least_change: float
 
 
 def base_failed() -> Column:
-    """Whether a measured text is too short to judge, or mostly repeats itself."""
-    return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    """Whether a measured text is too short to judge, or mostly repeats itself, nearby or far apart."""
+    return (F.col("n_words") < 50) | (2 * F.col("n_near_repeat_words") > F.col("n_words")) | (4 * F.col("n_copied_words") > F.col("n_words"))
 
 
 def judge(measured: DataFrame, model: VoteModel | None = None, threshold: float = 0.2) -> DataFrame:
