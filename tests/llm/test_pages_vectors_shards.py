@@ -36,6 +36,13 @@ def test_languages_on_held_out_pages(spark, sf001):
     assert language_id.identify_languages(pages.limit(0), languages, model).count() == 0
 
 
+def test_rare_languages_are_known_beside_many_copies(spark):
+    """Made-up texts: thousands of copies of one, many of a second language, and a single one of a third."""
+    rows = [(f"copied text {i % 3}", "en") for i in range(9000)] + [(f"ein Satz mit der Nummer {i}", "de") for i in range(5000)] + [("yksi lause", "FI")]
+    languages, model = language_id.fit_trigrams(spark.createDataFrame(rows, "text string, lang string"))
+    assert languages == ["de", "en", "fi"] and model.shape == (3, language_id.BUCKETS)
+
+
 def test_nearest_vectors_have_high_recall_and_exact_scores(spark):
     made = np.random.default_rng(4).normal(size=(3000, 16)).astype(np.float32)
     made[50:90] = made[10]  # more copies than neighbours are asked for

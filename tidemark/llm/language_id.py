@@ -12,7 +12,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,7 +20,7 @@ from tidemark.llm.batches import add_column
 from tidemark.llm.main_text import main_text
 from tidemark.llm.storage import checkpoint
 
-TRAINING_TEXTS = 2000  # labelled texts that the trigram model is fitted to, those with the smallest hashes of their text
+TRAINING_TEXTS = 400  # different texts of each language that the trigram model is fitted to, those with the smallest hashes
 BUCKETS = 1 << 16
 MOST_EVIDENCE = 30.0  # trigrams of a text are not independent: it counts as so many at most
 SMOOTHING = 5.0  # pages
@@ -35,9 +35,12 @@ def trigrams(text: str) -> np.ndarray:
 
 
 def fit_trigrams(labelled: DataFrame, text: str = "text", language: str = "lang") -> tuple[list[str], np.ndarray]:
-    """Languages, and the log probability of each bucket in each, from a bounded sample of labelled texts."""
-    rows = labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull()).orderBy(F.xxhash64(text), text).limit(TRAINING_TEXTS)
-    samples = rows.select(F.lower(language).alias("language"), F.col(text).alias("text")).collect()
+    """Every labelled language, and the log probability of each bucket in each, from a bounded number of different texts for each."""
+    rows = labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull()).select(
+        F.lower(language).alias("language"), F.col(text).alias("text"), F.xxhash64(text).alias("hash"))
+    place = F.row_number().over(Window.partitionBy("language").orderBy("hash"))
+    chosen = rows.select("language", "hash").distinct().withColumn("place", place).where(F.col("place") <= TRAINING_TEXTS).drop("place")
+    samples = rows.join(F.broadcast(chosen), ["language", "hash"], "left_semi").groupBy("language", "hash").agg(F.min("text").alias("text")).collect()
     languages = sorted({row.language for row in samples})
     counts = np.full((len(languages), BUCKETS), 0.1)
     for row in samples:
