@@ -6,7 +6,7 @@ import numpy as np
 
 import corpus_pipeline
 from tidemark.llm import language_id, permutation_index, slot_shards
-from tidemark.llm.main_text import extract_main_text
+from tidemark.llm.main_text import extract_main_text, main_text
 from tidemark.session import scratch_folder
 
 STORY = "A long paragraph that tells the story, with <b>bold</b> words &amp; more of them to read than any menu has. " * 2
@@ -24,6 +24,15 @@ def test_main_text_is_the_article(spark):
     assert found == [(1, f"The title\n{PLAIN}\nShort.\n{PLAIN}"), (2, ""), (3, ""), (4, ""), (4, "")]
 
 
+def test_main_text_keeps_all_sections_of_an_article():
+    sections = f"<section><h2>First</h2>{f'<p>{STORY}</p>' * 6}</section><section><p>The last word.</p></section>"
+    expected = "\n".join(["First", *[PLAIN] * 6, "The last word."])
+    for tag in ("article", "main", "div"):
+        assert main_text(f"<body><header><h1>Title</h1></header><{tag}>{sections}</{tag}><footer>Imprint</footer></body>") == expected
+    items = f"<div><p>A short lead.</p><ul>{f'<li>{STORY}</li>' * 8}</ul></div>"
+    assert main_text(f"<body><header><h1>Title</h1></header>{items}</body>") == "\n".join(["A short lead.", *[PLAIN] * 8])
+
+
 def test_languages_on_held_out_pages(spark, sf001):
     documents = spark.read.parquet(f"{sf001}/documents.parquet")
     held_out = documents.where("doc_id % 3 = 0 and n_chars > 100")

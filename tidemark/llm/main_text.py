@@ -3,7 +3,8 @@
 The standard library's parser streams a page's tags and text. Block elements cut the text into lines, each with
 its text-to-tag ratio. The ratios are smoothed with a Gaussian, so that a short line between long paragraphs counts
 as text and a long line in a menu does not, and split into two clusters by a threshold. The article is the
-innermost element that holds nearly all lines of the upper cluster. All its lines are kept, apart from elements
+outermost article or main element that holds nearly all lines of the upper cluster, or else the innermost
+element that does and has no paragraphs beside it. All its lines are kept, apart from elements
 that are never part of an article by their tag, role or class.
 """
 
@@ -45,19 +46,23 @@ class PageLines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, bool, tuple[int, ...]]] = []
+        self.paragraphs: set[int] = set()  # places of lines that are paragraphs
+        self.articles: set[int] = set()  # numbers of article and main elements
         self.opened: list[tuple[str, bool]] = []  # containers and excluded elements, with whether text is excluded
         self.path: tuple[int, ...] = ()
         self.numbered = 0
         self.parts: list[str] = []
         self.tags = 0
-        self.heading = False
+        self.heading = self.paragraph = False
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
+            if self.paragraph:
+                self.paragraphs.add(len(self.lines))
             self.lines.append((text, self.tags, self.heading, self.path))
             self.tags = 0
-        self.parts, self.heading = [], False
+        self.parts, self.heading, self.paragraph = [], False, False
 
     def excluded(self) -> bool:
         return bool(self.opened) and self.opened[-1][1]
@@ -80,6 +85,9 @@ class PageLines(HTMLParser):
             self.numbered += 1
             self.opened.append((tag, never or self.excluded()))
             self.path = (*self.path, self.numbered)
+            if tag in ("article", "main"):
+                self.articles.add(self.numbered)
+        self.paragraph = self.paragraph or tag in ("p", "pre")
 
     def marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         """Whether the element's attributes, or its being a page header, say that it is no part of an article."""
@@ -138,7 +146,7 @@ def main_text(html: str) -> str:
     core = smooth >= content_threshold(smooth)
 
     depth, kept = 0, list(range(len(lines)))
-    while True:  # enter the element that holds nearly all of the core, unless its heading stands outside
+    while True:  # enter the element that holds nearly all of the core, unless its heading or a paragraph stands outside
         held: dict[int, float] = {}
         for at in kept:
             path = lines[at][3]
@@ -148,9 +156,14 @@ def main_text(html: str) -> str:
         if child is None or held[child] < SHARE * sum(lengths[at] for at in kept if core[at]):
             break
         inside = [at for at in kept if len(lines[at][3]) > depth and lines[at][3][depth] == child]
+        article = child in page.articles
         if depth and any(lines[at][2] for at in kept if at < inside[0]):
             break
+        if not article and any(at in page.paragraphs for at in set(kept).difference(inside)):
+            break
         kept, depth = inside, depth + 1
+        if article:
+            break
     return "\n".join(lines[at][0] for at in kept)
 
 
