@@ -33,6 +33,13 @@ def test_main_text_keeps_all_sections_of_an_article():
     assert main_text(f"<body><header><h1>Title</h1></header>{items}</body>") == "\n".join(["A short lead.", *[PLAIN] * 8])
 
 
+def test_main_text_is_found_in_elements_of_any_class():
+    for name in ("elementor-widget-text-editor", "elementor-widget-container", "social-science", "widget"):
+        assert main_text(f'<body><nav>Home</nav><div class="{name}"><p>{STORY}</p><p>{STORY}</p></div></body>') == f"{PLAIN}\n{PLAIN}"
+    comments = f'<div id="comments">{f"<p>{STORY}</p>" * 9}</div>'
+    assert main_text(f"<body><article><p>{STORY}</p></article>{comments}</body>") == PLAIN
+
+
 def test_languages_on_held_out_pages(spark, sf001):
     documents = spark.read.parquet(f"{sf001}/documents.parquet")
     held_out = documents.where("doc_id % 3 = 0 and n_chars > 100")

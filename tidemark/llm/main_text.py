@@ -5,12 +5,12 @@ its text-to-tag ratio. The ratios are smoothed with a Gaussian, so that a short
 as text and a long line in a menu does not, and split into two clusters by a threshold. The article is the
 outermost article or main element that holds nearly all lines of the upper cluster, or else the innermost
 element that does and has no paragraphs beside it. All its lines are kept, apart from elements
-that are never part of an article by their tag, role or class.
+that are never part of an article by their tag, role or class. A role or class does not count if most of the text is there.
 """
 
 from __future__ import annotations
 
-import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -28,12 +28,24 @@ LINES = HEADINGS | {"p", "li", "dt", "dd", "tr", "pre", "hr", "figcaption", "cap
 # Elements without article text, whatever they say.
 NEVER = {"head", "nav", "footer", "aside", "form", "script", "style", "noscript", "template", "iframe", "object", "svg",
          "button", "select", "textarea", "dialog", "menu", "canvas", "audio", "video"}
-# Classes, ids and roles that mark such elements as well, alone or as part of a name like "ad-slot" or "site-footer".
-MARKS = re.compile(
-    r"(?:(?!has-|with-|no-)[a-z]+-)?(?:ads?|advert\w*|sponsor\w*|promo\w*|banners?|cookies?|consent|gdpr|notices?|alerts?|"
-    r"popups?|modal|overlay|comments?|disqus|replies|respond|sidebars?|widgets?|menus?|nav|navbar|navigation|breadcrumbs?|"
-    r"masthead|footer|share|sharing|social|related|recommended|newsletter|subscribe|subscription|signup|login|search|"
-    r"pagination|pager|complementary|contentinfo|dialog)(?:-[\w-]+)?|(?:(?:site|page|main|top)-)?header|banner")
+# Classes, ids and roles that mark such elements as well. Only whole names count: builders of pages put words like "widget" in
+# the classes of any element.
+MARKS = set("""
+    ad ads advert adverts advertisement advertising ad-slot ad-unit ad-banner ad-container ad-wrapper adsbygoogle google-ad banner-ad
+    sponsor sponsors sponsored sponsored-content promo promos promotion promo-box banner banners
+    cookie cookies cookie-notice cookie-banner cookie-consent cookie-bar cookie-message cookie-popup consent consent-banner gdpr
+    gdpr-banner notice notices alert alerts popup popups modal modal-dialog overlay dialog
+    comment comments comment-list comment-form comments-area comments-section comment-section comment-respond disqus disqus-thread
+    replies respond sidebar sidebars side-bar left-sidebar right-sidebar sidebar-left sidebar-right primary-sidebar widget widgets
+    widget-area menu menus main-menu top-menu nav-menu menu-container nav navbar navigation main-nav main-navigation site-nav
+    site-navigation top-nav post-navigation posts-navigation nav-links breadcrumb breadcrumbs pagination pager
+    masthead header site-header page-header main-header top-header footer site-footer page-footer main-footer footer-widgets
+    share sharing share-buttons share-links social social-links social-share social-media social-icons sharedaddy
+    related related-posts related-articles related-content related-stories related-links recommended recommendations
+    recommended-articles newsletter newsletter-signup newsletter-form subscribe subscription subscribe-form signup signup-form login
+    login-form search search-form search-box searchform complementary contentinfo
+""".split())
+LONG = 80  # characters between two tags, more than a link or label has
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 SIGMA = 1.5  # lines
@@ -43,12 +55,16 @@ SHARE = 0.8  # of the text in the upper cluster that an element must hold to be
 class PageLines(HTMLParser):
     """Collects a page's lines: text, number of tags, whether it is a heading, and the elements around it."""
 
-    def __init__(self) -> None:
+    def __init__(self, unmarked: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
+        self.unmarked = unmarked  # start tags, by their count, whose attributes are ignored
+        self.started = 0
+        self.long = Counter()  # characters of long text, by what excludes it
+        self.has_article = False  # whether an article or main element has long text
         self.lines: list[tuple[str, int, bool, tuple[int, ...]]] = []
         self.paragraphs: set[int] = set()  # places of lines that are paragraphs
         self.articles: set[int] = set()  # numbers of article and main elements
-        self.opened: list[tuple[str, bool]] = []  # containers and excluded elements, with whether text is excluded
+        self.opened: list[tuple[str, int]] = []  # containers and excluded elements, with what excludes their text
         self.path: tuple[int, ...] = ()
         self.numbered = 0
         self.parts: list[str] = []
@@ -64,11 +80,13 @@ class PageLines(HTMLParser):
             self.tags = 0
         self.parts, self.heading, self.paragraph = [], False, False
 
-    def excluded(self) -> bool:
-        return bool(self.opened) and self.opened[-1][1]
+    def excluded(self) -> int:
+        """What excludes text here: the start tag with a marked attribute, by its count, -1 for all other reasons, 0 for nothing."""
+        return self.opened[-1][1] if self.opened else 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
+        self.started += 1
         block = tag in CONTAINERS or tag in LINES or tag in NEVER or tag == "header"
         if block:
             self.end_line()
@@ -79,25 +97,30 @@ class PageLines(HTMLParser):
         if tag in VOID:
             return
         self.heading = self.heading or tag in HEADINGS
-        never = tag in NEVER or self.marked(tag, attrs)
+        never = -1 if tag in NEVER else self.marked(tag, attrs)
         if never or tag in CONTAINERS or self.excluded() and tag == self.opened[-1][0]:
             self.end_line()
             self.numbered += 1
-            self.opened.append((tag, never or self.excluded()))
+            self.opened.append((tag, -1 if never == -1 else self.excluded() or never))
             self.path = (*self.path, self.numbered)
             if tag in ("article", "main"):
                 self.articles.add(self.numbered)
         self.paragraph = self.paragraph or tag in ("p", "pre")
 
-    def marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        """Whether the element's attributes, or its being a page header, say that it is no part of an article."""
+    def marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
+        """What excludes an element by its attributes, or by its being a page header, as in :meth:`excluded`."""
         if tag == "header":
-            return not any(name in ("article", "main") for name, _ in self.opened)
+            return 0 if self.in_article() else -1
         if not attrs or tag in ("html", "body", "main", "article"):
-            return False
+            return 0
         given = dict(attrs)
         words = " ".join(given.get(name) or "" for name in ("class", "id", "role")).lower().replace("_", "-").split()
-        return "hidden" in given or any(MARKS.fullmatch(word) for word in words)
+        if "hidden" in given:
+            return -1
+        return self.started if self.started not in self.unmarked and not MARKS.isdisjoint(words) else 0
+
+    def in_article(self) -> bool:
+        return any(name in ("article", "main") for name, _ in self.opened)
 
     def close_from(self, at: int) -> None:
         del self.opened[at:]
@@ -113,10 +136,28 @@ class PageLines(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if not self.excluded():
+        excluded = self.excluded()
+        if len(data) >= LONG and excluded >= 0:
+            self.long[excluded] += len(data.strip())
+            self.has_article = self.has_article or not excluded and self.in_article()
+        if not excluded:
             self.parts.append(data)
 
 
+def read_page(html: str) -> PageLines:
+    """The parsed page; a marked element with most of the long text is read like any other, unless an article has text outside it."""
+    unmarked: frozenset[int] = frozenset()
+    while True:
+        page = PageLines(unmarked)
+        page.feed(html)
+        page.close()
+        page.end_line()
+        most = max(page.long, key=page.long.get, default=0)
+        if not most or page.has_article or 2 * page.long[most] <= page.long.total():
+            return page
+        unmarked |= {most}
+
+
 def content_threshold(ratios: np.ndarray) -> float:
     """The value that parts ratios into two clusters, halfway between their means."""
     limit = float(ratios.mean())
@@ -131,10 +172,7 @@ def content_threshold(ratios: np.ndarray) -> float:
 
 def main_text(html: str) -> str:
     """The article of a page, a line for each block; empty if the page has no text outside excluded elements."""
-    page = PageLines()
-    page.feed(html)
-    page.close()
-    page.end_line()
+    page = read_page(html)
     lines = page.lines
     if not lines:
         return ""
