@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_pair, fuzzy_lines, jaccard_join, language_id, main_text, packing, permutation_index, quality_votes, repeated_spans, slot_shards
+from tidemark.llm import (byte_pair, fuzzy_lines, jaccard_join, kernel_quality, language_id, main_text, packing, permutation_index,
+                          quality_votes, repeated_spans, slot_shards, source_divergence)
+from tidemark.llm.storage import checkpoint
 from tidemark.session import scratch_folder
 
 
@@ -91,3 +93,19 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every page, by its text, markup and host; the text model is fitted to labelled documents."""
     languages, model = language_id.fit_trigrams(read(spark, data_dir, "documents").select("text", "lang"))
     return language_id.identify_languages(read(spark, data_dir, "pages").select("page_id", "url", "html"), languages, model)
+
+
+def source_divergence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each source diverges from: the other sources of its language, and its 200 most excessive terms."""
+    return source_divergence.audit_sources(read(spark, data_dir, "documents"))
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is of good quality, learnt from labels of three quarters of the ids."""
+    documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    remainder = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4, F.lit(0))
+    measured = checkpoint(kernel_quality.add_statistics(documents).drop("text").withColumn("remainder", remainder))
+    labels = read(spark, data_dir, "labels").groupBy("doc_id").agg(F.avg("quality").alias("label")).where("label IS NOT NULL")
+    model = kernel_quality.fit(measured.where("remainder != 2").join(labels, "doc_id"), F.col("remainder") == 3)
+    return kernel_quality.score(measured, model).select(
+        "doc_id", (F.col("remainder") == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
