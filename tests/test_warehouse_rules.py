@@ -132,3 +132,45 @@ def test_order_amounts_subtract_both_rates(spark):
     # 100.05 * 0.15 = 15.0075 and 100.05 * 0.05 = 5.0025 round half-up to 15.01 and 5.00
     assert (rows[1].discount_amount, rows[1].shipping_cost, rows[1].total_amount) == (
         Decimal("15.01"), Decimal("5.00"), Decimal("80.04"))
+
+
+def test_an_order_of_the_year_224_gets_a_calendar(spark):
+    days = wh.date_dimension(spark, dt.date(224, 1, 14), dt.date(224, 1, 15)).collect()
+    assert [(r.date_id, r.year) for r in days] == [(2240114, 224), (2240115, 224)]
+
+
+def made_up_orders(spark, *rows):
+    """Orders given as ``(date_id, product_id, store_id, customer_id)``."""
+    return spark.createDataFrame(rows, "date_id int, product_id long, store_id long, customer_id long")
+
+
+def test_members_are_new_retained_returning_or_lapsed(spark):
+    fact = made_up_orders(spark, (20240105, 1, 1, 1), (20240120, 1, 1, 1), (20240210, 1, 1, 1), (20240401, 1, 1, 1),
+                          (20240110, 1, 1, 2), (20240410, 1, 1, 3), (20240110, 1, 1, 9))
+    shoppers = spark.createDataFrame([(1, 1), (2, 1), (3, None)], "customer_id long, loyalty_program_id int")
+    programmes = spark.createDataFrame([(1, "Card", "Gold")], "loyalty_program_id long, program_name string, program_tier string")
+    rows = {(str(r.month_start), r.loyalty_program_id): tuple(r)[3:] for r in
+            wh.loyalty_member_activity(fact, shoppers, programmes).collect()}
+    # tier, active, new, retained, returning, lapsed
+    assert rows == {("2024-01-01", 1): ("Gold", 2, 2, 0, 0, 0), ("2024-02-01", 1): ("Gold", 1, 0, 1, 0, 1),
+                    ("2024-03-01", 1): ("Gold", 0, 0, 0, 0, 1), ("2024-04-01", 1): ("Gold", 1, 0, 0, 1, 0),
+                    ("2024-04-01", None): (None, 1, 1, 0, 0, 0)}
+
+
+def test_a_customer_counts_once_in_every_slice(spark):
+    fact = made_up_orders(spark, (20240101, 1, 1, 1), (20240102, 2, 1, 1), (20240103, 1, 2, 1), (20240103, 1, 2, 2),
+                          (20240103, 1, 2, 77), (20240103, 3, 1, 2))
+    products = spark.createDataFrame([(1, "Toys"), (2, "Food"), (3, None)], "product_id long, category string")
+    stores = spark.createDataFrame([(1, "North"), (2, "West")], "store_id long, region string")
+    shoppers = spark.createDataFrame([(1,), (2,)], "customer_id long")
+    sketches = wh.customer_sketches(fact, products, stores, shoppers)
+
+    def answer(*args, **kwargs):
+        return {tuple(r)[:3]: round(r.customers) for r in wh.distinct_customers(sketches, *args, **kwargs).collect()}
+
+    assert answer() == {
+        ("region_category", "North", "Toys"): 1, ("region_category", "North", "Food"): 1, ("region_category", "North", None): 1,
+        ("region_category", "West", "Toys"): 2, ("region", "North", None): 2, ("region", "West", None): 2,
+        ("category", None, "Toys"): 2, ("category", None, "Food"): 1, ("category", None, None): 1, ("total", None, None): 2}
+    assert answer(dt.date(2024, 1, 1), dt.date(2024, 1, 2), regions=["North"])["total", None, None] == 1
+    assert answer(dt.date(2025, 1, 1)) == {}

@@ -65,6 +65,21 @@ def _warehouse_build(spark: SparkSession, args) -> dict:
             "constraint_violations": build.violations.count()}
 
 
+def _store_files(spark: SparkSession, args) -> dict:
+    from tidemark.plans import store_files as plan
+    from tidemark.queries.warehouse import AS_OF
+    from tidemark.sources.landing import delivered_files
+
+    def read(name):
+        return read_table(spark, args.data, name)
+
+    deliveries = delivered_files(spark, args.files) if args.files else read("store_files")
+    loaded = plan.load_store_files(deliveries, args.out)
+    members = plan.dimension_members(read("stores"), read("products"), read("shoppers"), read("loyalty_programs"), AS_OF)
+    plan.update_sales_measures(spark, args.out, members)
+    return {"out": args.out, "deliveries_loaded": loaded, "rejected_lines": plan.current_rejected_lines(spark, args.out).count()}
+
+
 def _records(spark: SparkSession, args):
     from tidemark.sources.messages import read_topic, record_stream
 
@@ -105,6 +120,7 @@ JOBS = {
     "offer-refresh": _offer_refresh,
     "sales-marts": _sales_marts,
     "warehouse-build": _warehouse_build,
+    "store-files": _store_files,
     "clickstream": _clickstream,
     "log-monitor": _log_monitor,
 }
@@ -117,6 +133,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--out", required=True, help="output folder (shared storage on a cluster)")
     p.add_argument("--as-of", type=_date, default=dt.date.today(), help="report date (marketing-refresh)")
     p.add_argument("--namespace", default="sales_mart", help="catalog namespace (sales-marts)")
+    p.add_argument("--files", help="store-files: folder of delivered CSV files (default: the store_files table)")
     p.add_argument("--kafka", help="bootstrap servers; streams read Kafka instead of landed record files")
     p.add_argument("--topic", help="Kafka topic (default: clickstream, or app-logs for log-monitor)")
     p.add_argument("--records-glob", default="*.parquet", help="file pattern of landed broker records")

@@ -24,6 +24,7 @@ LANDING_FIELDS = ["date_id", "product_id", "store_id", "customer_id", "quantity_
 MONEY_FIELDS = ["order_amount", "discount_amount", "shipping_cost", "total_amount"]
 MONEY_TYPE = "decimal(10,2)"
 SUM_TYPE = "decimal(20,2)"
+SKETCH_BITS = 14  # log2 of a customer sketch's registers: a standard error of about 0.8 %
 
 # Declared maximum string lengths of the warehouse tables, in characters.
 DECLARED_LENGTHS = {
@@ -54,21 +55,24 @@ def _parsed_fields() -> dict[str, Column]:
 def validate_landing(landing: DataFrame) -> DataFrame:
     """Landing rows (one per ``file_name, line_no``) with typed values and ``reason``.
 
-    ``reason`` is null for a loadable row, else the first field (in file order) that does not convert.
     Re-delivered files repeat rows exactly, so distinct rows are one copy per key.
     """
-    unique = landing.distinct()
+    return typed_landing(landing.distinct())
+
+
+def typed_landing(rows: DataFrame) -> DataFrame:
+    """``rows`` with typed values and ``reason``: null for a loadable row, else the first field (in file order) that fails."""
     parsed = _parsed_fields()
     reason = F.coalesce(*[F.when(parsed[f].isNull(), F.lit(f)) for f in LANDING_FIELDS])
     typed = [parsed[f].alias(f"_typed_{f}") for f in LANDING_FIELDS]
-    return unique.select("*", *typed, reason.alias("reason"))
+    return rows.select("*", *typed, reason.alias("reason"))
 
 
-def loaded_fact(validated: DataFrame) -> DataFrame:
-    """Accepted rows of :func:`validate_landing` as the typed order fact."""
+def loaded_fact(validated: DataFrame, keys=("file_name", "line_no")) -> DataFrame:
+    """Accepted rows of :func:`typed_landing` as the typed order fact, led by the columns ``keys``."""
     ok = validated.where(F.col("reason").isNull())
     return ok.select(
-        "file_name", "line_no",
+        *keys,
         date_key("_typed_date_id").alias("date_id"),
         F.col("_typed_product_id").alias("product_id"),
         F.col("_typed_store_id").alias("store_id"),
@@ -77,9 +81,9 @@ def loaded_fact(validated: DataFrame) -> DataFrame:
         *[F.col(f"_typed_{m}").alias(m) for m in MONEY_FIELDS])
 
 
-def quarantined_rows(validated: DataFrame) -> DataFrame:
-    """Rejected rows of :func:`validate_landing`: raw fields unchanged and the first failing field."""
-    return validated.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", *LANDING_FIELDS)
+def quarantined_rows(validated: DataFrame, keys=("file_name", "line_no")) -> DataFrame:
+    """Rejected rows of :func:`typed_landing`: raw fields unchanged and the first failing field."""
+    return validated.where(F.col("reason").isNotNull()).select(*keys, "reason", *LANDING_FIELDS)
 
 
 def load_store_landing(landing: DataFrame) -> DataFrame:
@@ -129,7 +133,8 @@ def correct_order_dates(fact: DataFrame, stores: DataFrame) -> DataFrame:
 
 def date_dimension(spark, start: dt.date, end: dt.date) -> DataFrame:
     """One row per day from ``start`` to ``end`` inclusive, with calendar parts (Monday = 0)."""
-    days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date"))
+    days = spark.range(1).select(F.explode(F.sequence(
+        *[F.make_date(F.lit(d.year), F.lit(d.month), F.lit(d.day)) for d in (start, end)])).alias("date"))
     weekday = F.weekday("date")
     return days.select(
         date_key("date").alias("date_id"), "date", weekday.alias("day_of_week"), F.month("date").alias("month"),
@@ -400,3 +405,68 @@ def order_amounts(df: DataFrame, amount: str = "order_amount", discount_rate: st
     out = df.withColumns({"discount_amount": discount, "shipping_cost": shipping})
     total = F.col(amount).cast(MONEY_TYPE) - F.col("discount_amount") - F.col("shipping_cost")
     return out.withColumn("total_amount", total.cast(MONEY_TYPE))
+
+
+def customer_sketches(fact: DataFrame, products: DataFrame, stores: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Per order date, store region and product category, a sketch of its customers that can be merged with others.
+
+    Counts the orders that have a known product, store and customer.
+    """
+    orders = (fact.join(products.select("product_id", "category"), "product_id")
+              .join(stores.select("store_id", "region"), "store_id")
+              .join(shoppers.select("customer_id"), "customer_id", "left_semi"))
+    return orders.groupBy(order_date(orders).alias("order_date"), "region", "category").agg(
+        F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("customers"))
+
+
+def distinct_customers(sketches: DataFrame, date_from: dt.date | None = None, date_to: dt.date | None = None,
+                       categories=None, regions=None) -> DataFrame:
+    """Estimated distinct customers of a dashboard slice, by region and category, by each, and in total.
+
+    Reads only the stored sketches, whose number depends on days, regions and categories and not on orders.
+    """
+    if date_from:
+        sketches = sketches.where(F.col("order_date") >= F.lit(date_from))
+    if date_to:
+        sketches = sketches.where(F.col("order_date") <= F.lit(date_to))
+    for column, values in (("category", categories), ("region", regions)):
+        if values:
+            sketches = sketches.where(F.col(column).isin(list(values)))
+    merged = sketches.cube("region", "category").agg(F.hll_union_agg("customers").alias("customers"),
+                                                     F.grouping_id().alias("_gid"))
+    level = F.element_at(F.array(*map(F.lit, ("region_category", "region", "category", "total"))),
+                         F.col("_gid").cast("int") + 1)
+    # A cube over no rows still has its grand total, whose merged sketch is then null.
+    return merged.where("customers IS NOT NULL").select(
+        level.alias("level"), "region", "category", F.hll_sketch_estimate("customers").cast("double").alias("customers"))
+
+
+def loyalty_member_activity(fact: DataFrame, shoppers: DataFrame, programmes: DataFrame) -> DataFrame:
+    """Per month and loyalty programme, the members who bought: new, retained from the month before, or returning.
+
+    ``lapsed_members`` bought in the month before but not in this one. Orders are first reduced to one row per customer and
+    month, so only those are ordered by time. Members without a programme, or with one that isn't defined, are groups of
+    their own.
+    """
+    month = F.trunc(order_date(fact), "MM")
+    active = (fact.groupBy("customer_id", month.alias("month_start")).agg(F.lit(1))
+              .join(shoppers.select("customer_id", "loyalty_program_id"), "customer_id"))
+    member = Window.partitionBy("customer_id").orderBy("month_start")
+    following = F.add_months("month_start", 1)
+    last_month = Window.partitionBy()
+    steps = active.select("month_start", F.col("loyalty_program_id").cast("bigint").alias("loyalty_program_id"),
+                          F.lag("month_start").over(member).alias("before"), F.lead("month_start").over(member).alias("after"))
+    kind = F.when(F.col("before").isNull(), "new").when(F.add_months("before", 1) == F.col("month_start"), "retained")
+    bought = steps.select("month_start", "loyalty_program_id", kind.otherwise("returning").alias("kind"))
+    lapsed = steps.where(F.col("after").isNull() | (F.col("after") > following)).select(
+        following.alias("month_start"), "loyalty_program_id", F.lit("lapsed").alias("kind"))
+    counts = bought.unionByName(lapsed).groupBy("month_start", "loyalty_program_id").agg(
+        F.count_if(F.col("kind") != "lapsed").alias("active_members"),
+        *[F.count_if(F.col("kind") == k).alias(f"{k}_members") for k in ("new", "retained", "returning", "lapsed")])
+    # The month after the last order has only lapsed members; it hasn't happened yet.
+    last = F.max(F.when(F.col("active_members") > 0, F.col("month_start"))).over(last_month)
+    counts = counts.withColumn("_last", last).where(F.col("month_start") <= F.col("_last")).drop("_last")
+    named = programmes.select("loyalty_program_id", "program_name", "program_tier")
+    return counts.join(named, "loyalty_program_id", "left").select(
+        "month_start", "loyalty_program_id", "program_name", "program_tier", "active_members", "new_members",
+        "retained_members", "returning_members", "lapsed_members")

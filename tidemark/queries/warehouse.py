@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import quality
 from tidemark.operators import warehouse as wh
+from tidemark.plans import store_files
 from tidemark.plans.order_warehouse import build_order_warehouse as build, warehouse_constraint_violations
 from tidemark.session import scratch_folder, use_utc
 from tidemark.sinks.files import burst_csv_by_keys
@@ -191,3 +192,36 @@ def build_order_warehouse(spark: SparkSession, data_dir: str, out: str | None =
     result = build(_read(spark, data_dir, "store_landing"), _read(spark, data_dir, "stores"),
                    _read(spark, data_dir, "shoppers"), _read(spark, data_dir, "products"), out)
     return result.fact
+
+
+def ingest_store_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Load the delivered store files that are new under ``out``; return the orders of all files as last delivered."""
+    out = out or scratch_folder(spark, "store-files")
+    store_files.load_store_files(_read(spark, data_dir, "store_files"), out)
+    return store_files.current_orders(spark, out).drop("line_no")
+
+
+def maintain_sales_measures(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Load the delivered store files that are new, take them into the stored sales measures, and return those."""
+    out = out or scratch_folder(spark, "sales-measures")
+    store_files.load_store_files(_read(spark, data_dir, "store_files"), out)
+    stores, products, shoppers, programmes = (_read(spark, data_dir, name)
+                                              for name in ("stores", "products", "shoppers", "loyalty_programs"))
+    store_files.update_sales_measures(
+        spark, out, store_files.dimension_members(stores, products, shoppers, programmes, AS_OF))
+    return store_files.read_sales_measures(spark, out)
+
+
+def distinct_customers_by_slice(spark: SparkSession, data_dir: str, date_from: dt.date | None = None,
+                                date_to: dt.date | None = None, categories=None, regions=None) -> DataFrame:
+    """Store daily customer sketches per region and category; answer a dashboard slice from them."""
+    folder = scratch_folder(spark, "customer-sketches")
+    dimensions = [_read(spark, data_dir, name) for name in ("products", "stores", "shoppers")]
+    wh.customer_sketches(_fact(spark, data_dir), *dimensions).write.parquet(folder)
+    return wh.distinct_customers(spark.read.parquet(folder), date_from, date_to, categories, regions)
+
+
+def loyalty_member_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, retained, returning and lapsed members of every loyalty programme, month by month."""
+    return wh.loyalty_member_activity(_fact(spark, data_dir), _read(spark, data_dir, "shoppers"),
+                                      _read(spark, data_dir, "loyalty_programs"))

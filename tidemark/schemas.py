@@ -38,6 +38,10 @@ SHOPPERS = (
     "customer_id bigint, first_name string, last_name string, gender string, date_of_birth date, email string, "
     "phone_number string, address string, city string, state string, postal_code string, country string, "
     "loyalty_program_id int")
+LOYALTY_PROGRAMS = (
+    "loyalty_program_id bigint, program_name string, program_tier string, points_accrued bigint")
+STORE_FILES = (
+    "delivery_id bigint, file_name string, delivered_at timestamp, content string")
 
 # Sales mart
 RAW_SALES = (
@@ -58,6 +62,8 @@ TABLES: dict[str, str] = {
     "stores": STORES,
     "products": PRODUCTS,
     "shoppers": SHOPPERS,
+    "loyalty_programs": LOYALTY_PROGRAMS,
+    "store_files": STORE_FILES,
     "raw_sales": RAW_SALES,
     "stream_messages": STREAM_MESSAGES,
 }

@@ -1,13 +1,15 @@
 """Headed CSV files as delivered: per-store daily landing files and one-time dimension extracts.
 
-Columns are matched by header name, never by position, so a file whose header is spelled differently
-from the table (``QuantityOrderded``, ``Shipping Cost``) still lands in the right columns. Values stay
-text; typing happens in the validating load.
+Columns are matched by header name in every file, never by position, so files may order them differently.
+Values stay text; typing happens in the validating load.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Header names of the per-store landing files as delivered, and the landing column each one fills.
@@ -23,46 +25,70 @@ LANDING_HEADER = {
     "TotalAmount": "total_amount",
 }
 
-_POSITION_BITS = 33
+# One field of a CSV line that starts with an extra comma: quoted, with doubled quotes inside, or plain.
+CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 
-def _read_text_csv(spark: SparkSession, path: str, file_glob: str, multi_line: bool = False) -> DataFrame:
-    # Landing files are one record per line, so large files split across tasks; dimension extracts may
-    # hold line breaks inside quoted values and are read whole.
-    return (spark.read.option("header", "true").option("inferSchema", "false")
-            .option("multiLine", "true" if multi_line else "false")
-            .option("quote", '"').option("escape", '"')
-            .option("pathGlobFilter", file_glob).option("ignoreLeadingWhiteSpace", "false")
-            .option("ignoreTrailingWhiteSpace", "false").csv(path))
+def csv_fields(line: Column) -> Column:
+    """The fields of one CSV line as an array of texts, without their quotes."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), F.lit(1))
+    return F.transform(fields, lambda field: F.when(
+        field.rlike('^".*"$'), F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"')))
+        .otherwise(field))
 
 
-def _by_name(df: DataFrame, renames: dict[str, str]) -> DataFrame:
-    missing = [h for h in renames if h not in df.columns]
-    if missing:
-        raise ValueError(f"header lacks columns {missing}; found {df.columns}")
-    return df.select(*[F.col(f"`{h}`").alias(target) for h, target in renames.items()])
+def landing_lines(files: DataFrame) -> DataFrame:
+    """The data lines of whole landing files as raw landing rows.
 
+    ``files`` holds one file per row, its text in ``content``. The other columns stay, followed by ``line_no`` (the line in
+    the file, from 1) and the nine landing fields as text. Each file's own header, its first line that is not blank, tells
+    which field is which. Fields that a header or a line lacks are empty, other fields are ignored, and so are blank lines
+    and a byte-order mark.
+    """
+    kept = [c for c in files.columns if c != "content"]
+    lines = files.select(*kept, F.split(F.regexp_replace("content", "^\ufeff", ""), "\r?\n").alias("_lines"))
+    header_at = F.array_position(F.transform("_lines", lambda line: line.rlike(r"\S")), True)
+    headed = lines.withColumn("_header_at", header_at.cast("int"))
+    headed = headed.withColumn("_header", csv_fields(F.get("_lines", F.col("_header_at") - 1)))
+    places = F.array(*[F.array_position("_header", name).cast("int") - 1 for name in LANDING_HEADER])
+    rows = (headed.select(*kept, "_header_at", places.alias("_places"), F.posexplode("_lines").alias("_at", "_line"))
+            .where((F.col("_at") >= F.col("_header_at")) & F.col("_line").rlike(r"\S")))
+    rows = rows.select(*kept, (F.col("_at") + 1).alias("line_no"), "_places", csv_fields(F.col("_line")).alias("_fields"))
+    fields = [F.coalesce(F.get("_fields", F.get("_places", F.lit(i))), F.lit("")).alias(name)
+              for i, name in enumerate(LANDING_HEADER.values())]
+    return rows.select(*kept, "line_no", *fields)
 
-def read_landing_files(spark: SparkSession, folder: str, file_glob: str = "*.csv") -> DataFrame:
-    """All landing files under ``folder`` as raw landing rows: ``file_name, line_no`` and nine text fields.
 
-    ``line_no`` is the record's line in its file (the header is line 1), computed without sending a
-    file to one task: each scan partition counts the rows it holds per file, the counts become offsets,
-    and every row adds its position inside its partition.
+def delivered_files(spark: SparkSession, folder: str, file_glob: str = "*.csv") -> DataFrame:
+    """The landing files under ``folder``, subfolders included, one per row: ``delivery_id, file_name, delivered_at, content``.
+
+    A file that is replaced under the same path is a new delivery, as its modification time differs.
     """
-    raw = _read_text_csv(spark, folder, file_glob)
-    tagged = _by_name(raw.select("*", F.col("_metadata.file_name").alias("_file_name"),
-                                 F.monotonically_increasing_id().alias("_tag")),
-                      {**LANDING_HEADER, "_file_name": "file_name", "_tag": "_tag"})
-    part = F.shiftright(F.col("_tag"), _POSITION_BITS)
-    pieces = tagged.groupBy("file_name", part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"),
-                                                                  F.min("_tag").alias("_first_tag"))
-    before = Window.partitionBy("file_name").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = pieces.select("file_name", "_part", "_first_tag",
-                            F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    numbered = tagged.withColumn("_part", part).join(offsets, ["file_name", "_part"])
-    line_no = (F.col("_offset") + F.col("_tag") - F.col("_first_tag") + 2).cast("int")
-    return numbered.select("file_name", line_no.alias("line_no"), *LANDING_HEADER.values())
+    files = spark.read.option("pathGlobFilter", file_glob).option("recursiveFileLookup", "true").text(folder, wholetext=True)
+    return files.select(
+        F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("delivery_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("delivered_at"), F.col("value").alias("content"))
+
+
+def read_landing_files(spark: SparkSession, folder: str, file_glob: str = "*.csv") -> DataFrame:
+    """All landing files under ``folder`` as raw landing rows: ``file_name, line_no`` and nine text fields."""
+    return landing_lines(delivered_files(spark, folder, file_glob).select("file_name", "content"))
+
+
+def _read_by_name(spark: SparkSession, path: str, file_glob: str, renames: dict[str, str]) -> DataFrame:
+    # Spark takes the columns of all files of one read from the first header, so each file is read by itself.
+    def read(file: str) -> DataFrame:
+        df = (spark.read.option("header", "true").option("inferSchema", "false").option("multiLine", "true")
+              .option("quote", '"').option("escape", '"').option("ignoreLeadingWhiteSpace", "false")
+              .option("ignoreTrailingWhiteSpace", "false").csv(file))
+        missing = [h for h in renames if h not in df.columns]
+        if missing:
+            raise ValueError(f"the header of {file} lacks columns {missing}; found {df.columns}")
+        return df.select(*[F.col(f"`{h}`").alias(target) for h, target in renames.items()])
+
+    files = spark.read.option("pathGlobFilter", file_glob).text(path).inputFiles()
+    return reduce(DataFrame.unionByName, [read(unquote(file)) for file in sorted(files)])
 
 
 def load_dimension_csv(spark: SparkSession, path: str, renames: dict[str, str], schema: str,
@@ -72,7 +98,7 @@ def load_dimension_csv(spark: SparkSession, path: str, renames: dict[str, str],
     ``renames`` maps header names to column names; declared columns missing from the file are null, and
     values that do not convert to their declared type become null instead of failing the load.
     """
-    raw = _by_name(_read_text_csv(spark, path, file_glob, multi_line=True), renames)
+    raw = _read_by_name(spark, path, file_glob, renames)
     fields = [f.strip().split(" ", 1) for f in schema.split(",")]
     cols = []
     for name, type_name in fields:
