@@ -1,9 +1,9 @@
 """Offer dimension refresh: parse fetched offers, keep live ones, flatten landings and explode caps.
 
 Offers are loosely typed JSON: keys may be absent or null, ids may be numbers or strings, and cap goals
-may be an object, a list or null. Each offer is therefore read twice from its own text: as
-``map<string,string>`` (nested values keep their JSON text in document order) and as
-``map<string,variant>`` (scalar values keep their JSON type). No Python runs per row.
+may be an object, a list or null. Numbers are marked before the parse so that they print as written (see
+:mod:`tidemark.functions.json_fields`), and goals are also read as variants, which tell booleans from texts. No Python runs
+per row.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.json_fields import (field_or_blank, format_pairs, json_array, json_object,
-                                            json_text_map, variant_kind, variant_text)
+from tidemark.functions.json_fields import (as_written, field_or_blank, format_pairs, is_number, json_array, json_object,
+                                            json_text_map, variant_kind)
 
 # Offer statuses the snapshot keeps (exact, case-sensitive).
 KEPT_STATUSES = ("active", "stopped", "suspended")
@@ -32,19 +32,14 @@ def parse_offers(elements: DataFrame) -> DataFrame:
     """Typed offer columns next to each offer's text.
 
     Input: ``page_no``, ``position``, ``offer_json`` (see :func:`tidemark.sources.offers.offer_elements`).
-    Output adds ``offer_id, title, status, privacy`` (absent or null gives null) and two parsed forms of
-    the offer used by the other operators.
+    Output adds ``offer_id, title, status, privacy`` (absent or null gives null) and the parsed fields that the other
+    operators use.
     """
-    typed = json_object("offer_json")
-    parsed = elements.select("page_no", "position", "offer_json", typed.alias("_typed"),
-                             json_text_map("offer_json").alias("_fields"))
+    fields = F.col("_fields")
+    parsed = elements.select("page_no", "position", "offer_json", json_text_map("offer_json").alias("_fields"))
     return parsed.select(
-        "page_no", "position", "offer_json",
-        variant_text(F.col("_typed").getItem("offer_id"), F.col("_fields").getItem("offer_id"))
-        .try_cast("bigint").alias("offer_id"),
-        *[variant_text(F.col("_typed").getItem(k), F.col("_fields").getItem(k)).alias(k)
-          for k in ("title", "status", "privacy")],
-        "_typed", "_fields")
+        "page_no", "position", "offer_json", as_written(fields.getItem("offer_id")).try_cast("bigint").alias("offer_id"),
+        *[as_written(fields.getItem(k)).alias(k) for k in ("title", "status", "privacy")], "_fields")
 
 
 def offers_by_status(offers: DataFrame, statuses=KEPT_STATUSES) -> DataFrame:
@@ -59,12 +54,8 @@ def flatten_first_landing(offers: DataFrame) -> DataFrame:
     Absent, null or empty ``landings`` give ``''`` in all five; later landings are ignored.
     """
     first = F.get(json_array(F.col("_fields").getItem("landings")), 0)
-    with_first = offers.withColumns({"_landing": json_object(first), "_landing_text": json_text_map(first)})
-    landing_cols = [
-        F.when(F.col("_landing").isNull(), F.lit(""))
-        .otherwise(field_or_blank(F.col("_landing"), key, F.col("_landing_text")))
-        .alias(f"landing_{key}")
-        for key in LANDING_KEYS]
+    with_first = offers.withColumn("_landing", json_text_map(first))
+    landing_cols = [field_or_blank(F.col("_landing"), key).alias(f"landing_{key}") for key in LANDING_KEYS]
     return with_first.select(*[c for c in offers.columns], *landing_cols)
 
 
@@ -77,8 +68,8 @@ def _goals_text(cap_typed: Column, cap_fields: Column) -> Column:
             .when(kind.startswith("OBJECT"),
                   F.when(F.size(as_object) > 0, format_pairs(as_object, json_text_map(raw))).otherwise(F.lit("")))
             .when(kind.startswith("ARRAY"), F.when(F.size(json_array(raw)) > 0, raw).otherwise(F.lit("")))
-            .when((kind == "STRING") & (goals.cast("string") == ""), F.lit(""))
-            .when(kind == "STRING", F.to_json(goals))
+            .when((kind == "STRING") & (raw == ""), F.lit(""))
+            .when((kind == "STRING") & ~is_number(raw), F.to_json(goals))
             .otherwise(raw))
 
 
@@ -96,23 +87,25 @@ def _country_text(cap_typed: Column, cap_fields: Column) -> Column:
             .otherwise(raw))
 
 
-def explode_offer_caps(offers: DataFrame) -> DataFrame:
-    """One row per cap of each offer: ``page_no, offer_id`` and the nine ``caps_*`` text columns.
+def parse_caps(offers: DataFrame) -> DataFrame:
+    """One row per cap of each offer: ``page_no, offer_id`` and the cap's parsed fields, ``_cap`` and ``_cap_fields``.
 
     Offers with absent, null or empty caps produce no row.
     """
     caps = offers.select("page_no", "offer_id",
                          F.explode(json_array(F.col("_fields").getItem("caps"))).alias("_cap_json"))
-    caps = caps.select("page_no", "offer_id", json_object("_cap_json").alias("_cap"),
+    return caps.select("page_no", "offer_id", json_object("_cap_json").alias("_cap"),
                        json_text_map("_cap_json").alias("_cap_fields"))
+
+
+def explode_offer_caps(offers: DataFrame) -> DataFrame:
+    """One row per cap of each offer: ``page_no, offer_id`` and the nine ``caps_*`` text columns."""
     cap, fields = F.col("_cap"), F.col("_cap_fields")
-    scalar = [F.when(cap.isNull(), F.lit("")).otherwise(field_or_blank(cap, key, fields)).alias(f"caps_{key}")
-              for key in CAP_SCALAR_KEYS]
-    return caps.select(
-        "page_no", "offer_id", *scalar,
-        _goals_text(cap, fields).alias("caps_goals"),
-        _affiliates_text(fields).alias("caps_affiliates"),
-        _country_text(cap, fields).alias("caps_country"))
+    return parse_caps(offers).select(
+        "page_no", "offer_id", *[field_or_blank(fields, key).alias(f"caps_{key}") for key in CAP_SCALAR_KEYS],
+        as_written(_goals_text(cap, fields)).alias("caps_goals"),
+        as_written(_affiliates_text(fields)).alias("caps_affiliates"),
+        as_written(_country_text(cap, fields)).alias("caps_country"))
 
 
 def offer_snapshot_lines(flat: DataFrame) -> DataFrame:
@@ -122,7 +115,7 @@ def offer_snapshot_lines(flat: DataFrame) -> DataFrame:
     columns are appended as extra keys.
     """
     extra = F.to_json(F.struct(*[F.col(c) for c in LANDING_COLUMNS]), {"ignoreNullFields": "false"})
-    body = F.regexp_replace(F.col("offer_json"), r"\}\s*$", "")
+    body = F.regexp_replace(as_written(F.col("offer_json")), r"\}\s*$", "")
     separator = F.when(F.size(F.col("_fields")) > 0, F.lit(",")).otherwise(F.lit(""))
     return flat.select(F.concat(body, separator, F.substring(extra, 2, 1 << 30)).alias("value"))
 

@@ -92,11 +92,6 @@ def export_converting_report(inp: MarketingInputs, as_of: dt.date, export_date:
 REPORT_SCHEMA = mk.REPORT_DDL
 
 
-# Columns of the offer snapshot the report's offer lookup reads back.
-OFFER_SNAPSHOT_DDL = ("offer_id bigint, title string, status string, privacy string, landing_url_preview string, "
-                      "landing_id string, landing_title string, landing_type string, landing_url string")
-
-
 @dataclass
 class MarketingRun:
     """Outputs of one scheduled marketing run."""
@@ -119,12 +114,12 @@ def scheduled_marketing_refresh(clicks: DataFrame, conversions: DataFrame, affil
     4. Export the window's converting rows as one CSV named with ``as_of``.
     """
     from tidemark.operators.quality import lookup_key_audit
-    from tidemark.plans.offer_refresh import refresh_offer_dimensions
+    from tidemark.plans.offer_refresh import read_offer_snapshot, refresh_offer_dimensions
 
     spark = clicks.sparkSession
     root = root.rstrip("/")
     refreshed = refresh_offer_dimensions(offer_pages, f"{root}/offers", f"{root}/caps")
-    offers = spark.read.schema(OFFER_SNAPSHOT_DDL).json(refreshed.offers_path)
+    offers = read_offer_snapshot(spark, refreshed.offers_path)
     inp = MarketingInputs(clicks=clicks, conversions=conversions, affiliates=affiliates, advertisers=advertisers,
                           offers=offers, country_regions=country_regions)
     audit_path = f"{root}/lookup_key_audit"

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemark.functions.json_fields import as_written, mark_numbers
 from tidemark.operators import offers as of
 from tidemark.sinks.files import write_jsonl_snapshot, write_text_lines
 from tidemark.sources.offers import offer_elements, page_offer_counts
@@ -31,6 +33,14 @@ def offer_lookup_rows(pages: DataFrame) -> DataFrame:
     return kept_offers(pages).select(*of.OFFER_COLUMNS)
 
 
+def read_offer_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a written offer snapshot: typed offer columns and the flattened landing."""
+    lines = spark.read.text(path).select(*[F.lit(None).cast("int").alias(c) for c in ("page_no", "position")],
+                                         mark_numbers("value").alias("offer_json"))
+    return of.parse_offers(lines).select(*of.OFFER_COLUMNS, *[
+        as_written(F.col("_fields").getItem(c)).alias(c) for c in of.LANDING_COLUMNS])
+
+
 def caps_snapshot(pages: DataFrame) -> DataFrame:
     """One row per cap of each kept offer, cap fields rendered as text."""
     return of.explode_offer_caps(kept_offers(pages)).select("offer_id", *of.CAP_COLUMNS)

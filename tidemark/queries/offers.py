@@ -8,9 +8,7 @@ from tidemark.plans import offer_refresh as plan
 from tidemark.session import scratch_folder, use_utc
 from tidemark.sources.tables import read_table
 
-# Columns of the offer snapshot rows, and of the caps snapshot.
-OFFER_SNAPSHOT_DDL = ("offer_id bigint, title string, status string, privacy string, landing_url_preview string, "
-                      "landing_id string, landing_title string, landing_type string, landing_url string")
+# Columns of the caps snapshot.
 CAPS_SNAPSHOT_DDL = ("offer_id bigint, caps_period string, caps_type string, caps_value string, "
                      "caps_goal_type string, caps_affiliate_type string, caps_country_type string, "
                      "caps_goals string, caps_affiliates string, caps_country string")
@@ -25,7 +23,7 @@ def refresh_offer_dimensions(spark: SparkSession, data_dir: str, folder: str | N
     """Replace the offer and cap snapshots; return the offer snapshot's rows as written."""
     folder = folder or scratch_folder(spark, "offer-snapshots")
     result = plan.refresh_offer_dimensions(_pages(spark, data_dir), f"{folder}/offers", f"{folder}/caps")
-    return spark.read.schema(OFFER_SNAPSHOT_DDL).json(result.offers_path)
+    return plan.read_offer_snapshot(spark, result.offers_path)
 
 
 def offer_caps_snapshot(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.functions.columns import event_time, utc_date
+from tidemark.functions.json_fields import strict_objects
 
 CLICKSTREAM_TOPIC = "clickstream"
 WINDOW = "5 minutes"
@@ -29,19 +30,6 @@ ROCKSDB_STATE_STORE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
-# One JSON parse per message both reads the fields and tells objects from everything else: the parser
-# puts any text that is not a JSON object into this extra field instead of failing.
-UNPARSED = "_unparsed_text"
-PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": UNPARSED}
-EVENT_SCHEMA = ", ".join([f"{f} string" for f in schemas.CLICK_EVENT_FIELDS] + [f"{UNPARSED} string"])
-
-
-def json_object_fields(text: Column, schema: str) -> tuple[Column, Column]:
-    """Parse ``text`` once: the fields of ``schema`` and whether the text is valid UTF-8 holding a JSON object."""
-    parsed = F.from_json(text, schema, PARSE_OPTIONS)
-    is_object = F.coalesce(F.is_valid_utf8(text) & parsed.isNotNull() & parsed.getField(UNPARSED).isNull(),
-                           F.lit(False))
-    return parsed, is_object
 EVENT_COLUMNS = ["partition", "offset", *schemas.CLICK_EVENT_FIELDS, "event_timestamp"]
 
 
@@ -56,15 +44,12 @@ def classify_clickstream(records: DataFrame, topic: str = CLICKSTREAM_TOPIC) ->
     Event times are zone-less text read in the session time zone, so sessions running these jobs are
     pinned to UTC (:func:`tidemark.session.use_utc`; the job starters do it).
 
-    ``problem`` is ``malformed`` for a null value, invalid UTF-8 or text that is not a JSON object, and
+    ``problem`` is ``malformed`` for a null value, invalid UTF-8 or text that is not exactly one JSON object, and
     ``bad_timestamp`` when the object's ``timestamp`` is absent, empty or not a zone-less ISO date-time.
     """
-    fields, is_object = json_object_fields(_text(F.col("value")), EVENT_SCHEMA)
-    out = (records.where(F.col("topic") == topic)
-           .select("partition", "offset", "value", is_object.alias("_is_object"), fields.alias("_event")))
-    out = out.select("partition", "offset", "value", "_is_object",
-                     *[F.when(F.col("_is_object"), F.col("_event").getField(f)).alias(f)
-                       for f in schemas.CLICK_EVENT_FIELDS])
+    # The broker's timestamp makes way for the event's own field of that name.
+    broker = records.where(F.col("topic") == topic).select("partition", "offset", "value")
+    out = strict_objects(broker, _text(F.col("value")), schemas.CLICK_EVENT_FIELDS)
     out = out.withColumn("event_timestamp", event_time("timestamp"))
     problem = (F.when(~F.col("_is_object"), F.lit("malformed"))
                .when(F.col("event_timestamp").isNull(), F.lit("bad_timestamp")))

@@ -11,20 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import schemas
-from tidemark.streaming.clickstream import UNPARSED, json_object_fields
+from tidemark.functions.json_fields import strict_objects
 
 LOG_TOPIC = "app-logs"
 # Severities the monitor counts (exact, case-sensitive); other levels are ignored.
 LEVELS = ("INFO", "WARN", "ERROR")
-LOG_SCHEMA = ", ".join([f"{f} string" for f in schemas.LOG_EVENT_FIELDS] + [f"{UNPARSED} string"])
 
 
 def parse_app_logs(records: DataFrame, topic: str = LOG_TOPIC) -> DataFrame:
     """``partition, offset, timestamp, level, message`` of records holding a UTF-8 JSON object."""
-    fields, is_object = json_object_fields(F.col("value").cast("string"), LOG_SCHEMA)
-    parsed = records.where(F.col("topic") == topic).select("partition", "offset", is_object.alias("_ok"),
-                                                           fields.alias("_log")).where("_ok")
-    return parsed.select("partition", "offset", *[F.col("_log").getField(f).alias(f) for f in schemas.LOG_EVENT_FIELDS])
+    broker = records.where(F.col("topic") == topic).select("partition", "offset", "value")
+    parsed = strict_objects(broker, F.col("value").cast("string"), schemas.LOG_EVENT_FIELDS)
+    return parsed.where("_is_object").select("partition", "offset", *schemas.LOG_EVENT_FIELDS)
 
 
 def level_counts(logs: DataFrame) -> DataFrame:
