@@ -35,3 +35,16 @@ def test_stream_jobs_once(spark, data_root, scratch):
     logs = main(["log-monitor", "--data", data, "--out", os.path.join(scratch, "logs"), "--records-glob",
                  "stream_messages.parquet", "--once"])
     assert spark.read.parquet(logs["counts"]).count() == 1
+
+
+def test_store_file_job_loads_once(spark, data_root, scratch):
+    args = ["store-files", "--data", os.path.join(data_root, "sf0.001"), "--out", scratch]
+    assert main(args)["deliveries_loaded"] > 0
+    assert main(args)["deliveries_loaded"] == 0
+
+
+def test_profile_and_routing_jobs_once(spark, data_root, scratch):
+    source = ["--data", os.path.join(data_root, "sf0.001"), "--records-glob", "stream_messages.parquet", "--once"]
+    assert main(["user-profiles", "--out", f"{scratch}/users", *source])["users"] > 0
+    outputs = main(["event-routing", "--out", f"{scratch}/routed", *source])
+    assert all(spark.read.parquet(path).count() > 0 for path in outputs.values())

@@ -108,11 +108,36 @@ def _log_monitor(spark: SparkSession, args) -> dict:
     trigger = {"availableNow": True} if args.once else jobs.DEPLOYED_TRIGGER
     query = jobs.start_log_monitor(_records(spark, args), f"{args.out}/level_counts", f"{args.out}/checkpoint",
                                    trigger)
-    if args.once:
+    _run_stream(query, args.once)
+    return {"counts": f"{args.out}/level_counts"}
+
+
+def _run_stream(query, once: bool) -> None:
+    from tidemark.streaming import jobs
+
+    if once:
         jobs.await_all([query])
     else:
         jobs.await_any_failure([query])
-    return {"counts": f"{args.out}/level_counts"}
+
+
+def _user_profiles(spark: SparkSession, args) -> dict:
+    from tidemark.streaming import jobs, keyed_outputs
+
+    trigger = {"availableNow": True} if args.once else jobs.DEPLOYED_TRIGGER
+    out = f"{args.out}/profiles"
+    _run_stream(keyed_outputs.start_user_profiles(_records(spark, args), out, f"{args.out}/checkpoint", trigger), args.once)
+    return {"profiles": out, "users": keyed_outputs.read_user_profiles(spark, out).count()}
+
+
+def _event_routing(spark: SparkSession, args) -> dict:
+    from tidemark.streaming import jobs, keyed_outputs
+
+    trigger = {"availableNow": True} if args.once else jobs.DEPLOYED_TRIGGER
+    _run_stream(keyed_outputs.start_event_routing(_records(spark, args), args.out, f"{args.out}/checkpoint", trigger),
+                args.once)
+    return {route: f"{args.out}/messages/route={route}"
+            for route in (keyed_outputs.ON_TIME, keyed_outputs.LATE, keyed_outputs.DEAD_LETTER)}
 
 
 JOBS = {
@@ -123,6 +148,8 @@ JOBS = {
     "store-files": _store_files,
     "clickstream": _clickstream,
     "log-monitor": _log_monitor,
+    "user-profiles": _user_profiles,
+    "event-routing": _event_routing,
 }
 
 

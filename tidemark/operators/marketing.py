@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import UNIQUE_FLAG, full_name, on_dates, trailing_dates, utc_date
@@ -67,9 +67,14 @@ def trailing_window(ts_col: str, as_of: dt.date, days: int = 7):
     return on_dates(ts_col, first, last)
 
 
+def valid_clicks(clicks: DataFrame, in_window: Column) -> DataFrame:
+    """Clicks with a click id for which ``in_window`` holds; repeats are kept."""
+    return clicks.where(F.col("click_id").isNotNull() & in_window)
+
+
 def window_clicks(clicks: DataFrame, as_of: dt.date, days: int = 7) -> DataFrame:
     """Clicks with a click id created inside the trailing window; repeats are kept."""
-    return clicks.where(F.col("click_id").isNotNull() & trailing_window("created_datetime", as_of, days))
+    return valid_clicks(clicks, trailing_window("created_datetime", as_of, days))
 
 
 def latest_conversions(conversions: DataFrame) -> DataFrame:
@@ -80,14 +85,18 @@ def latest_conversions(conversions: DataFrame) -> DataFrame:
 
 
 def window_conversions(conversions: DataFrame, as_of: dt.date, days: int = 7) -> DataFrame:
-    """Newest conversion versions whose own creation date is inside the trailing window.
+    """Newest conversion versions whose own creation date is inside the trailing window."""
+    return newest_conversions(conversions, trailing_window("created_datetime", as_of, days))
+
+
+def newest_conversions(conversions: DataFrame, in_window: Column) -> DataFrame:
+    """Newest conversion versions for which ``in_window``, a test of their creation time, holds.
 
     De-duplication comes first and the date test applies to the chosen version only. Only ids with at
     least one version created in the window can qualify, so the full history is first cut to those ids
     with a semi-join (its build side is the window's ids, so the shuffle of the history shrinks to the
     ids that matter); the null-id group is handled on its own path because nulls never join.
     """
-    in_window = trailing_window("created_datetime", as_of, days)
     # One entry per id: a smaller broadcast, or for a shuffle join the partitioning the join needs anyway.
     window_ids = (conversions.where(in_window & F.col("conversion_id").isNotNull())
                   .select("conversion_id").distinct())
@@ -120,23 +129,39 @@ def enrich_traffic(df: DataFrame, affiliates: DataFrame, advertisers: DataFrame,
 
     Unmatched rows keep nulls; a lookup key present k times yields k rows, one per match.
     """
+    return describe_traffic(df.withColumn("datestamp", utc_date("created_datetime")), affiliates, advertisers, offers)
+
+
+def describe_traffic(df: DataFrame, affiliates: DataFrame, advertisers: DataFrame, offers: DataFrame) -> DataFrame:
+    """The three left lookups of :func:`enrich_traffic`, for dated rows or counts."""
     aff = affiliate_lookup(affiliates)
     adv = advertiser_lookup(advertisers)
     off = offer_lookup(offers)
-    out = (df.withColumn("datestamp", utc_date("created_datetime"))
-           .join(aff, F.col("affiliate_id") == F.col("_affiliate_key"), "left")
+    out = (df.join(aff, F.col("affiliate_id") == F.col("_affiliate_key"), "left")
            .join(adv, F.col("advertiser_id") == F.col("_advertiser_key"), "left")
            .join(off, F.col("offer_id") == F.col("_offer_key"), "left"))
     return out.drop("_affiliate_key", "_advertiser_key", "_offer_key")
 
 
-def click_metrics(enriched_clicks: DataFrame) -> DataFrame:
-    """Per grain: ``click_count`` (rows) and ``host_count`` (rows whose ``uniq`` is exactly ``'true'``)."""
-    return enriched_clicks.groupBy(*GRAIN).agg(
+# The click columns that the report's grain is made of, before their ids are described.
+CLICK_KEYS = ["datestamp", "affiliate_id", "advertiser_id", "offer_id", "country", "sub5", "sub6", "os", "os_version"]
+
+
+def count_clicks(clicks: DataFrame) -> DataFrame:
+    """``click_count`` (rows) and ``host_count`` (rows whose ``uniq`` is exactly ``'true'``) per :data:`CLICK_KEYS`.
+
+    Counting comes before the lookups, so those join a few counts instead of every click.
+    """
+    return clicks.withColumn("datestamp", utc_date("created_datetime")).groupBy(*CLICK_KEYS).agg(
         F.count(F.lit(1)).alias("click_count"),
         F.count_if(F.col("uniq") == F.lit(UNIQUE_FLAG)).alias("host_count"))
 
 
+def click_metrics(described_counts: DataFrame) -> DataFrame:
+    """Clicks and unique clicks per grain, from described :func:`count_clicks`."""
+    return described_counts.groupBy(*GRAIN).agg(*[F.sum(m).alias(m) for m in CLICK_MEASURES])
+
+
 def conversion_metrics(enriched_conversions: DataFrame) -> DataFrame:
     """Per grain: money sums over all statuses, confirmed and declined revenue, and conversion counts.
 
@@ -246,3 +271,65 @@ def slice_report(report: DataFrame, date_from: dt.date, date_to: dt.date, countr
         kept = [v for v in values if v is not None]
         out = out.where(F.col(column).isin(kept)) if kept else out.where(F.lit(False))
     return out
+
+
+def stale_report_dates(conversions: DataFrame, days: int = 7) -> DataFrame:
+    """Dates whose confirmed conversions or revenue changed after the trailing window had covered them for the last time.
+
+    ``reported_*`` is what was known then: each conversion's newest version of those updated by the end of the window's
+    last day. ``current_*`` is what its newest version says now. Versions are first reduced to the newest of each
+    conversion and update date. What was known of a conversion only matters for dates on which a version of it was created,
+    so it is worked out for those dates alone.
+    """
+    updated = F.coalesce(utc_date("updated_datetime"), F.make_date(F.lit(1), F.lit(1), F.lit(1)))
+    version = F.struct(*_LATEST_ORDER)  # compares as the order in latest_conversions: nulls rank lowest
+    known = conversions.where("conversion_id IS NOT NULL").groupBy("conversion_id", updated.alias("_updated")).agg(
+        F.max(version).alias("_version"), F.collect_set(utc_date("created_datetime")).alias("_created"))
+    dates = known.select("conversion_id", F.explode("_created").alias("datestamp")).distinct()
+    seen = F.when(F.date_diff("_updated", "datestamp") <= days, F.col("_version"))
+    states = known.join(dates, "conversion_id").groupBy("conversion_id", "datestamp").agg(
+        F.max(seen).alias("reported"), F.max("_version").alias("current"))
+
+    def measured(state: str) -> list[Column]:
+        counts = ((utc_date(F.col(f"{state}.created_datetime")) == F.col("datestamp"))
+                  & (F.col(f"{state}.status") == CONFIRMED))
+        revenue = F.coalesce(F.sum(F.when(counts, F.col(f"{state}.income"))), F.lit(0))
+        return [F.count_if(counts).alias(f"{state}_conversions"), revenue.cast(MONEY_TYPE).alias(f"{state}_revenue")]
+
+    totals = states.groupBy("datestamp").agg(*measured("reported"), *measured("current"))
+    changed = totals.where("reported_conversions != current_conversions OR reported_revenue != current_revenue")
+    return changed.select("datestamp", "reported_conversions", "current_conversions", "reported_revenue", "current_revenue")
+
+
+# Conversions are traced to clicks that are equal in all of these; null equals null.
+TRACE_KEYS = ["advertiser_id", "affiliate_id", "offer_id", "country", "sub5", "sub6", "os", "os_version"]
+
+
+def trace_conversions(conversions: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Each conversion's newest version with the newest equal click that is not later than its creation.
+
+    Clicks and conversions are laid out in time within each key and date, where a conversion takes the last click before it.
+    The last click of every date is carried on to later dates, so a busy key is split by date and no click is too old.
+    """
+    latest = latest_conversions(conversions.where("conversion_id IS NOT NULL"))
+    latest = latest.select(*TRACE_KEYS, "conversion_id", "status", F.col("created_datetime").alias("at"))
+    click = F.struct(F.col("created_datetime").alias("clicked_at"), "click_id")
+    candidates = clicks.where("click_id IS NOT NULL AND created_datetime IS NOT NULL").select(
+        *TRACE_KEYS, F.col("created_datetime").alias("at"), click.alias("click"))
+    rows = latest.unionByName(candidates, allowMissingColumns=True).withColumn("_date", utc_date("at"))
+
+    by_date = rows.groupBy(*TRACE_KEYS, "_date").agg(F.max("click").alias("click"))
+    dates_before = Window.partitionBy(*TRACE_KEYS).orderBy("_date").rowsBetween(Window.unboundedPreceding, -1)
+    carried = by_date.select(*TRACE_KEYS, "_date", F.last("click", ignorenulls=True).over(dates_before).alias("click"))
+    carried = carried.where("click IS NOT NULL AND _date IS NOT NULL").select(
+        *TRACE_KEYS, "_date", "click", F.col("_date").cast("timestamp").alias("at"), F.lit(0).alias("_kind"))
+
+    rows = rows.withColumn("_kind", F.when(F.col("conversion_id").isNull(), 1).otherwise(2))
+    so_far = (Window.partitionBy(*TRACE_KEYS, "_date").orderBy("at", "_kind", "click.click_id")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    traced = rows.unionByName(carried, allowMissingColumns=True).withColumn(
+        "_found", F.when(F.col("at").isNotNull(), F.last("click", ignorenulls=True).over(so_far)))
+    seconds = (F.unix_micros("at") - F.unix_micros("_found.clicked_at")) / F.lit(1_000_000.0)
+    return traced.where("_kind = 2").select(
+        "conversion_id", "affiliate_id", "offer_id", "status", F.col("at").alias("converted_at"), "_found.click_id",
+        "_found.clicked_at", seconds.alias("seconds_to_convert"))

@@ -8,9 +8,13 @@ per row.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import utc_midnight
 from tidemark.functions.json_fields import (as_written, field_or_blank, format_pairs, is_number, json_array, json_object,
                                             json_text_map, variant_kind)
 
@@ -25,6 +29,7 @@ CAP_SCALAR_KEYS = ("period", "type", "value", "goal_type", "affiliate_type", "co
 
 OFFER_COLUMNS = ["offer_id", "title", "status", "privacy"]
 LANDING_COLUMNS = [f"landing_{k}" for k in LANDING_KEYS]
+USED_TYPE = "decimal(28,2)"
 CAP_COLUMNS = [f"caps_{k}" for k in CAP_SCALAR_KEYS] + ["caps_goals", "caps_affiliates", "caps_country"]
 
 
@@ -139,3 +144,63 @@ def ingest_counts(pages_read: DataFrame, kept: DataFrame, caps: DataFrame) -> Da
         F.coalesce(F.sum("offers_kept"), F.lit(0)).cast("bigint").alias("offers_kept"),
         F.coalesce(F.sum("caps_produced"), F.lit(0)).cast("bigint").alias("caps_produced"))
     return per_page.unionByName(total)
+
+
+# What a cap counts, and how much of the past: the periods that hold one date lie in one another only in part (a week can
+# begin in the month before), so traffic is summed for each.
+CAP_TYPES = ("clicks", "conversions", "budget")
+CAP_PERIODS = ("day", "week", "month", "all")
+
+
+def period_traffic(clicks: DataFrame, latest_conversions: DataFrame, as_of: dt.date) -> DataFrame:
+    """Clicks, confirmed conversions and their payouts up to ``as_of``, per offer, affiliate, country, type and period.
+
+    ``used`` has one row for each, so that caps are compared with a few sums and never with clicks.
+    """
+    starts = {"day": as_of, "week": as_of - dt.timedelta(days=as_of.weekday()), "month": as_of.replace(day=1)}
+    created = F.col("created_datetime")
+    until = created < F.lit(utc_midnight(as_of + dt.timedelta(days=1)))
+    keys = ["offer_id", "affiliate_id", "country"]
+
+    def sums(rows: DataFrame, kind: str, amount: Column) -> DataFrame:
+        amount = amount.cast(USED_TYPE)
+        totals = [F.sum(F.when(created >= F.lit(utc_midnight(starts[p])), amount) if p in starts else amount).alias(p)
+                  for p in CAP_PERIODS]
+        per_key = rows.where(until).groupBy(*keys).agg(*totals)
+        return per_key.select(*keys, F.lit(kind).alias("type"),
+                              F.explode(F.create_map(*[x for p in CAP_PERIODS for x in (F.lit(p), F.col(p))])).alias("period", "used"))
+
+    confirmed = latest_conversions.where(F.col("status") == "confirmed")
+    parts = [sums(clicks.where(F.col("click_id").isNotNull()), "clicks", F.lit(1)), sums(confirmed, "conversions", F.lit(1)),
+             sums(confirmed, "budget", F.col("payouts"))]
+    return reduce(DataFrame.unionByName, parts).where("used IS NOT NULL")
+
+
+def cap_usage(offers: DataFrame, traffic: DataFrame) -> DataFrame:
+    """Each numeric cap of ``offers`` with what :func:`period_traffic` used of it; a cap without traffic used 0.
+
+    A cap that names affiliates or countries only counts theirs. Equal caps of an offer are one.
+    """
+    cap, fields = F.col("_cap"), F.col("_cap_fields")
+    country = fields.getItem("country")
+    listed = variant_kind(cap.getItem("country")).startswith("ARRAY")
+    caps = parse_caps(offers).where(is_number(fields.getItem("value"))).select(
+        "offer_id", fields.getItem("type").alias("caps_type"), fields.getItem("period").alias("caps_period"),
+        as_written(fields.getItem("value")).cast("double").alias("caps_value"),
+        as_written(_affiliates_text(fields)).alias("caps_affiliates"),
+        as_written(_country_text(cap, fields)).alias("caps_country"),
+        F.transform(json_array(fields.getItem("affiliates")), lambda a: as_written(a).try_cast("bigint")).alias("_affiliates"),
+        F.when(listed, json_array(country)).when(country != "", F.array(country)).alias("_countries"))
+    caps = caps.where(F.col("caps_type").isin(*CAP_TYPES) & F.col("caps_period").isin(*CAP_PERIODS)).distinct()
+
+    def allowed(names: str, value: str) -> Column:
+        return F.coalesce(F.size(names) <= 0, F.lit(True)) | F.coalesce(F.array_contains(names, F.col(value)), F.lit(False))
+
+    traffic = traffic.withColumnRenamed("offer_id", "_offer")
+    matches = ((F.col("offer_id") == F.col("_offer")) & (F.col("caps_type") == F.col("type"))
+               & (F.col("caps_period") == F.col("period")) & allowed("_affiliates", "affiliate_id")
+               & allowed("_countries", "country"))
+    shown = ["offer_id", "caps_type", "caps_period", "caps_value", "caps_affiliates", "caps_country"]
+    used = caps.join(traffic, matches, "left").groupBy(*shown).agg(
+        F.coalesce(F.sum("used"), F.lit(0)).cast(USED_TYPE).alias("used"))
+    return used.withColumn("is_reached", F.col("used").cast("double") >= F.col("caps_value"))

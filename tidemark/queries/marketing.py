@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import dashboard as dash
 from tidemark.operators import marketing as mk
+from tidemark.operators import offers as offer_rules
 from tidemark.operators.quality import lookup_key_audit as audit_lookup_keys
 from tidemark.plans import marketing_report as plan
-from tidemark.plans.offer_refresh import offer_lookup_rows
+from tidemark.plans.offer_refresh import kept_offers, offer_lookup_rows
 from tidemark.session import scratch_folder, use_utc
 from tidemark.sources.tables import read_table
 
@@ -35,6 +36,8 @@ KPI_RULES = (
     ("clicks", 1, None),
 )
 PERIOD_LAG_DAYS = 1
+# Default date on which offer caps are checked.
+CAPS_AS_OF = dt.date(2026, 12, 31)
 
 
 def marketing_inputs(spark: SparkSession, data_dir: str) -> plan.MarketingInputs:
@@ -115,22 +118,23 @@ def export_converting_report(spark: SparkSession, data_dir: str, as_of: dt.date
                              export_date: dt.date = AS_OF, folder: str | None = None) -> DataFrame:
     """Export converting rows as one dated CSV and return its records read back as text."""
     folder = folder or scratch_folder(spark, "converting-export")
-    _, records = plan.export_converting_report(marketing_inputs(spark, data_dir), as_of, export_date, folder)
+    _, records = plan.export_converting_report(daily_traffic_report(spark, data_dir, as_of), as_of, export_date, folder)
     return records
 
 
 def team_scoped_report(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
                        granted=TEAM_AFFILIATES) -> DataFrame:
     """Report rows of the affiliates granted to a team."""
-    return mk.team_scoped_rows(daily_traffic_report(spark, data_dir, as_of), list(granted))
+    return plan.daily_traffic_report(marketing_inputs(spark, data_dir), as_of,
+                                     lambda rows: mk.team_scoped_rows(rows, list(granted)))
 
 
 def slice_report(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, date_from: dt.date = SLICE_FROM,
                  date_to: dt.date = SLICE_TO, countries=SLICE_COUNTRIES, offer_ids=None,
                  affiliate_ids=None) -> DataFrame:
     """Dashboard slice of the report by date range, countries, offers and affiliates."""
-    return mk.slice_report(daily_traffic_report(spark, data_dir, as_of), date_from, date_to, countries, offer_ids,
-                           affiliate_ids)
+    return plan.daily_traffic_report(marketing_inputs(spark, data_dir), as_of, lambda rows: mk.slice_report(
+        rows, date_from, date_to, countries, offer_ids, affiliate_ids))
 
 
 def daily_performance(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -188,3 +192,26 @@ def scheduled_marketing_refresh(spark: SparkSession, data_dir: str, as_of: dt.da
                                                read("advertisers"), read("offer_pages"), read("country_regions"),
                                                day, root)
     return plan.read_report_store(spark, run.store)
+
+
+def restate_stale_report_dates(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
+                               store: str | None = None) -> DataFrame:
+    """Refresh the stored report for ``as_of``, then recompute older dates whose conversions changed; returns those dates."""
+    inp = marketing_inputs(spark, data_dir)
+    store = store or scratch_folder(spark, "report-store")
+    plan.refresh_report_window(inp, as_of, store)
+    return plan.restate_stale_dates(inp, store)
+
+
+def trace_conversions_to_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversion with the click that led to it and the time between them."""
+    use_utc(spark)
+    return mk.trace_conversions(read_table(spark, data_dir, "conversion_log"), read_table(spark, data_dir, "click_log"))
+
+
+def offer_cap_usage(spark: SparkSession, data_dir: str, as_of: dt.date = CAPS_AS_OF) -> DataFrame:
+    """Every cap of the kept offers with its traffic so far in its period."""
+    use_utc(spark)
+    traffic = offer_rules.period_traffic(read_table(spark, data_dir, "click_log"),
+                                         mk.latest_conversions(read_table(spark, data_dir, "conversion_log")), as_of)
+    return offer_rules.cap_usage(kept_offers(read_table(spark, data_dir, "offer_pages")), traffic)

@@ -18,7 +18,7 @@ from tidemark.session import scratch_folder, use_utc
 from tidemark.sources.messages import record_table_stream
 from tidemark.sources.tables import read_table
 from tidemark.streaming import clickstream as cs
-from tidemark.streaming import jobs
+from tidemark.streaming import jobs, keyed_outputs
 from tidemark.streaming import logs
 
 RUN_ONCE = {"availableNow": True}
@@ -197,3 +197,25 @@ def log_level_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     query = jobs.start_log_monitor(_records(spark, data_dir), f"{folder}/counts", f"{folder}/checkpoint", RUN_ONCE)
     jobs.await_all([query])
     return spark.read.schema("info bigint, warn bigint, error bigint").parquet(f"{folder}/counts")
+
+
+def keep_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the profile job over the whole topic; return the stored profiles, one row per user."""
+    folder = scratch_folder(spark, "user-profiles")
+    query = keyed_outputs.start_user_profiles(_records(spark, data_dir), f"{folder}/profiles", f"{folder}/checkpoint", RUN_ONCE)
+    jobs.await_all([query])
+    return keyed_outputs.read_user_profiles(spark, f"{folder}/profiles")
+
+
+def route_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the routing job over the whole topic; return the events that came after their window had closed."""
+    folder = scratch_folder(spark, "routed-events")
+    query = keyed_outputs.start_event_routing(_records(spark, data_dir), f"{folder}/out", f"{folder}/checkpoint", RUN_ONCE)
+    jobs.await_all([query])
+    return keyed_outputs.read_routed(spark, f"{folder}/out", keyed_outputs.LATE).select(
+        "partition", "offset", "event_id", "user_id", "url", "device", "event_timestamp", "window_start", "watermark")
+
+
+def page_transitions(spark: SparkSession, data_dir: str, gap: str = cs.SESSION_GAP) -> DataFrame:
+    """How often users go from one page to the next within ``gap``."""
+    return cs.page_transitions(cs.valid_events(_batch_records(spark, data_dir)), gap)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a production session should carry: adaptive execution re-plans joins and partition counts
 # from real shuffle sizes and splits skewed join partitions; the broadcast threshold is the size check
@@ -76,3 +76,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path under the shared checkpoint folder, named after its purpose."""
     return f"{checkpoint_root(spark)}/tidemark-work/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpoint_table(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to a new scratch folder and read back, so later steps don't compute it again."""
+    folder = scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

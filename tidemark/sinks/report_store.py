@@ -26,21 +26,25 @@ def _dates(first: dt.date, last: dt.date) -> list[dt.date]:
 
 
 def refresh_window(new_rows: DataFrame, store: str, first: dt.date, last: dt.date) -> None:
-    """Replace the dates ``first`` .. ``last`` of ``store`` with ``new_rows`` (rows outside are ignored).
+    """Replace the dates ``first`` .. ``last`` of ``store`` with ``new_rows`` (rows outside are ignored)."""
+    refresh_dates(new_rows.where(F.col(DATE_COLUMN).between(F.lit(first), F.lit(last))), store, _dates(first, last))
 
-    One write replaces every window date that has new rows (dynamic partition overwrite) and observes
-    which dates those were; each window date without new rows is then overwritten with nothing, which
-    clears what an earlier run stored there.
+
+def refresh_dates(in_window: DataFrame, store: str, dates: list[dt.date]) -> None:
+    """Replace ``dates`` of ``store`` with the rows ``in_window``, which has no others.
+
+    One write replaces every date that has new rows (dynamic partition overwrite) and observes which dates
+    those were; each date without new rows is then overwritten with nothing, which clears what an earlier
+    run stored there.
     """
     store = store.rstrip("/")
-    in_window = new_rows.where(F.col(DATE_COLUMN).between(F.lit(first), F.lit(last)))
     written = Observation("report_window_dates")
     observed = in_window.observe(written, F.collect_set(DATE_COLUMN).alias("dates"))
     (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(DATE_COLUMN).parquet(store))
     present = set(written.get["dates"] or [])
-    empty = new_rows.where(F.lit(False)).drop(DATE_COLUMN)
-    for day in _dates(first, last):
+    empty = in_window.where(F.lit(False)).drop(DATE_COLUMN)
+    for day in dates:
         if day not in present:
             empty.write.mode("overwrite").parquet(f"{store}/{DATE_COLUMN}={day.isoformat()}")
 

@@ -12,7 +12,7 @@ state store (RocksDB is recommended, see :data:`ROCKSDB_STATE_STORE`) and is evi
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark import schemas
@@ -23,6 +23,7 @@ CLICKSTREAM_TOPIC = "clickstream"
 WINDOW = "5 minutes"
 WATERMARK = "10 minutes"
 SESSION_GAP = "30 minutes"
+STRETCH_GAPS = 16  # gaps in a stretch of a user's events
 
 # Session setting for large keyed state (set before a query first starts; its checkpoint keeps it).
 ROCKSDB_STATE_STORE = {
@@ -38,9 +39,16 @@ def _text(value: Column) -> Column:
     return value.cast("string")
 
 
-def classify_clickstream(records: DataFrame, topic: str = CLICKSTREAM_TOPIC) -> DataFrame:
+def interval_micros(length: str) -> Column:
+    """An interval such as ``5 minutes`` in microseconds."""
+    return F.unix_micros(F.timestamp_seconds(F.lit(0)) + F.expr(f"INTERVAL {length}"))
+
+
+def classify_clickstream(records: DataFrame, topic: str = CLICKSTREAM_TOPIC, keep: tuple[str, ...] = ()) -> DataFrame:
     """Records of ``topic`` with their decoded fields and a ``problem`` column (null for a valid event).
 
+    Further columns of the records named in ``keep`` stay.
+
     Event times are zone-less text read in the session time zone, so sessions running these jobs are
     pinned to UTC (:func:`tidemark.session.use_utc`; the job starters do it).
 
@@ -48,7 +56,7 @@ def classify_clickstream(records: DataFrame, topic: str = CLICKSTREAM_TOPIC) ->
     ``bad_timestamp`` when the object's ``timestamp`` is absent, empty or not a zone-less ISO date-time.
     """
     # The broker's timestamp makes way for the event's own field of that name.
-    broker = records.where(F.col("topic") == topic).select("partition", "offset", "value")
+    broker = records.where(F.col("topic") == topic).select("partition", "offset", "value", *keep)
     out = strict_objects(broker, _text(F.col("value")), schemas.CLICK_EVENT_FIELDS)
     out = out.withColumn("event_timestamp", event_time("timestamp"))
     problem = (F.when(~F.col("_is_object"), F.lit("malformed"))
@@ -129,6 +137,48 @@ def user_sessions(events: DataFrame, gap: str = SESSION_GAP, watermark: str = WA
                            duration.cast("double").alias("duration_seconds"))
 
 
+def user_profiles(events: DataFrame) -> DataFrame:
+    """One engagement row per user over all events so far. No event is too late, so there is no watermark.
+
+    The state of a user is a few values and the dates on which the user was active.
+    """
+    newest = F.max(F.struct("event_timestamp", "partition", "offset", "url"))
+    return events.where("user_id IS NOT NULL").groupBy("user_id").agg(
+        F.min("event_timestamp").alias("first_seen"), F.max("event_timestamp").alias("last_seen"),
+        F.count(F.lit(1)).alias("events"),
+        F.size(F.collect_set(utc_date("event_timestamp"))).cast("bigint").alias("active_days"),
+        newest.getField("url").alias("last_url"))
+
+
+def page_transitions(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
+    """How often users go from one page to the next within ``gap``, and each next page's share of the moves from a page.
+
+    Messages of one event id count once, the earliest. Each user's events are cut into stretches of time, so that a very
+    active user does not end up in one task. Events soon after a stretch begins are also shown to the stretch before it,
+    where they can only end a step.
+    """
+    order = ["event_timestamp", "partition", "offset"]
+    own_id = F.when(F.col("event_id").isNull(), F.struct("partition", "offset"))
+    first = F.row_number().over(Window.partitionBy("event_id", own_id).orderBy(*order))
+    visits = (events.where("event_timestamp IS NOT NULL AND user_id IS NOT NULL").withColumn("_copy", first)
+              .where("_copy = 1").select("user_id", "url", *order))
+
+    gap_micros = interval_micros(gap)
+    length = gap_micros * STRETCH_GAPS
+    at = F.unix_micros("event_timestamp")
+    stretch = F.floor(at / length)
+    shown = F.when(at - stretch * length <= gap_micros, F.array(stretch, stretch - 1)).otherwise(F.array(stretch))
+    placed = visits.select("*", at.alias("_at"), stretch.alias("_home"), F.explode(shown).alias("_stretch"))
+    following = Window.partitionBy("user_id", "_stretch").orderBy(*order)
+    steps = placed.select("user_id", "_home", "_stretch", F.col("url").alias("from_url"), "_at",
+                          F.lead("url").over(following).alias("to_url"), F.lead("_at").over(following).alias("_next"))
+    steps = steps.where((F.col("_home") == F.col("_stretch")) & (F.col("_next") - F.col("_at") <= gap_micros))
+    moves = (steps.groupBy("from_url", "to_url", "user_id").agg(F.count(F.lit(1)).alias("moves"))
+             .groupBy("from_url", "to_url").agg(F.sum("moves").alias("moves"), F.count(F.lit(1)).alias("users")))
+    total = F.sum("moves").over(Window.partitionBy("from_url"))
+    return moves.select("from_url", "to_url", "moves", "users", (F.col("moves") * 100 / total).alias("share_pct"))
+
+
 def to_parquet_rows(events: DataFrame) -> DataFrame:
     """Valid events in their typed landing shape, with the UTC event date used for partitioning."""
     return events.select("partition", "offset", "event_id", "user_id", "url", "action", "session_id", "device",

@@ -83,6 +83,15 @@ def start_append_json(df: DataFrame, path: str, checkpoint: str, trigger: dict,
         return writer.start(path)
 
 
+def start_batches(df: DataFrame, store: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict,
+                  mode: str, settings: dict | None = None) -> StreamingQuery:
+    """Hand every micro-batch and its number to ``store``, which must leave the same result when a batch is repeated."""
+    writer = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(store)
+              .trigger(**trigger))
+    with _start_settings(df.sparkSession, state_partitions_default(df.sparkSession), settings):
+        return writer.start()
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for every query to stop; if any failed, stop the rest and raise its error."""
     failure = None
@@ -143,13 +152,16 @@ def start_clickstream_counts(records: Callable[[], DataFrame], out: str, checkpo
     ``settings`` are session settings the queries start with, for instance
     :data:`tidemark.streaming.clickstream.ROCKSDB_STATE_STORE` for large keyed state.
     """
-    use_utc(records().sparkSession)
+    spark = records().sparkSession
+    use_utc(spark)
+    # The three run at the same time, so each takes its part of the session's partitions.
+    partitions = -(-state_partitions_default(spark) // len(CLICKSTREAM_COUNTS))
     queries, outputs = [], {}
     for kind, (operator, _, _) in CLICKSTREAM_COUNTS.items():
         counts = operator(cs.valid_events(records()))
         path = f"{out}/{kind}_counts"
         queries.append(start_append_json(counts, path, f"{checkpoints}/{kind}_counts", trigger, None,
-                                         settings=settings))
+                                         state_partitions=partitions, settings=settings))
         outputs[kind] = path
     return ClickstreamJob(queries, outputs)
 
@@ -193,15 +205,11 @@ def start_log_monitor(records: Callable[[], DataFrame], out: str, checkpoint: st
     """Running INFO/WARN/ERROR counts, re-emitted complete on every update into ``out`` (replaced each batch)."""
     use_utc(records().sparkSession)
     counts = logs.level_counts(logs.parse_app_logs(records()))
-    spark = counts.sparkSession
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out)
 
-    writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .foreachBatch(publish).trigger(**trigger))
-    with _start_settings(spark, state_partitions_default(spark)):
-        return writer.start()
+    return start_batches(counts, publish, checkpoint, trigger, "complete")
 
 
 def start_user_sessions(records: Callable[[], DataFrame], out: str, checkpoint: str,
