@@ -69,5 +69,5 @@ def test_single_partition_only_above_aggregates(spark, sf001, module, name):
 
 def test_clicks_are_counted_before_they_are_described(spark, sf001):
     plan = physical_plan(marketing.click_metrics(spark, sf001))
-    # Plans print from the result down to the scans, so the count must stand below the last lookup and above the clicks.
-    assert plan.rindex("Join") < plan.rindex("count(1)") or "partial_count(1)" in plan[plan.index("Join"):]
+    # Plans print from the result down to the scans.
+    assert plan.index("Join") < plan.index("partial_count(1)")
