@@ -192,10 +192,42 @@ def test_repeated_lines_keep_the_first_occurrence(spark, empty):
 
 
 def test_similar_lines_are_found_behind_an_unlike_one(spark):
-    texts = {1: " ".join(words(10, 20)), 2: " ".join(words(11, 20)), 3: edited(words(11, 20), 10)}
-    lines = spark.createDataFrame(list(texts.items()), "id long, line string")
-    alike = lines.selectExpr("id", "110 as length", "7L as simhash", "array(-1L) as halves")
-    assert [set(row) for row in fuzzy_lines.similar_lines(alike, lines, 0.8).collect()] == [{2, 3}]
+    """Three lines share a key whose smallest id is unlike the others, which are still compared."""
+    lines = [(1, "abcdefghij"), (2, "mnopqrstuv"), (3, "mnopqrstuw")]
+    alike = spark.createDataFrame(lines, "id long, letters string").selectExpr("*", "60 as length", "7L as simhash", "array(-1L) as stretches")
+    assert [set(row) for row in fuzzy_lines.similar_lines(alike, 0.8).collect()] == [{2, 3}]
+
+
+def test_most_lines_with_several_edits_are_removed(spark):
+    """Copies with one to three words changed, added or left out, as long as four fifths of the words stay."""
+    made = random.Random(4)
+    rows, copies = [], {}
+    for n in (10, 12, 15, 20, 30, 60):
+        for edits in range(1, min(3, n // 5) + 1):
+            for _ in range(400):
+                line = ["".join(made.choices("abcdefghij", k=made.randint(3, 8))) for _ in range(n)]
+                near = list(line)
+                for at in sorted(made.sample(range(n), edits), reverse=True):
+                    near[at : at + 1] = made.choice([["changed"], [near[at], "added"], []])
+                if max(len(near), n) * 0.2 >= edits:
+                    copies[len(rows) + 1] = (n, edits)
+                rows += [(len(rows), " ".join(line)), (len(rows) + 1, " ".join(near))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    removed = {row.doc_id for row in fuzzy_lines.remove_repeated_lines(docs).where("n_removed_lines > 0").collect()}
+    assert all(key % 2 for key in removed)
+    found = Counter(kind for key, kind in copies.items() if key in removed)
+    assert {kind: found[kind] / n for kind, n in Counter(copies.values()).items() if found[kind] < 0.9 * n} == {}
+
+
+def test_shared_keys_hold_over_batches(spark):
+    keys = spark.createDataFrame([(i, 1, i, [k, k]) for i, k in enumerate([5] * 30 + [6] + [7] * 2 + list(range(10, 40)))],
+                                 "id long, length int, simhash long, stretches array<long>")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        rows = fuzzy_lines.shared_keys(keys).where("key < 0").collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted((row.id, row.hub) for row in rows) == [(i, 0) for i in range(30)] + [(31, 31), (32, 31)]
 
 
 def test_short_lines_with_one_edit_are_removed(spark):

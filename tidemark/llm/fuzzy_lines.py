@@ -2,123 +2,215 @@
 
 Lines are compared without case, punctuation and spacing. Each gets a SimHash of its words, and lines of nearly the
 same words differ in few of its bits. The bits are cut into :data:`BLOCKS` blocks, and every two blocks are a key. In a short line one
-changed word flips many bits, so the words of each half are a key as well: wherever a word is changed, added or left
-out, one half stays as it was. Lines that share a key are linked if their edit similarity is high enough. Of each connected
-group the first occurrence stays. Lines of few words only count as repeated if they are exactly the same.
+changed word flips many bits, so stretches of its words are keys as well: fewer changed words than stretches leave one as it
+was. Lines that share a key are linked if their edit similarity, counted in words, is high enough. Of each connected group the first occurrence
+stays. Lines of few words only count as repeated if they are exactly the same.
 
-Every step is a DataFrame function. Thousands of copies of one line would give millions of links. Only the groups matter, so lines
-are first compared with one line for each key; after that all pairs from different groups are.
+Python only fingerprints the lines, many at a time; as DataFrame functions that alone cost more than all the rest. Thousands of
+copies of one line would give millions of links. Only the groups matter, so lines are first compared with one line for each key;
+after that all pairs from different groups are.
 """
 
 from __future__ import annotations
 
+import re
+import string
+from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.batches import CHUNK_CHARACTERS
 from tidemark.llm.components import connected_components
+from tidemark.llm.shingles import BYTE, Powers, mixed
 from tidemark.llm.storage import checkpoint
 
 LEAST_WORDS = 5  # shorter lines say too little to tell an edited copy from chance
-SIMILARITY = 0.8  # 1 - edits / length of the longer line
+SIMILARITY = 0.8  # 1 - words added, left out or changed / words of the longer line
 MOST_BITS = 12  # by which fingerprints may differ for lines with two equal blocks to be compared
-MOST_BITS_HALF = 20  # the same for lines with an equal half; a changed word in eight flips about ten
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"  # scripts without blanks between words
-BLOCKS = 5
-BITS = 60
-LANES, WIDTH = 3, 21  # a whole number counts the ones of three bits at once, in up to two million words
-BROADCAST_LINES = 4_000_000  # whose ids may go to every task, 32 MB
+MOST_BITS_STRETCH = 26  # the same for lines with an equal stretch of words
+LENGTH_SLACK = 0.1  # lengths in characters may differ by this much more than those in words
+BLOCKS, BLOCK_BITS = 4, 16
+STRETCH_WORDS, MOST_STRETCHES = 3, 4  # least words in a stretch, and most stretches of a line
+UNSPACED = re.compile("[฀-໿က-႟ក-៿぀-ヿ㐀-鿿\U00020000-\U0003ffff]")  # scripts without blanks between words
+BLANKS = bytes.maketrans(string.punctuation.encode() + b"\t\r\v\f", b" " * (len(string.punctuation) + 4))
+LANES = np.uint64(0x0101010101010101)  # counts eight bits of up to 255 words at once
+LETTERS = 127
+SIZES = np.unique(np.floor(LEAST_WORDS * 1.25 ** np.arange(90)).astype(np.int64))  # of lines in words, by which they are cut
 
 
-def normalized(line: Column) -> Column:
-    """The line's words in lower case, parted by single blanks."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[\s\p{Punct}]++", " "))
+def _pairs(line: str) -> str:
+    return " ".join(line[i : i + 2] for i in range(len(line) - 1) if not line[i : i + 2].count(" ")) if UNSPACED.search(line) else line
 
 
-def text_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Every line that is not blank: ``doc``, ``line_no`` (from 0), ``line``, its ``words`` and ``id``, a hash of the line.
+def _words(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash and length of each word, and the number of words up to each line. Case and punctuation don't count.
 
     In scripts without blanks, every two neighbouring characters count as a word.
     """
-    lines = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("line_no", "written"))
-    lines = lines.withColumn("written", F.btrim("written", F.lit(" \t\r"))).where("written != ''").withColumn("line", normalized(F.col("written")))
-    unspaced = (F.octet_length("line") > F.char_length("line")) & F.col("line").rlike(UNSPACED)
-    pairs = F.regexp_extract_all("line", F.lit(r"(?=(\S\S))"), F.lit(1))
-    return lines.withColumn("words", F.when(unspaced, pairs).otherwise(F.split("line", " "))).withColumn(
-        "id", F.xxhash64(F.when(F.size("words") >= LEAST_WORDS, F.col("line")).otherwise(F.col("written")))).drop("written")
-
-
-def fingerprints(lines: DataFrame) -> DataFrame:
-    """Each line's place and id with its length, its SimHash and the keys of its halves.
-
-    A bit of the SimHash is set if it is in the hashes of most words; lines of few words have none. Lines of an even number of words are halved in two
-    ways, so that one with a word more or less has halves of the same size.
+    data = np.frombuffer("\n".join(lines).lower().encode().translate(BLANKS), np.uint8)
+    if (data >= 0xE0).any():
+        lines = [line if line.isascii() else _pairs(line) for line in data.tobytes().decode().split("\n")]
+        data = np.frombuffer("\n".join(lines).encode(), np.uint8)
+    blank = np.ones(len(data) + 2, bool)
+    blank[1:-1] = (data == 32) | (data == 10)
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    base, inverse = Powers.up_to(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTE[data] * base[:-1], out=sums[1:])
+    until = np.concatenate([[0], np.searchsorted(starts, np.flatnonzero(data == 10)), [len(starts)]])
+    return mixed((sums[ends] - sums[starts]) * inverse[starts]), ends - starts, until
+
+
+def _simhash(words: np.ndarray, first: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """A bit is set if it is in the hashes of most words of the line."""
+    parts = np.unique(np.concatenate([first, np.arange(0, len(words), 255)]))
+    counts = np.stack([np.add.reduceat((words >> np.uint64(bit)) & LANES, parts) for bit in range(8)], axis=1)
+    ones = np.add.reduceat(counts.view(np.uint8).reshape(len(parts), 64).astype(np.int32), np.searchsorted(parts, first))
+    return np.packbits(2 * ones > n[:, None], axis=1).view(np.int64)[:, 0]
+
+
+def describe_lines(lines: list[str]) -> dict[str, np.ndarray | pa.Array]:
+    """For each line that is not blank: its number ``at``, ``id``, ``length``, ``simhash`` and the keys of its ``stretches``.
+
+    ``letters`` has one letter for each word, of :data:`LETTERS`, so that text functions count edits in words. Lines of fewer
+    than :data:`LEAST_WORDS` words have an id of their exact text, and nothing else.
     """
-    lane = sum(1 << (WIDTH * i) for i in range(LANES))
-    steps = BITS // LANES
-    halves = [f"xxhash64(slice(words, {start}, {size})) as half{i}" for i, (start, size) in enumerate(
-        (start, size) for size in ("size(words) div 2", "(size(words) - 1) div 2") for start in ("1", f"size(words) + 1 - {size}"))]
-    place = ["doc", "line_no", "id", "size", "length", *(f"half{i}" for i in range(len(halves)))]
-    hashed = lines.selectExpr("doc", "line_no", "id", "size(words) as size", "char_length(line) as length", *halves, "explode_outer(words) as word").withColumn(
-        "hash", F.xxhash64("word"))
-    sums = [F.sum(F.shiftrightunsigned("hash", step).bitwiseAND(F.lit(lane))).alias(f"ones{step}") for step in range(steps)]
-    counted = hashed.groupBy(*place).agg(F.count("*").alias("n"), *sums)
-    simhash = F.lit(0).cast("long")
-    for step in range(steps):
-        for i in range(LANES):
-            ones = F.shiftright(f"ones{step}", WIDTH * i).bitwiseAND(F.lit((1 << WIDTH) - 1))
-            simhash = simhash + F.when(2 * ones > F.col("n"), F.lit(1 << (step * LANES + i))).otherwise(F.lit(0))
-    return counted.select("doc", "line_no", "id", "length", F.when(F.col("size") >= LEAST_WORDS, simhash).alias("simhash"), F.array_distinct(
-        F.array(*(F.col(f"half{i}").bitwiseOR(F.lit(-1 << 63)) for i in range(len(halves))))).alias("halves"))
+    words, lengths, until = _words(lines)
+    n = np.diff(until)
+    long = np.flatnonzero(n >= LEAST_WORDS)
+    ids = np.zeros(len(lines), np.int64)
+    for at in np.flatnonzero(n < LEAST_WORDS).tolist():
+        if written := lines[at].strip(" \t\r"):
+            ids[at] = int.from_bytes(blake2b(written.encode(), digest_size=8).digest(), "little", signed=True) or 1
+
+    base, inverse = Powers.up_to(len(words) + 1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * base[:-1])])
+
+    def hashed(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        return mixed((sums[last] - sums[first]) * inverse[first]).view(np.int64)
+
+    first, last, n = until[long], until[long + 1], n[long]
+    ids[long] = hashed(first, last)
+    shown = np.flatnonzero(ids)
+    size = np.zeros(len(lines), np.int32)
+    size[long] = np.diff(np.concatenate([[0], np.cumsum(lengths)])[until])[long] + n
+    simhash = np.zeros(len(lines), np.int64)
+    stretches = np.zeros((len(lines), 2 * MOST_STRETCHES), np.int64)
+    if len(long):
+        simhash[long] = _simhash(words, first, n)
+        # Similar lines differ in their number of words by a fifth at most. So their sizes are the same or neighbours, and
+        # a line cut as for its own size and the one below has stretches as long as those of any similar line.
+        level = np.searchsorted(SIZES, n, side="right") - 1
+        for k in range(2 * MOST_STRETCHES):
+            words_cut = SIZES[np.maximum(level - k // MOST_STRETCHES, 0)]
+            parts = np.clip(words_cut // STRETCH_WORDS, 2, MOST_STRETCHES)
+            # From the start and from the end in turn, as a word more or less moves those that are counted from its side.
+            length, at = words_cut // parts, np.minimum(k % MOST_STRETCHES // 2, parts - 1)
+            start = first + at * length if k % 2 == 0 else last - (at + 1) * length
+            stretches[long, k] = hashed(start, start + length)
+    letters = pa.StringArray.from_buffers(len(lines), pa.py_buffer(until.astype(np.int32)),
+                                          pa.py_buffer((words % np.uint64(LETTERS) + np.uint64(1)).astype(np.uint8)))
+    return {"at": shown, "id": ids[shown], "length": size[shown], "simhash": simhash[shown], "letters": letters.take(pa.array(shown)),
+            "stretches": stretches[shown]}
+
+
+def line_places(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """The place, ``doc`` and ``line_no`` (from 0), of every line that is not blank, with what :func:`describe_lines` says."""
+
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines, owners, numbers, held = [], [], [], 0
+            for at, value in enumerate([*batch.column(1), None]):
+                if at == len(batch) or held >= CHUNK_CHARACTERS:
+                    if lines:
+                        found = describe_lines(lines)
+                        where = found["at"]
+                        yield pa.RecordBatch.from_arrays([
+                            batch.column(0).take(pa.array(np.repeat(owners, numbers)[where])),
+                            pa.array((np.arange(len(lines)) - np.repeat(np.cumsum(numbers) - numbers, numbers))[where].astype(np.int32)),
+                            *(pa.array(found[name]) for name in ("id", "length", "simhash")), found["letters"],
+                            pa.ListArray.from_arrays(np.arange(len(where) + 1, dtype=np.int32) * 2 * MOST_STRETCHES, found["stretches"].ravel())],
+                            names=names)
+                    lines, owners, numbers, held = [], [], [], 0
+                if at < len(batch):
+                    whole = value.as_py() or ""
+                    added = whole.split("\n")
+                    lines += added
+                    owners.append(at)
+                    numbers.append(len(added))
+                    held += len(whole)
+
+    names = ["doc", "line_no", "id", "length", "simhash", "letters", "stretches"]
+    source = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.col(text).alias("text"))
+    kind = source.schema["doc"].dataType.simpleString()
+    return source.mapInArrow(describe, f"doc {kind}, line_no int, id long, length int, simhash long, letters string, stretches array<long>")
 
 
 def shared_keys(distinct: DataFrame) -> DataFrame:
-    """Lines for each key that several have. Keys of halves are negative, those of blocks are not."""
-    size = BITS // BLOCKS
-    block = lambda i: F.shiftright("simhash", size * i).bitwiseAND(F.lit((1 << size) - 1))
-    keys = F.array(*(F.lit(n << 2 * size) + F.shiftleft(block(i), size) + block(j) for n, (i, j) in enumerate(combinations(range(BLOCKS), 2))))
-    return distinct.where("simhash is not null").select("id", "length", "simhash", F.explode(F.concat(keys, "halves")).alias("key")).withColumn(
-        "n", F.count("*").over(Window.partitionBy("key"))).where("n > 1").drop("n")
-
-
-def similar_lines(distinct: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """``key`` and ``id`` of lines for each key that several have, with the key's ``hub``, its smallest id."""
+    mask = F.lit((1 << BLOCK_BITS) - 1)
+    block = [F.shiftrightunsigned("simhash", BLOCK_BITS * i).bitwiseAND(mask) for i in range(BLOCKS)]
+    blocks = F.array(*(F.lit(n << 2 * BLOCK_BITS) + F.shiftleft(a, BLOCK_BITS) + b for n, (a, b) in enumerate(combinations(block, 2))))
+    stretches = F.transform(F.array_distinct("stretches"), lambda key: key.bitwiseOR(F.lit(-1 << 63)))  # these keys are negative
+
+    def shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Rows come by key and id. The hub of the last key is put before the next batch, which may go on with that key.
+        last, told = (np.zeros(0, np.int64), np.zeros(0, np.int64)), False
+        for batch in batches:
+            if not len(batch):
+                continue
+            keys, ids = (np.concatenate([one, column.to_numpy()]) for one, column in zip(last, batch.columns))
+            starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            sizes = np.diff(np.append(starts, len(keys)))
+            keep = np.repeat(sizes > 1, sizes)
+            hubs = np.repeat(ids[starts], sizes)
+            last, told, known = (keys[-1:], hubs[-1:]), bool(keep[-1]) or (told and len(starts) == 1), told
+            keep[0] &= not known
+            yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (keys, ids, hubs)], names=["key", "id", "hub"])
+
+    keys = distinct.where("length > 0").select(F.explode(F.concat(blocks, stretches)).alias("key"), "id")
+    return keys.repartition("key").sortWithinPartitions("key", "id").mapInArrow(shared, "key long, id long, hub long")
+
+
+def close(a: str, b: str, stretch: Column, similarity: float) -> Column:
+    """Whether lines that share a key, of a ``stretch`` or not, are close enough in length and fingerprint to be compared."""
+    bits = F.bit_count(F.col(f"{a}.simhash").bitwiseXOR(F.col(f"{b}.simhash")))
+    alike = F.least(f"{a}.length", f"{b}.length") >= F.greatest(f"{a}.length", f"{b}.length") * (similarity - LENGTH_SLACK)
+    return alike & (bits <= F.when(stretch, MOST_BITS_STRETCH).otherwise(MOST_BITS))
+
+
+def similar_lines(distinct: DataFrame, similarity: float) -> DataFrame:
     """Links ``a``, ``b`` between ids of lines that share a key and are verified to be similar.
 
     Pairs that earlier links connect already are left out, so the links give all groups but not all pairs.
     """
     shared = checkpoint(shared_keys(distinct))
-    spread = Window.partitionBy("key")
-    hubs = shared.withColumn("hub", F.min("id").over(spread)).where("id = hub").drop("hub")
-    first = checkpoint(verified(candidates(shared, hubs, F.col("a.id") != F.col("b.id"), similarity), lines, similarity))
+    pairs = shared.where("id != hub").groupBy(F.col("id").alias("a"), F.col("hub").alias("b")).agg((F.min("key") < 0).alias("stretch"))
+    first = checkpoint(verified(pairs, distinct, similarity))
     groups = connected_components(first)
-    grouped = shared.join(groups, shared["id"] == groups["node"], "left").select(shared["*"], F.coalesce("component", "id").alias("component"))
-    mixed = checkpoint(grouped.withColumns({"low": F.min("component").over(spread), "high": F.max("component").over(spread)}).where(
-        "low < high").drop("low", "high"))
-    rest = candidates(mixed, mixed, F.col("a.component") < F.col("b.component"), similarity)
-    return first.unionByName(verified(rest, lines, similarity))
-
-
-def candidates(some: DataFrame, others: DataFrame, different: Column, similarity: float) -> DataFrame:
-    """Pairs ``a``, ``b`` that share a key, are ``different`` and are close enough in length and fingerprint."""
-    bits = F.bit_count(F.col("a.simhash").bitwiseXOR(F.col("b.simhash")))
-    alike = F.least("a.length", "b.length") >= F.greatest("a.length", "b.length") * (similarity - 1e-6)
-    near = bits <= F.when(F.col("a.key") < 0, MOST_BITS_HALF).otherwise(MOST_BITS)
-    return some.alias("a").join(others.alias("b"), (F.col("a.key") == F.col("b.key")) & different & alike & near).select(
-        F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
-
-
-def verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose lines are similar enough."""
-    pairs = checkpoint(pairs)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    if pairs.count() <= BROADCAST_LINES // 2:  # then only lines of these pairs are shuffled
-        wanted = F.broadcast(wanted)
-    texts = checkpoint(lines.select("id", "line").join(wanted, "id", "left_semi").dropDuplicates(["id"]))
-    both = pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a").join(
-        texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")
-    most = f"cast(greatest(char_length(line_a), char_length(line_b)) * {1 - similarity:.6f} as int)"
-    return both.where(f"levenshtein(line_a, line_b, {most}) >= 0").select("a", "b")
+    spread = Window.partitionBy("key")
+    grouped = shared.join(groups, shared["id"] == groups["node"], "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+    mixed = grouped.withColumns({"low": F.min("component").over(spread), "high": F.max("component").over(spread)}).where("low < high")
+    mixed = checkpoint(mixed.select("key", "id", "component").join(distinct.select("id", "length", "simhash"), "id"))
+    rest = mixed.alias("a").join(mixed.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component"))
+                                 & close("a", "b", F.col("a.key") < 0, similarity))
+    rest = rest.groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b")).agg((F.min("a.key") < 0).alias("stretch"))
+    return first.unionByName(verified(rest, distinct, similarity))
+
+
+def verified(pairs: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``, and whether they share a ``stretch``) whose lines are close and similar enough."""
+    lines = distinct.select("id", F.struct("length", "simhash", "letters").alias("line"))
+    both = pairs.join(lines.toDF("a", "one"), "a").join(lines.toDF("b", "other"), "b")
+    most = f"cast(greatest(length(one.letters), length(other.letters)) * {1 - similarity:.6f} as int)"
+    return both.where(close("one", "other", F.col("stretch"), similarity)
+                      & F.expr(f"levenshtein(one.letters, other.letters, {most}) >= 0")).select("a", "b")
 
 
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -129,11 +221,10 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     treated alike. An existing column ``n_removed_lines`` is replaced; others stay.
     """
     docs = docs.drop("n_removed_lines")
-    lines = text_lines(docs, key, text)
-    places = checkpoint(fingerprints(lines))
-    distinct = places.groupBy("id").agg(*(F.first(name).alias(name) for name in ("length", "simhash", "halves")), F.min(F.struct("doc", "line_no")).alias("first"), F.count("*").alias("n"))
-    distinct = checkpoint(distinct)
-    groups = connected_components(similar_lines(distinct, lines, similarity)).withColumnRenamed("node", "id")
+    places = checkpoint(line_places(docs, key, text))
+    distinct = checkpoint(places.groupBy("id").agg(
+        *(F.first(name).alias(name) for name in ("length", "simhash", "letters", "stretches")), F.min(F.struct("doc", "line_no")).alias("first"), F.count("*").alias("n")))
+    groups = connected_components(similar_lines(distinct, similarity)).withColumnRenamed("node", "id")
     known = distinct.join(groups, "id", "left").where("n > 1 or component is not null").withColumn("component", F.coalesce("component", "id"))
     firsts = known.groupBy("component").agg(F.min("first").alias("kept"))
     known = known.select("id", "component").join(firsts, "component").select("id", "kept")
