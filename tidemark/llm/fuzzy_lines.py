@@ -34,7 +34,7 @@ SIMILARITY = 0.8  # 1 - words added, left out or changed / words of the longer l
 MOST_BITS = 12  # by which fingerprints may differ for lines with two equal blocks to be compared
 MOST_BITS_STRETCH = 26  # the same for lines with an equal stretch of words
 LENGTH_SLACK = 0.1  # lengths in characters may differ by this much more than those in words
-BLOCKS, BLOCK_BITS = 4, 16
+BLOCKS, BLOCK_BITS = 3, 21
 STRETCH_WORDS, MOST_STRETCHES = 3, 4  # least words in a stretch, and most stretches of a line
 UNSPACED = re.compile("[฀-໿က-႟ក-៿぀-ヿ㐀-鿿\U00020000-\U0003ffff]")  # scripts without blanks between words
 BLANKS = bytes.maketrans(string.punctuation.encode() + b"\t\r\v\f", b" " * (len(string.punctuation) + 4))
@@ -221,14 +221,18 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     treated alike. An existing column ``n_removed_lines`` is replaced; others stay.
     """
     docs = docs.drop("n_removed_lines")
-    places = checkpoint(line_places(docs, key, text))
-    distinct = checkpoint(places.groupBy("id").agg(
-        *(F.first(name).alias(name) for name in ("length", "simhash", "letters", "stretches")), F.min(F.struct("doc", "line_no")).alias("first"), F.count("*").alias("n")))
+    # The first place of each line carries what is known of the line, and stands for it. Places that tie are rows with equal keys.
+    order = Window.partitionBy("id").orderBy("doc", "line_no")
+    places = line_places(docs, key, text).withColumns({"first": F.rank().over(order) == 1, "stands": F.row_number().over(order) == 1})
+    places = checkpoint(places.select("doc", "line_no", "id", "first", "stands", *(
+        F.when(F.col("stands"), F.col(name)).alias(name) for name in ("length", "simhash", "letters", "stretches"))))
+    distinct = places.where("stands").drop("first", "stands")
     groups = connected_components(similar_lines(distinct, similarity)).withColumnRenamed("node", "id")
-    known = distinct.join(groups, "id", "left").where("n > 1 or component is not null").withColumn("component", F.coalesce("component", "id"))
-    firsts = known.groupBy("component").agg(F.min("first").alias("kept"))
-    known = known.select("id", "component").join(firsts, "component").select("id", "kept")
-    removed = places.join(known, "id").where(F.struct("doc", "line_no") != F.col("kept")).groupBy("doc").agg(
+    place = F.struct("doc", "line_no")
+    copies = checkpoint(distinct.select("id", place.alias("place")).join(groups, "id"))
+    kept = copies.groupBy("component").agg(F.min("place").alias("kept"))
+    later = copies.join(kept, "component").where("place != kept").select("place.*")
+    removed = places.where("not first").select("doc", "line_no").unionByName(later).groupBy("doc").agg(
         F.collect_set("line_no").alias("_removed")).withColumnRenamed("doc", "_doc")
     stays = F.filter(F.split(text, "\n"), lambda line, at: ~F.array_contains("_removed", at))
     return docs.join(removed, F.col(key) == F.col("_doc"), "left").withColumns({
