@@ -197,20 +197,25 @@ def similar_lines(distinct: DataFrame, similarity: float) -> DataFrame:
     spread = Window.partitionBy("key")
     grouped = shared.join(groups, shared["id"] == groups["node"], "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     mixed = grouped.withColumns({"low": F.min("component").over(spread), "high": F.max("component").over(spread)}).where("low < high")
-    mixed = checkpoint(mixed.select("key", "id", "component").join(distinct.select("id", "length", "simhash"), "id"))
+    mixed = checkpoint(mixed.select("key", "id", "component").join(distinct.select("id", "length", "simhash", "letters"), "id"))
+    # All pairs of a key would be many where unlike lines share it, so the comparison is part of the join.
     rest = mixed.alias("a").join(mixed.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component"))
-                                 & close("a", "b", F.col("a.key") < 0, similarity))
-    rest = rest.groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b")).agg((F.min("a.key") < 0).alias("stretch"))
-    return first.unionByName(verified(rest, distinct, similarity))
+                                 & similar("a", "b", F.col("a.key") < 0, similarity))
+    return first.unionByName(rest.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
+
+
+def similar(a: str, b: str, stretch: Column, similarity: float) -> Column:
+    """Whether two lines are close, and few enough words are added, left out or changed between them."""
+    most = (F.greatest(F.length(f"{a}.letters"), F.length(f"{b}.letters")) * (1 - similarity + 1e-6)).cast("int")
+    edits = F.call_function("levenshtein", F.col(f"{a}.letters"), F.col(f"{b}.letters"), most)
+    return F.when(close(a, b, stretch, similarity), edits >= 0).otherwise(False)
 
 
 def verified(pairs: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``, and whether they share a ``stretch``) whose lines are close and similar enough."""
+    """The ``pairs`` (``a``, ``b``, and whether they share a ``stretch``) whose lines are similar."""
     lines = distinct.select("id", F.struct("length", "simhash", "letters").alias("line"))
     both = pairs.join(lines.toDF("a", "one"), "a").join(lines.toDF("b", "other"), "b")
-    most = f"cast(greatest(length(one.letters), length(other.letters)) * {1 - similarity:.6f} as int)"
-    return both.where(close("one", "other", F.col("stretch"), similarity)
-                      & F.expr(f"levenshtein(one.letters, other.letters, {most}) >= 0")).select("a", "b")
+    return both.where(similar("one", "other", F.col("stretch"), similarity)).select("a", "b")
 
 
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
