@@ -21,12 +21,12 @@ from tidemark.session import scratch_folder
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the voting quality rules keep. The measured documents are checkpointed."""
-    return quality_votes.judge(quality_votes.measure(docs)).where("kept").select(_columns(docs))
+    return _restored(quality_votes.judge(quality_votes.measure(_carried(docs))).where("kept"), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without lines that an earlier place has, exactly or nearly."""
-    return _recounted(fuzzy_lines.remove_repeated_lines(docs), docs)
+    return _restored(fuzzy_lines.remove_repeated_lines(_carried(docs)), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,8 +40,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 def drop_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without 50-byte strings of earlier ones; a character that a cut splits goes as a whole."""
     whole = F.expr("replace(make_valid_utf8(cast(kept as string)), '\\uFFFD', '')")
-    cut = repeated_spans.remove_repeats(docs)
-    return _recounted(cut.withColumn("text", F.when(F.col("n_removed") > 0, whole).otherwise(F.col("text"))), docs)
+    cut = repeated_spans.remove_repeats(_carried(docs))
+    return _restored(cut.withColumn("text", F.when(F.col("n_removed") > 0, whole).otherwise(F.col("text"))), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -73,8 +73,14 @@ def _columns(docs: DataFrame) -> list:
     return [F.col(f"`{name}`") for name in docs.columns]
 
 
-def _recounted(changed: DataFrame, docs: DataFrame) -> DataFrame:
-    """The columns of ``docs``, with ``n_chars`` counted anew if there is one."""
-    if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return changed.select(_columns(docs))
+def _carried(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, with all other columns in one, so that none clashes with a column that an operator adds."""
+    return docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("_row"))
+
+
+def _restored(changed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` after :func:`_carried`, with ``n_chars`` counted anew if there is one."""
+    columns = {name: F.col("_row").getField(name) for name in docs.columns} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    return changed.select(*[value.alias(name) for name, value in columns.items()])
