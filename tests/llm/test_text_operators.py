@@ -123,8 +123,33 @@ def test_measures_match_a_plain_count(docs):
         windows = list(zip(found, found[1:], found[2:]))
         often = Counter(windows)
         repeated = {i + j for i, window in enumerate(windows) if often[window] > 1 for j in range(3)}
-        assert (row.n_words, row.word_chars, row.n_dup_lines, row.n_repeat_words) == (
-            len(found), sum(map(len, found)), len(lines) - len(set(lines)), len(repeated))
+        assert (row.n_words, row.word_chars, row.n_dup_lines, row.n_repeat_words, row.n_symbols, row.n_symbol_words, row.n_capital_words) == (
+            len(found), sum(map(len, found)), len(lines) - len(set(lines)), len(repeated), sum((row.text or "").count(x) for x in "#*$%&|<>"),
+            sum(bool(re.search(r"[#*$%&|<>]", word)) for word in found), sum(bool(re.search("[A-Z]{2}", word)) for word in found))
+
+
+def test_plain_base_rule_counts_repeats_at_any_distance(spark):
+    """A long text of few different words fails it, as do short ones."""
+    made = random.Random(15)
+    texts = [" ".join(made.choices(words(16, 40), k=20_000)), " ".join(words(17, 20_000)), " ".join(words(18, 49)), " ".join(words(18, 50)), None]
+    docs = quality_votes.measure(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    rows = {row.doc_id: row for row in quality_votes.judge(docs, failed=quality_votes.mostly_repeated()).collect()}
+    assert {key: row.base_failed for key, row in rows.items()} == {
+        key: row.n_words < 50 or 100 * row.n_repeat_words > 50 * row.n_words for key, row in rows.items()}
+    assert [rows[key].base_failed for key in range(5)] == [True, False, True, False, True]
+
+
+@pytest.mark.parametrize("unusual", [2, 20])
+def test_a_single_rule_is_outvoted(spark, unusual):
+    """Good texts that offend one rule stay, whether they are 1 or 10 % of the corpus, while bad ones go."""
+    plain = [" ".join(words(i, 150)) for i in range(200 - unusual)]
+    tagged = [" ".join(f"#{w}" if at % 8 == 0 else w for at, w in enumerate(words(i, 150))) for i in range(500, 500 + unusual)]
+    refrain = ["\n".join([*(" ".join(words(i + at, 20)) for at in range(9)), *["la la"] * 6]) for i in range(700, 700 + unusual)]
+    bad = [" ".join(f"{w}%%%" for w in words(i, 150)) for i in range(10)] + [" ".join(words(i, 150)).upper() for i in range(10)]
+    measured = quality_votes.measure(spark.createDataFrame(list(enumerate(plain + tagged + refrain + bad)), "doc_id long, text string"))
+    against = quality_votes.cast_votes(measured).where(f"doc_id between {len(plain)} and {len(plain) + 2 * unusual - 1}").collect()
+    assert all(sum(row[rule] == -1 for rule in quality_votes.RULES) == 1 for row in against)
+    assert {row.doc_id for row in quality_votes.judge(measured).where("kept").collect()} == set(range(len(plain) + 2 * unusual))
 
 
 def test_votes_tell_good_text_from_several_kinds_of_bad(spark, empty):

@@ -2,8 +2,8 @@
 
 Instead of demanding that a document passes every rule, each rule votes for or against its quality, or abstains.
 No labels are needed: expectation-maximisation estimates from the votes alone how accurate each rule is and how
-common good documents are, and every document gets the probability that it is good. A single rule that errs
-on unusual but good text is thus outvoted.
+common good documents are, and every document gets the probability that it is good. Rules overlap: bad text offends
+several that look at the same fault in different ways, so a single rule that errs on unusual but good text is outvoted.
 
 All steps are DataFrame functions. The votes of the corpus are reduced to a count for each combination of votes,
 at most ``3 ** len(RULES)`` rows, before the accuracies are estimated.
@@ -22,7 +22,7 @@ from tidemark.llm.storage import checkpoint
 SPACE = r"\x20\x09-\x0D"
 SYMBOLS = "#*$%&|<>"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_distinct_words", "n_capitals",
-            "n_near_repeat_words", "n_copied_words")
+            "n_near_repeat_words", "n_copied_words", "n_symbol_words", "n_capital_words")
 STRETCH = 1000  # words; any text repeats more of its words the longer it gets, so they are compared within such stretches
 COPIED = 8  # words that only a copy has in common with an earlier place, however long the text is
 
@@ -30,15 +30,24 @@ COPIED = 8  # words that only a copy has in common with an earlier place, howeve
 # rule abstains. The limits follow common practice for web text in Latin script.
 RULES = {
     "symbols": ("n_symbols", "n_words", 0.02, 0.1),
+    "symbol_words": ("n_symbol_words", "n_words", 0.15, 0.3),
+    "symbol_characters": ("n_symbols", "word_chars", 0.03, 0.06),
     "repeated_words": ("n_near_repeat_words", "n_words", 0.1, 0.3),
     "repeated_lines": ("n_dup_lines", "n_lines", 0.1, 0.3),
     "few_different_words": ("n_words", "n_distinct_words", 2.5, 4.0),
     "capitals": ("n_capitals", "word_chars", 0.1, 0.3),
+    "capital_words": ("n_capital_words", "n_words", 0.4, 0.6),
     "long_words": ("word_chars", "n_words", 7.0, 10.0),
 }
 
 GOOD = "good"
-GOOD_AGAINST = 0.005  # most votes of a rule that may be against good documents; its limits are set accordingly
+# Kinds of bad text, each with the rules that it offends. Words longer than usual only support other evidence.
+FAULTS = {
+    "symbols": ("symbols", "symbol_words", "symbol_characters"),
+    "repetition": ("repeated_words", "repeated_lines", "few_different_words"),
+    "shouting": ("capitals", "capital_words"),
+}
+KINDS = (GOOD, *FAULTS)
 
 
 def measure(df: DataFrame, text: str = "text") -> DataFrame:
@@ -48,7 +57,8 @@ def measure(df: DataFrame, text: str = "text") -> DataFrame:
     (equal to an earlier line), ``n_repeat_words`` (in a window of three words that occurs again in the text),
     ``n_distinct_words`` (of each stretch of :data:`STRETCH` words, added up), ``n_capitals`` (A to Z), ``n_near_repeat_words`` (in a
     window of three that occurs again in the same stretch) and, in texts of several stretches, ``n_copied_words`` (that
-    start :data:`COPIED` words which occur before). Existing columns of these names are replaced.
+    start :data:`COPIED` words which occur before), ``n_symbol_words`` (with a symbol) and ``n_capital_words`` (with two
+    capitals in a row). Existing columns of these names are replaced.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     words, windows, repeated = F.col("_words"), F.col("_windows"), F.col("_repeated")
@@ -61,6 +71,8 @@ def measure(df: DataFrame, text: str = "text") -> DataFrame:
         "_lines": F.filter(F.split(body, "\n"), has_word),
         "n_symbols": F.char_length(F.regexp_replace(body, f"[^{SYMBOLS}]++", "")).cast("long"),
         "n_capitals": F.char_length(F.regexp_replace(body, "[^A-Z]++", "")).cast("long"),
+        "n_symbol_words": F.regexp_count(body, F.lit(f"[{SYMBOLS}][^{SPACE}]*+")).cast("long"),
+        "n_capital_words": F.regexp_count(body, F.lit(f"[A-Z][A-Z][^{SPACE}]*+")).cast("long"),
     }).withColumns({
         # Equal windows are neighbours once sorted.
         "_windows": F.sort_array(F.slice(F.transform(words, lambda word, at: F.struct(
@@ -103,8 +115,7 @@ def cast_votes(measured: DataFrame) -> DataFrame:
 class VoteModel:
     """For good documents, and for each kind of bad ones, their share and how often each rule that votes is against.
 
-    Kinds matter because most bad text offends few rules: shouting is no reason to expect repetition as well. There is
-    a kind for each rule, named for it.
+    Kinds matter because most bad text has one of the :data:`FAULTS`: shouting is no reason to expect repetition as well.
     """
 
     share: dict[str, float]
@@ -119,22 +130,23 @@ class VoteModel:
 
     def probability(self) -> Column:
         """The posterior probability that such a row is good."""
-        return self.likelihood(GOOD) / sum((self.likelihood(kind) for kind in RULES), self.likelihood(GOOD))
+        return self.likelihood(GOOD) / sum((self.likelihood(kind) for kind in FAULTS), self.likelihood(GOOD))
 
 
 def estimate_accuracies(votes: DataFrame, rounds: int = 25, least_change: float = 1e-3) -> VoteModel:
     """Fit the model to rows with a column of votes for each rule, by expectation-maximisation.
 
-    Every vote pattern weighs as many documents as have it. The start is that four of five documents are good and
-    hardly offend a rule, while a bad one offends its own rule and few others. Rates stay within 0.001 and 0.999, so rare votes or an empty table give no infinite odds.
+    Every vote pattern weighs as many documents as have it. The start is that four of five documents are good and offend
+    one rule in ten, while a bad one offends most rules on its fault. All that is taken as given is that rules are better than
+    chance: at most half of their votes on good text are against it, and at least half of those on text with their fault.
+    Rates stay within 0.001 and 0.999, so rare votes or an empty table give no infinite odds.
     """
     patterns = checkpoint(votes.groupBy(*RULES).count()).coalesce(1)
-    kinds = [GOOD, *RULES]
-    model = VoteModel({kind: 0.8 if kind == GOOD else 0.2 / len(RULES) for kind in kinds},
-                      {kind: {rule: GOOD_AGAINST if kind == GOOD else 0.9 if kind == rule else 0.1 for rule in RULES} for kind in kinds})
+    model = VoteModel({kind: 0.8 if kind == GOOD else 0.2 / len(FAULTS) for kind in KINDS},
+                      {kind: {rule: 0.9 if rule in FAULTS.get(kind, ()) else 0.1 for rule in RULES} for kind in KINDS})
 
-    def rate(part: float | None, whole: float | None, before: float, most: float = 0.999) -> float:
-        return min(most, max(0.001, ((part or 0) + before) / ((whole or 0) + 1)))
+    def rate(part: float | None, whole: float | None, before: float, least: float = 0.001, most: float = 0.999) -> float:
+        return min(most, max(least, ((part or 0) + before) / ((whole or 0) + 1)))
 
     total = patterns.agg(F.sum("count")).first()[0]
     weight = F.col("count") * F.col("_likelihood") / F.col("_all")
@@ -143,18 +155,18 @@ def estimate_accuracies(votes: DataFrame, rounds: int = 25, least_change: float
         sums += [F.sum(F.when(F.col(rule) == -1, weight)).alias(f"{rule}_against"),
                  F.sum(F.when(F.col(rule) != 0, weight)).alias(f"{rule}_votes")]
     for _ in range(rounds):
-        likelihoods = F.array(*(model.likelihood(kind) for kind in kinds))
-        rows = {kinds[row["_kind"]]: row for row in patterns.withColumn("_likelihoods", likelihoods).withColumn(
+        likelihoods = F.array(*(model.likelihood(kind) for kind in KINDS))
+        rows = {KINDS[row["_kind"]]: row for row in patterns.withColumn("_likelihoods", likelihoods).withColumn(
             "_all", F.aggregate("_likelihoods", F.lit(0.0), lambda a, b: a + b)).select(
             "*", F.posexplode("_likelihoods").alias("_kind", "_likelihood")).groupBy("_kind").agg(*sums).collect()}
         if not rows:
             break
         before, model = model, VoteModel(
-            {kind: rate(rows[kind]["weight"], total, model.share[kind]) for kind in kinds},
+            {kind: rate(rows[kind]["weight"], total, model.share[kind]) for kind in KINDS},
             {kind: {rule: rate(rows[kind][f"{rule}_against"], rows[kind][f"{rule}_votes"], model.against[kind][rule],
-                               GOOD_AGAINST if kind == GOOD else 0.999)
-                    for rule in RULES} for kind in kinds})
-        if max(abs(model.share[kind] - before.share[kind]) for kind in kinds) < least_change:
+                               least=0.5 if rule in FAULTS.get(kind, ()) else 0.001, most=0.5 if kind == GOOD else 0.999)
+                    for rule in RULES} for kind in KINDS})
+        if max(abs(model.share[kind] - before.share[kind]) for kind in KINDS) < least_change:
             break
     return model
 
@@ -164,15 +176,21 @@ def base_failed() -> Column:
     return (F.col("n_words") < 50) | (2 * F.col("n_near_repeat_words") > F.col("n_words")) | (4 * F.col("n_copied_words") > F.col("n_words"))
 
 
-def judge(measured: DataFrame, model: VoteModel | None = None, threshold: float = 0.2) -> DataFrame:
+def mostly_repeated() -> Column:
+    """A plainer rule than :func:`base_failed`, which fails most texts of book length too: words repeated anywhere count."""
+    return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+
+
+def judge(measured: DataFrame, model: VoteModel | None = None, threshold: float = 0.2, failed: Column | None = None) -> DataFrame:
     """Add ``base_failed``, ``good_probability`` and ``kept`` to measured rows.
 
-    Only what is bad with a probability over ``1 - threshold`` is rejected, so good text is lost rarely.
+    Only what is bad with a probability over ``1 - threshold`` is rejected, so good text is lost rarely. What ``failed`` says,
+    by default :func:`base_failed`, is rejected whatever the votes.
 
     Without a model, one is fitted to these very rows. They are checkpointed, so pass only columns that are needed. Existing columns with the names of
     rules or of the result are replaced. Repeated rows are judged alike; an empty table stays empty.
     """
     voted = checkpoint(cast_votes(measured))
     model = model or estimate_accuracies(voted)
-    return voted.withColumns({"base_failed": base_failed(), "good_probability": model.probability()}).withColumn(
+    return voted.withColumns({"base_failed": base_failed() if failed is None else failed, "good_probability": model.probability()}).withColumn(
         "kept", ~F.col("base_failed") & (F.col("good_probability") >= threshold)).drop(*RULES)

@@ -55,7 +55,7 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of every document, by rules that vote with estimated accuracies."""
     measured = quality_votes.measure(read(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
-    return quality_votes.judge(measured).select(
+    return quality_votes.judge(measured, failed=quality_votes.mostly_repeated()).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "good_probability")
 
 
