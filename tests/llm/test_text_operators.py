@@ -191,6 +191,32 @@ def test_near_duplicates_match_all_pairs(docs, texts, empty):
     assert jaccard_join.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_among_many_with_one_passage(spark):
+    """Unlike texts with a long common passage stay apart, and similar ones among them are found, also through a chain."""
+    passage = words(20, 60)
+    texts = {i: [*passage, *words(1000 + i, 20)] for i in range(150)}
+    for i in range(0, 150, 10):
+        texts[200 + i] = [*texts[i][:-2], "other", "end"]
+        texts[400 + i] = ["new", "start", *texts[200 + i][2:]]
+    docs = spark.createDataFrame([(key, " ".join(text)) for key, text in texts.items()], "doc_id long, text string")
+    sets = {key: {tuple(text[i : i + 5]) for i in range(len(text) - 4)} for key, text in texts.items()}
+    group = {key: key for key in sets}
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    for _ in range(3):
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    assert 30 <= len(links) < 100
+    assert {row.doc_id: row.component_id for row in jaccard_join.near_duplicates(docs).collect()} == group
+
+
+def test_sketches_differ_no_more_than_their_sets():
+    made = np.random.default_rng(21)
+    for n in (0, 1, 5, 100, 3000):
+        common, one, other = (made.integers(0, 2**64, size, np.uint64) for size in (n, n // 7, n // 5))
+        a, b = (jaccard_join.parity_sketch(np.concatenate([common, part])) for part in (one, other))
+        assert sum(int(x).bit_count() for x in (a ^ b).view(np.uint64)) <= len(one) + len(other)
+
+
 def test_repeated_strings_match_a_table_of_all_strings(docs, texts, empty):
     first, expected = {}, {}
     for key in sorted(key for key in texts if key is not None):

@@ -6,8 +6,8 @@ them in a longer one. Each document picks the prefix length with the least estim
 shingles are common, it posts a longer prefix, and a partner must share correspondingly more before it is verified.
 
 Thousands of edited copies of one text would give millions of links. Only the groups matter, so links are first sought
-through one document for each shared shingle; after that only pairs from different groups are left to compare.
-No link between different groups is lost.
+through one document for each shared shingle; after that only pairs from different groups are left to compare. Sketches
+tell most of them apart inside the join, as where many unlike documents share a passage. No link between different groups is lost.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ PERCENT = 80  # least similarity
 MOST_MATCHES = 16  # shingles that a partner may be asked to share
 VERIFY_COST = 200.0  # of one comparison, in posted shingles
 BROADCAST_PAIRS = 1_000_000  # whose ids may go to every task, at most 16 MB
+SKETCH_BITS = 256  # tell sets of up to about twice as many shingles apart
 COUNTED_SHINGLES = 4_000_000  # held by a task while it counts
 FREQUENT_SHINGLES = 1_000_000  # whose frequency is told to every task; all others count as rare
 
@@ -85,6 +86,15 @@ def prefix(shingles: np.ndarray, frequent: np.ndarray, counts: np.ndarray, perce
     return shingles[order[: first + best]]
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of :data:`SKETCH_BITS` parts of all hashes, whether the set has an odd number of them, packed in 64-bit integers.
+
+    Each shingle that only one of two sets has changes one bit, so sketches differ in no more bits than the sets do in shingles.
+    """
+    odd = np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) % 2
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """For each document its number of distinct shingles and the smallest key it reaches by links.
 
@@ -96,26 +106,28 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, marks, prefixes = [], [], []
+            sizes, marks, prefixes, sketches = [], [], [], []
             for value in batch.column(1):
                 shingles = shingle_set(value.as_py() or "")
                 posted = prefix(shingles, frequent, counts, percent) if len(shingles) else shingles
                 sizes.append(len(shingles))
                 marks.append(hashlib.blake2b(shingles, digest_size=16).digest())
                 prefixes.append(posted.astype(np.int64))
+                sketches.append(parity_sketch(shingles))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()),
-                                              pa.array(prefixes, pa.list_(pa.int64()))], names=names)
+                                              pa.array(prefixes, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))], names=names)
 
-    names = ["id", "n_shingles", "same", "prefix"]
+    names = ["id", "n_shingles", "same", "prefix", "sketch"]
     described = checkpoint(docs.select(F.col(key).cast("long").alias("id"), text).mapInArrow(
-        describe, "id long, n_shingles long, same binary, prefix array<long>"))
+        describe, "id long, n_shingles long, same binary, prefix array<long>, sketch array<long>"))
     # Documents with the same set are one from here on.
     classes = described.where("n_shingles > 0 and id is not null").groupBy("same").agg(
         F.min("id").alias("class"), F.min_by("prefix", "id").alias("prefix"), F.first("n_shingles").alias("size"))
     postings = classes.select(F.col("class").alias("id"), F.col("size").cast("int").alias("size"),
                               (F.col("size") - F.size("prefix")).cast("int").alias("rest"), F.explode("prefix").alias("shingle"))
     shared = checkpoint(postings.withColumn("n", F.count("*").over(Window.partitionBy("shingle"))).where("n > 1").drop("n"))
-    classes = described.where("n_shingles > 0 and id is not null").groupBy("same").agg(F.min("id").alias("class"))
+    classes = described.where("n_shingles > 0 and id is not null").groupBy("same").agg(
+        F.min("id").alias("class"), F.first("sketch").alias("sketch"))
 
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     first = F.min("id").over(Window.partitionBy("shingle"))
@@ -124,7 +136,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     for hub in (first, last, None):
         grouped = shared.withColumn("component", F.col("id")) if groups is None else shared.join(
             groups, shared["id"] == groups["node"], "left").select(shared["*"], F.coalesce("component", "id").alias("component"))
-        pairs = _candidates(grouped, hub, percent)
+        pairs = _candidates(grouped, hub, percent, classes.select(F.col("class").alias("id"), "sketch"))
         links = _verified(pairs, texts, percent)
         found = checkpoint(links if found is None else found.unionByName(links))
         groups = checkpoint(connected_components(found))
@@ -134,21 +146,26 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
         F.col("id").alias(key), "n_shingles", F.coalesce("component", "id").alias("component_id"))
 
 
-def _candidates(postings: DataFrame, hub: Column | None, percent: int) -> DataFrame:
+def _candidates(postings: DataFrame, hub: Column | None, percent: int, sketches: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` from different groups that share enough posted shingles.
 
     What two sets share beyond the shingles both have posted is, for one of them, all in its ``rest``. With a ``hub``, each
     document is only paired with the hub of a shingle that it shares most with, and half as many will do, since a hub is not
-    one for all that it shares. Without a hub, all pairs are found.
+    one for all that it shares. Without a hub, all pairs are found whose sizes and ``sketches`` allow enough similarity.
     """
     spread = Window.partitionBy("shingle")
     mixed = postings.withColumns({"low": F.min("component").over(spread), "high": F.max("component").over(spread)}).where(
         "low < high").drop("low", "high")
-    if hub is not None:
+    if hub is None:
+        mixed = checkpoint(mixed.join(sketches, "id"))
+    else:
         hubs = mixed.withColumn("hub", hub).where("id = hub").drop("hub")
     a, b = mixed.alias("a"), (mixed if hub is None else hubs).alias("b")
     different = F.col("a.component") < F.col("b.component") if hub is None else F.col("a.component") != F.col("b.component")
     alike = 100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size")
+    if hub is None:
+        apart = sum(F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH_BITS // 64))
+        alike &= (100 + percent) * apart <= (100 - percent) * (F.col("a.size") + F.col("b.size"))
     pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & different & alike).groupBy(
         F.col("a.id").alias("a"), F.col("b.id").alias("b")).agg(F.count("*").alias("shared"), F.first(
             F.ceil(percent * (F.col("a.size") + F.col("b.size")) / (100 + percent)) - F.greatest("a.rest", "b.rest")).alias("needed"))
