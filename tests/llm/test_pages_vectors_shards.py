@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import numpy as np
 
 import corpus_pipeline
@@ -33,6 +34,34 @@ def test_main_text_keeps_all_sections_of_an_article():
     assert main_text(f"<body><header><h1>Title</h1></header>{items}</body>") == "\n".join(["A short lead.", *[PLAIN] * 8])
 
 
+def test_reader_comments_are_never_returned():
+    """Also where they are longer than the article, on pages without an article element."""
+    for name in ("comments", "comments-wrapper", "post_comments", "comment-list"):
+        comments = f'<div class="{name}">' + f"<div><p>{STORY}</p></div>" * 5 + "</div>"
+        assert main_text(f"<body><div><p>{STORY}</p><p>{STORY}</p></div>{comments}</body>") == f"{PLAIN}\n{PLAIN}"
+    assert main_text(f'<body><div class="post has-comments"><p>{STORY}</p></div></body>') == PLAIN
+
+
+def test_an_article_in_a_form_around_the_page_is_kept():
+    search = f"<form><p>{STORY}</p><input name=q></form>"
+    for tag in ("article", "div"):
+        story = f"<{tag}><p>{STORY}</p><p>{STORY}</p></{tag}>"
+        assert main_text(f"<body><form id=page><nav>Home</nav>{story}</form></body>") == f"{PLAIN}\n{PLAIN}"
+        assert main_text(f"<body>{story}{search}</body>") == f"{PLAIN}\n{PLAIN}"
+
+
+def test_a_lead_in_a_bare_block_is_kept():
+    assert main_text(f"<body><nav>Home</nav><div>{STORY}</div><div>{f'<p>{STORY}</p>' * 8}</div></body>") == "\n".join([PLAIN] * 9)
+
+
+def test_unclosed_tags_take_linear_time():
+    """A megabyte of them, made up for the test, after an article."""
+    start = time.monotonic()
+    for tail in ("<a ", "</a ", "<!--", "<a href='"):
+        assert main_text(f"<body><article><p>{STORY}</p></article>" + tail * (1_000_000 // len(tail))) == PLAIN
+    assert time.monotonic() - start < 20
+
+
 def test_main_text_is_found_in_elements_of_any_class():
     for name in ("elementor-widget-text-editor", "elementor-widget-container", "social-science", "widget"):
         assert main_text(f'<body><nav>Home</nav><div class="{name}"><p>{STORY}</p><p>{STORY}</p></div></body>') == f"{PLAIN}\n{PLAIN}"

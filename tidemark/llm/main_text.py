@@ -5,11 +5,13 @@ its text-to-tag ratio. The ratios are smoothed with a Gaussian, so that a short
 as text and a long line in a menu does not, and split into two clusters by a threshold. The article is the
 outermost article or main element that holds nearly all lines of the upper cluster, or else the innermost
 element that does and has no paragraphs beside it. All its lines are kept, apart from elements
-that are never part of an article by their tag, role or class. A role or class does not count if most of the text is there.
+that are never part of an article by their tag, role or class. A role or class does not count if most of the text is there,
+and nor does a form around the whole page. Reader comments are left out however long they are.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from html.parser import HTMLParser
 
@@ -45,6 +47,10 @@ MARKS = set("""
     recommended-articles newsletter newsletter-signup newsletter-form subscribe subscription subscribe-form signup signup-form login
     login-form search search-form search-box searchform complementary contentinfo
 """.split())
+# Parts of names that mark reader comments, unless another part says that the name only describes what is around them.
+COMMENTS = {"comment", "comments", "commentlist", "disqus"}
+AROUND_COMMENTS = {"no", "has", "with", "without", "open", "closed", "on", "off", "enabled", "disabled"}
+TAG_START = re.compile("<[A-Za-z/!?]")
 LONG = 80  # characters between two tags, more than a link or label has
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
@@ -63,6 +69,7 @@ class PageLines(HTMLParser):
         self.has_article = False  # whether an article or main element has long text
         self.lines: list[tuple[str, int, bool, tuple[int, ...]]] = []
         self.paragraphs: set[int] = set()  # places of lines that are paragraphs
+        self.bare: set[int] = set()  # places of other lines that are as long and as plain as a paragraph
         self.articles: set[int] = set()  # numbers of article and main elements
         self.opened: list[tuple[str, int]] = []  # containers and excluded elements, with what excludes their text
         self.path: tuple[int, ...] = ()
@@ -76,6 +83,8 @@ class PageLines(HTMLParser):
         if text:
             if self.paragraph:
                 self.paragraphs.add(len(self.lines))
+            elif len(text) >= LONG * max(1, self.tags / 4):
+                self.bare.add(len(self.lines))
             self.lines.append((text, self.tags, self.heading, self.path))
             self.tags = 0
         self.parts, self.heading, self.paragraph = [], False, False
@@ -97,7 +106,7 @@ class PageLines(HTMLParser):
         if tag in VOID:
             return
         self.heading = self.heading or tag in HEADINGS
-        never = -1 if tag in NEVER else self.marked(tag, attrs)
+        never = -1 if tag in NEVER and (tag != "form" or self.lines) else self.marked(tag, attrs)
         if never or tag in CONTAINERS or self.excluded() and tag == self.opened[-1][0]:
             self.end_line()
             self.numbered += 1
@@ -111,11 +120,13 @@ class PageLines(HTMLParser):
         """What excludes an element by its attributes, or by its being a page header, as in :meth:`excluded`."""
         if tag == "header":
             return 0 if self.in_article() else -1
+        if tag == "form":  # before any other text, so it may be around the whole page
+            return self.started if self.started not in self.unmarked else 0
         if not attrs or tag in ("html", "body", "main", "article"):
             return 0
         given = dict(attrs)
         words = " ".join(given.get(name) or "" for name in ("class", "id", "role")).lower().replace("_", "-").split()
-        if "hidden" in given:
+        if "hidden" in given or any(is_comments(word) for word in words):
             return -1
         return self.started if self.started not in self.unmarked and not MARKS.isdisjoint(words) else 0
 
@@ -144,8 +155,21 @@ class PageLines(HTMLParser):
             self.parts.append(data)
 
 
+def is_comments(name: str) -> bool:
+    """Whether a class, id or role is one of reader comments, such as ``comments-wrapper``."""
+    parts = set(name.split("-"))
+    return not COMMENTS.isdisjoint(parts) and AROUND_COMMENTS.isdisjoint(parts)
+
+
+def without_open_tag(html: str) -> str:
+    """The page up to a tag that is never closed, which the parser would otherwise try to read again and again."""
+    unclosed = TAG_START.search(html, html.rfind(">") + 1)
+    return html[: unclosed.start()] if unclosed else html
+
+
 def read_page(html: str) -> PageLines:
     """The parsed page; a marked element with most of the long text is read like any other, unless an article has text outside it."""
+    html = without_open_tag(html)
     unmarked: frozenset[int] = frozenset()
     while True:
         page = PageLines(unmarked)
@@ -183,6 +207,7 @@ def main_text(html: str) -> str:
     smooth = np.convolve(np.pad(ratios, 4, mode="edge"), kernel / kernel.sum(), "valid")
     core = smooth >= content_threshold(smooth)
 
+    paragraphs = page.paragraphs if page.articles else page.paragraphs | page.bare
     depth, kept = 0, list(range(len(lines)))
     while True:  # enter the element that holds nearly all of the core, unless its heading or a paragraph stands outside
         held: dict[int, float] = {}
@@ -197,7 +222,7 @@ def main_text(html: str) -> str:
         article = child in page.articles
         if depth and any(lines[at][2] for at in kept if at < inside[0]):
             break
-        if not article and any(at in page.paragraphs for at in set(kept).difference(inside)):
+        if not article and any(at in paragraphs for at in set(kept).difference(inside)):
             break
         kept, depth = inside, depth + 1
         if article:
