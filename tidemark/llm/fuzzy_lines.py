@@ -152,12 +152,16 @@ def line_places(docs: DataFrame, key: str, text: str) -> DataFrame:
     return source.mapInArrow(describe, f"doc {kind}, line_no int, id long, length int, simhash long, letters string, stretches array<long>")
 
 
+def stretch_keys() -> Column:
+    """The keys of a line's stretches, negative to set them apart from those of blocks."""
+    return F.transform(F.array_distinct("stretches"), lambda key: key.bitwiseOR(F.lit(-1 << 63)))
+
+
 def shared_keys(distinct: DataFrame) -> DataFrame:
     """``key`` and ``id`` of lines for each key that several have, with the key's ``hub``, its smallest id."""
     mask = F.lit((1 << BLOCK_BITS) - 1)
     block = [F.shiftrightunsigned("simhash", BLOCK_BITS * i).bitwiseAND(mask) for i in range(BLOCKS)]
     blocks = F.array(*(F.lit(n << 2 * BLOCK_BITS) + F.shiftleft(a, BLOCK_BITS) + b for n, (a, b) in enumerate(combinations(block, 2))))
-    stretches = F.transform(F.array_distinct("stretches"), lambda key: key.bitwiseOR(F.lit(-1 << 63)))  # these keys are negative
 
     def shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Rows come by key and id. The hub of the last key is put before the next batch, which may go on with that key.
@@ -174,7 +178,7 @@ def shared_keys(distinct: DataFrame) -> DataFrame:
             keep[0] &= not known
             yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (keys, ids, hubs)], names=["key", "id", "hub"])
 
-    keys = distinct.where("length > 0").select(F.explode(F.concat(blocks, stretches)).alias("key"), "id")
+    keys = distinct.where("length > 0").select(F.explode(F.concat(blocks, stretch_keys())).alias("key"), "id")
     return keys.repartition("key").sortWithinPartitions("key", "id").mapInArrow(shared, "key long, id long, hub long")
 
 
@@ -197,10 +201,14 @@ def similar_lines(distinct: DataFrame, similarity: float) -> DataFrame:
     spread = Window.partitionBy("key")
     grouped = shared.join(groups, shared["id"] == groups["node"], "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     mixed = grouped.withColumns({"low": F.min("component").over(spread), "high": F.max("component").over(spread)}).where("low < high")
-    mixed = checkpoint(mixed.select("key", "id", "component").join(distinct.select("id", "length", "simhash", "letters"), "id"))
-    # All pairs of a key would be many where unlike lines share it, so the comparison is part of the join.
+    mixed = checkpoint(mixed.select("key", "id", "component").join(
+        distinct.select("id", "length", "simhash", "letters", stretch_keys().alias("stretches")), "id"))
+    # All pairs of a key would be many where unlike lines share it, so the comparison is part of the join. Lines that share
+    # several stretches are only compared for the least of their keys.
+    stretch = F.col("a.key") < 0
+    once = ~stretch | (F.col("a.key") == F.array_min(F.array_intersect("a.stretches", "b.stretches")))
     rest = mixed.alias("a").join(mixed.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component"))
-                                 & similar("a", "b", F.col("a.key") < 0, similarity))
+                                 & F.when(close("a", "b", stretch, similarity) & once, similar("a", "b", stretch, similarity)).otherwise(False))
     return first.unionByName(rest.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
 
 
