@@ -51,6 +51,15 @@ def test_burst_files_per_store_day_and_rerun_replaces_only_that_file(spark, scra
     assert os.path.getmtime(other[0]) == stamp
 
 
+def test_burst_deals_small_files_to_several_tasks(spark, scratch):
+    fact = spark.range(64).selectExpr("id AS store_id", "20240101 AS date_id")
+    folder = os.path.join(scratch, "burst")
+    assert burst_csv_by_keys(fact, folder, ["store_id", "date_id"]).count() == 64
+    files = glob.glob(os.path.join(folder, "*", "*", "*.csv"))
+    assert len(files) == 64
+    assert len({os.path.basename(f).split("-")[1] for f in files}) > 1  # the number of the task that wrote it
+
+
 def test_snowflake_join_names_programmes(spark):
     fact = spark.createDataFrame([(1, Decimal("10.00")), (2, Decimal("5.00")), (3, Decimal("1.00")),
                                   (9, Decimal("7.00"))], "customer_id bigint, total_amount decimal(10,2)")

@@ -105,19 +105,24 @@ def burst_csv_by_keys(df: DataFrame, folder: str, keys: list[str]) -> DataFrame:
     """Write one headed CSV file per distinct combination of ``keys``; a rerun replaces only those files.
 
     The keys stay inside each file as ordinary columns: the folder layout uses copies of them. Rows are
-    clustered by the keys so each combination is written by exactly one task into exactly one file.
+    clustered by the keys so each combination is written by exactly one task into exactly one file. Small
+    files cost time for their number, not their bytes, so the rows are dealt to a fixed number of tasks;
+    adaptive execution would leave thousands of tiny files to one.
     Returns one row per written file: the keys and ``row_count``, read back from the files.
     """
+    spark = df.sparkSession
     copies = {f"{k}_part": F.col(k) for k in keys}
     part_cols = list(copies)
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     (df.withColumns(copies)
-       .repartition(*part_cols)
+       .repartition(tasks, *part_cols)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .option("header", "true")
        .partitionBy(*part_cols)
        .csv(folder))
-    written = df.sparkSession.read.schema(df.schema).option("header", "true").csv(folder)
+    # The files hold the keys, so the names of their folders need not be parsed, which the driver would do one by one.
+    written = spark.read.schema(df.schema).option("header", "true").option("recursiveFileLookup", "true").csv(folder)
     return (written.select(*keys, F.col("_metadata.file_path").alias("_file"))
             .groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"),
                                 F.count_distinct("_file").alias("files")))
