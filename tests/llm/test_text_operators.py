@@ -117,6 +117,39 @@ def test_packed_pieces_hold_whole_documents_without_gaps(docs, empty):
     assert packing.pack(packing.cut_documents(empty, path)).count() == 0
 
 
+class Recorded:
+    """A tokeniser that notes how many characters it is given."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer, self.given = tokenizer, 0
+
+    def encode_batch_fast(self, texts: list[str], **options):
+        self.given += sum(map(len, texts))
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+
+def test_known_words_are_not_encoded_again_for_a_sign_behind_them():
+    encoder = packing.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoder.encode(["marshland été house"])
+    encoder.tokenizer = Recorded(encoder.tokenizer)
+    encoder.encode(["marshland, été! house?"])
+    assert encoder.tokenizer.given <= 5
+
+
+def test_words_have_the_ids_of_the_whole_text():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    # Made up for the test: signs, marks and blanks in places where words could be cut wrongly.
+    parts = ["a", "don", "'s", "'S", "'", ".", "...", "1", "23", "\u0301", "J\u030c", "İ", "É", "ß", "×", "÷", "ŉ", "Σ", "я", "字", "\xa0", "\t", "-", "_", "½", "<", "\u0338",
+             "\U0001f600", "Ⴀ", "ǅ", " ", "  ", "\n"]
+    made = random.Random(22)
+    texts = ["", " ", *("".join(made.choices(parts, k=made.randint(1, 12))) for _ in range(5000))]
+    expected = [np.array(found.ids, "<u4").tobytes() for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    encoder = packing.WordIds(path)
+    assert encoder.encode(texts[:2000]) + encoder.encode(texts[2000:]) == expected
+    assert encoder.encode([]) == [] and encoder.encode([""]) == [b""]
+
+
 def test_measures_match_a_plain_count(docs):
     for row in quality_votes.measure(docs).collect():
         found, lines = re.findall(r"[^\x20\x09-\x0D]+", row.text or ""), [x for x in (row.text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
