@@ -265,6 +265,13 @@ def test_repeated_strings_match_a_table_of_all_strings(docs, texts, empty):
     assert repeated_spans.remove_repeats(empty).count() == 0
 
 
+def test_strings_of_a_bucket_are_passed_on_without_its_anchor():
+    data = " ".join(words(23, 2000)).encode()
+    anchor, *runs = repeated_spans.anchor_runs(np.frombuffer(data, np.uint8))
+    whole = sum(last - first + repeated_spans.LENGTH for first, last in zip(*runs[:2]))
+    assert sum(map(len, repeated_spans.marked_strings(data, *runs))) == whole - 13 * len(anchor)
+
+
 def test_repeated_lines_keep_the_first_occurrence(spark, empty):
     line, other = " ".join(words(8, 60)), " ".join(words(9, 40))
     near = edited(line.split(), 30)
