@@ -13,7 +13,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from tidemark.llm import byte_pair, fuzzy_lines, jaccard_join, packing, quality_votes, repeated_spans
+from tidemark.llm import byte_pair, components, fuzzy_lines, jaccard_join, packing, quality_votes, repeated_spans
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -272,6 +272,24 @@ def test_strings_of_a_bucket_are_passed_on_without_its_anchor():
     assert sum(map(len, repeated_spans.marked_strings(data, *runs))) == whole - 13 * len(anchor)
 
 
+@pytest.mark.parametrize("few", [0, 100_000])
+def test_groups_do_not_depend_on_how_links_are_dealt_out(spark, monkeypatch, few):
+    monkeypatch.setattr(components, "FEW_LINKS", few)
+    links = spark.createDataFrame([(i, i + 1) for i in range(40) if i % 10 != 9] + [(50, 5), (50, 25), (60, 60)], "a long, b long")
+    groups = {row.node: row.component for row in components.connected_components(links).collect()}
+    assert groups == {i: 0 if i // 10 in (0, 2) else i // 10 * 10 for i in range(40)} | {50: 0}
+
+
+def test_few_links_are_grouped_without_a_shuffle(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        groups = components.connected_components(spark.createDataFrame([(1, 2), (2, 3)], "a long, b long"))
+        assert groups.rdd.getNumPartitions() <= 2
+        assert sorted(map(tuple, groups.collect())) == [(1, 1), (2, 1), (3, 1)]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_repeated_lines_keep_the_first_occurrence(spark, empty):
     line, other = " ".join(words(8, 60)), " ".join(words(9, 40))
     near = edited(line.split(), 30)
