@@ -250,6 +250,15 @@ def test_sketches_differ_no_more_than_their_sets():
         assert sum(int(x).bit_count() for x in (a ^ b).view(np.uint64)) <= len(one) + len(other)
 
 
+def test_sketches_tell_long_unlike_texts_apart():
+    made = np.random.default_rng(22)
+    passage = made.integers(0, 2**64, 50, np.uint64)
+    for n in (400, 1000, 2000):
+        a, b = (jaccard_join.parity_sketch(np.concatenate([passage, made.integers(0, 2**64, n, np.uint64)])) for _ in range(2))
+        allowed = (100 - jaccard_join.PERCENT) * 2 * (n + 50) / (100 + jaccard_join.PERCENT)
+        assert sum(int(x).bit_count() for x in (a ^ b).view(np.uint64)) > allowed
+
+
 def test_repeated_strings_match_a_table_of_all_strings(docs, texts, empty):
     first, expected = {}, {}
     for key in sorted(key for key in texts if key is not None):
