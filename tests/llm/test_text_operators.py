@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidemark.llm import byte_pair, components, fuzzy_lines, jaccard_join, packing, quality_votes, repeated_spans
@@ -340,6 +341,22 @@ def test_most_lines_with_several_edits_are_removed(spark):
     assert min(share.values()) > 0.9, share
 
 
+def test_lines_are_fingerprinted_by_most_words_without_python(spark):
+    lines = spark.createDataFrame([(" ".join(words(n, n)),) for n in (4, 5, 63, 64, 65, 300)], "line string")
+    found = fuzzy_lines.describe_lines(lines)
+    for df in found, fuzzy_lines.shared_keys(found):
+        plan = df._jdf.queryExecution().toString()
+        assert "InArrow" not in plan and "Python" not in plan
+    hashes = lines.select(F.xxhash64("line").alias("id"), F.explode(F.split(F.lower("line"), " ")).alias("word")).select("id", F.xxhash64("word"))
+    expected = {}
+    for key, value in hashes.collect():
+        expected.setdefault(key, []).append(value)
+    expected = {key: [2 * sum(value >> bit & 1 for value in values) > len(values) for bit in range(64)] for key, values in expected.items()}
+    assert len(expected) == 6
+    assert {row.id: [bool(row.simhash >> bit & 1) for bit in range(64)] for row in found.collect()} == {
+        key: bits for key, bits in expected.items() if key != lines.select(F.xxhash64("line")).first()[0]}
+
+
 def test_shared_keys_hold_over_batches(spark):
     keys = spark.createDataFrame([(i, 1, i, [k, k]) for i, k in enumerate([5] * 30 + [6] + [7] * 2 + list(range(10, 40)))],
                                  "id long, length int, simhash long, stretches array<long>")
