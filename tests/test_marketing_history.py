@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 from decimal import Decimal
 
 import pytest
@@ -99,6 +100,33 @@ def test_a_conversion_belongs_to_the_last_equal_click_before_it(spark):
                     "5": (None, None), "6": ("old", 273 * 86400.0), "7": (None, None)}
 
 
+def test_busy_and_rare_keys_are_traced_alike(spark):
+    rng = random.Random(5)
+    keys = [*[None] * 40, *["busy"] * 40, *(f"rare{i}" for i in range(60))]  # more keys than there are busy groups
+
+    def some(make, name, count):
+        return [make(f"{name}{i:03}", at(rng.randint(9, 11), rng.randint(1, 28), rng.randint(0, 23)), rng.choice(keys)) for i in range(count)]
+
+    clicks = some(lambda ident, when, key: click(ident, when, sub5=key), "c", 500)
+    log = some(lambda ident, when, key: conversion(ident, when, None, sub5=key), "v", 300)
+    sub5 = mk.TRACE_KEYS.index("sub5")
+    by_key = [(c[0], c[1], c[2:][sub5]) for c in clicks]
+    expected = {}
+    for row in log:
+        before = [(when, ident) for ident, when, key in by_key if key == row[3:][sub5] and when <= row[1]]
+        expected[row[0]] = max(before, default=(None, None))[1]
+    traced = mk.trace_conversions(conversions(spark, *log), spark.createDataFrame(clicks + clicks[:50], schemas.CLICK_LOG))
+    assert {r.conversion_id: r.click_id for r in traced.collect()} == expected
+    assert len(set(expected.values())) > 100
+
+
+def test_only_busy_keys_are_summed_up_by_date(spark):
+    plan = mk.trace_conversions(conversions(spark), spark.createDataFrame([], schemas.CLICK_LOG))
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    # Plans print from the result down to the scans; the join keeps the busy keys.
+    assert text.index("SortAggregate") < text.index("Join", text.index("SortAggregate")), text
+
+
 def pages(spark, *offers: str):
     return spark.createDataFrame([(1, None, '{"offers": [' + ",".join(offers) + "]}")], schemas.OFFER_PAGES)
 
