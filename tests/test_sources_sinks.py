@@ -60,6 +60,16 @@ def test_burst_deals_small_files_to_several_tasks(spark, scratch):
     assert len({os.path.basename(f).split("-")[1] for f in files}) > 1  # the number of the task that wrote it
 
 
+def test_new_burst_files_are_counted_without_opening_them(spark, scratch):
+    fact = spark.createDataFrame([(1, None, "a"), (1, None, "a"), (None, 20240101, "b\nc"), (1, 20240101, "")],
+                                 "store_id bigint, date_id int, file_name string")
+    folder = os.path.join(scratch, "burst")
+    out = burst_csv_by_keys(fact, folder, ["store_id", "date_id"])
+    assert not [f for f in out.inputFiles() if folder in f]
+    assert len(glob.glob(os.path.join(folder, "*", "*", "*.csv"))) == 3
+    assert {tuple(r) for r in out.collect()} == {(1, None, 2, 1), (None, 20240101, 1, 1), (1, 20240101, 1, 1)}
+
+
 def test_snowflake_join_names_programmes(spark):
     fact = spark.createDataFrame([(1, Decimal("10.00")), (2, Decimal("5.00")), (3, Decimal("1.00")),
                                   (9, Decimal("7.00"))], "customer_id bigint, total_amount decimal(10,2)")

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tidemark.session import checkpoint_table
+
 # CSV options for minimal quoting: a field is quoted only when it holds the separator, a quote, CR or
 # LF; quotes are doubled; blanks are kept; null and empty both print as an empty field.
 MINIMAL_QUOTING_CSV = {
@@ -108,9 +110,14 @@ def burst_csv_by_keys(df: DataFrame, folder: str, keys: list[str]) -> DataFrame:
     clustered by the keys so each combination is written by exactly one task into exactly one file. Small
     files cost time for their number, not their bytes, so the rows are dealt to a fixed number of tasks;
     adaptive execution would leave thousands of tiny files to one.
-    Returns one row per written file: the keys and ``row_count``, read back from the files.
+    Returns one row per file in ``folder``: the keys and ``row_count``. Opening thousands of small files costs as much as
+    writing them, so they are only read back if the folder held others before; else the rows are counted as they went in.
     """
     spark = df.sparkSession
+    target, fs = _hadoop_path(spark, folder)
+    had_files = fs.exists(target) and len(fs.listStatus(target)) > 0
+    if not had_files:
+        df = checkpoint_table(df, "rows-by-keys")
     copies = {f"{k}_part": F.col(k) for k in keys}
     part_cols = list(copies)
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
@@ -118,9 +125,12 @@ def burst_csv_by_keys(df: DataFrame, folder: str, keys: list[str]) -> DataFrame:
        .repartition(tasks, *part_cols)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
+       .option("maxRecordsPerFile", 0)
        .option("header", "true")
        .partitionBy(*part_cols)
        .csv(folder))
+    if not had_files:
+        return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"), F.lit(1).cast("bigint").alias("files"))
     # The files hold the keys, so the names of their folders need not be parsed, which the driver would do one by one.
     written = spark.read.schema(df.schema).option("header", "true").option("recursiveFileLookup", "true").csv(folder)
     return (written.select(*keys, F.col("_metadata.file_path").alias("_file"))
