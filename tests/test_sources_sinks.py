@@ -61,7 +61,7 @@ def test_burst_deals_small_files_to_several_tasks(spark, scratch):
 
 
 def test_new_burst_files_are_counted_without_opening_them(spark, scratch):
-    fact = spark.createDataFrame([(1, None, "a"), (1, None, "a"), (None, 20240101, "b\nc"), (1, 20240101, "")],
+    fact = spark.createDataFrame([(1, None, "a"), (1, None, "a"), (None, 20240101, "b"), (1, 20240101, "")],
                                  "store_id bigint, date_id int, file_name string")
     folder = os.path.join(scratch, "burst")
     out = burst_csv_by_keys(fact, folder, ["store_id", "date_id"])
@@ -70,6 +70,15 @@ def test_new_burst_files_are_counted_without_opening_them(spark, scratch):
     assert {tuple(r) for r in out.collect()} == {(1, None, 2, 1), (None, 20240101, 1, 1), (1, 20240101, 1, 1)}
 
 
+def test_burst_files_with_line_breaks_or_text_keys_are_read_back(spark, scratch):
+    broken = spark.createDataFrame([(1, 2, "a"), (1, 2, "b\nc")], "store_id int, date_id int, file_name string")
+    out = burst_csv_by_keys(broken, os.path.join(scratch, "broken"), ["store_id", "date_id"])
+    assert {tuple(r) for r in out.collect()} == {(1, 2, 2, 1), (None, None, 1, 1)}
+    named = spark.createDataFrame([("", 1), (None, 1)], "store string, amount int")
+    out = burst_csv_by_keys(named, os.path.join(scratch, "named"), ["store"])
+    assert [(r.store, r.row_count) for r in out.collect()] == [(None, 2)]
+
+
 def test_snowflake_join_names_programmes(spark):
     fact = spark.createDataFrame([(1, Decimal("10.00")), (2, Decimal("5.00")), (3, Decimal("1.00")),
                                   (9, Decimal("7.00"))], "customer_id bigint, total_amount decimal(10,2)")

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from tidemark.session import checkpoint_table
 
@@ -111,13 +111,17 @@ def burst_csv_by_keys(df: DataFrame, folder: str, keys: list[str]) -> DataFrame:
     files cost time for their number, not their bytes, so the rows are dealt to a fixed number of tasks;
     adaptive execution would leave thousands of tiny files to one.
     Returns one row per file in ``folder``: the keys and ``row_count``. Opening thousands of small files costs as much as
-    writing them, so they are only read back if the folder held others before; else the rows are counted as they went in.
+    writing them, so the rows are counted as they went in, unless files could tell otherwise: if the folder held others
+    before, a key is no whole number, or a text holds a line break, which starts a new record when read.
     """
     spark = df.sparkSession
     target, fs = _hadoop_path(spark, folder)
     had_files = fs.exists(target) and len(fs.listStatus(target)) > 0
-    if not had_files:
+    count_rows = not had_files and all(isinstance(df.schema[k].dataType, IntegralType) for k in keys)
+    if count_rows:
         df = checkpoint_table(df, "rows-by-keys")
+        texts = [f.name for f in df.schema if isinstance(f.dataType, StringType)]
+        count_rows = df.where(F.concat_ws("", *texts).rlike("[\r\n]")).isEmpty()
     copies = {f"{k}_part": F.col(k) for k in keys}
     part_cols = list(copies)
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
@@ -129,7 +133,7 @@ def burst_csv_by_keys(df: DataFrame, folder: str, keys: list[str]) -> DataFrame:
        .option("header", "true")
        .partitionBy(*part_cols)
        .csv(folder))
-    if not had_files:
+    if count_rows:
         return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"), F.lit(1).cast("bigint").alias("files"))
     # The files hold the keys, so the names of their folders need not be parsed, which the driver would do one by one.
     written = spark.read.schema(df.schema).option("header", "true").option("recursiveFileLookup", "true").csv(folder)
